@@ -251,7 +251,7 @@ def session_last_seen(requests: DataFrame) -> DataFrame:
 def request_session_last_seen(requests: DataFrame) -> DataFrame:
     """Registry keyed by the first item's session of each admitted valid request."""
     v = validated(admitted(requests))
-    first = F.when(F.col("valid"), F.array(F.struct(F.col("items")[0]["sessid"].alias("sessid"),
+    first = F.when(F.col("valid"), F.array(F.struct(F.get(F.col("items"), 0)["sessid"].alias("sessid"),
                                                     F.col("received_ms").alias("received_ms")))) \
         .otherwise(F.array().cast("array<struct<sessid:string,received_ms:bigint>>"))
     return (v.select(F.inline(first)).groupBy("sessid")

@@ -192,11 +192,24 @@ def cut_slices(intervals: DataFrame, period_ms: int) -> DataFrame:
 
 @dataclass
 class SessionModel:
-    """Lazily built sessions, intervals and slices of one event log, shared by the measures."""
+    """Lazily built sessions, intervals and slices of one event log, shared by the measures.
+
+    With ``stage_dir`` set, sessions and intervals are written there once and read back, so
+    the several measures of a mart read compact staged files instead of each replaying the
+    scan, deduplication and scan windows.
+    """
 
     log: DataFrame
     period_ms: int = C.HOUR_MS
     bucket_ms: int = DEFAULT_BUCKET_MS
+    stage_dir: str | None = None
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -204,11 +217,11 @@ class SessionModel:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return summarize_sessions(self.rows)
+        return self._staged(summarize_sessions(self.rows), "sessions")
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return build_intervals(self.rows, self.sessions, self.bucket_ms)
+        return self._staged(build_intervals(self.rows, self.sessions, self.bucket_ms), "intervals")
 
     @cached_property
     def slices(self) -> DataFrame:

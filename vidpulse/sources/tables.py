@@ -21,13 +21,16 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(struct_of(TABLE_DDL["requests"])).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files of one table kind under ``path`` as a stream.
+def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files of one table kind in ``folder`` as a stream.
 
-    New files appearing in the folder are picked up in later micro-batches; the schema is
-    fixed, never inferred. ``max_files_per_trigger`` bounds each micro-batch.
+    Files matching ``file_glob`` (default ``<name>.parquet``) are read, and new matching files
+    are picked up by later micro-batches. The schema is fixed, never inferred;
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(struct_of(TABLE_DDL[name])).format("parquet")
+    reader = (spark.readStream.schema(struct_of(TABLE_DDL[name])).format("parquet")
+              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(folder)
