@@ -1,0 +1,20 @@
+"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from tests.compare import assert_same_rows, duckdb_rows
+from vidpulse import queries as Q
+from vidpulse.sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_reference_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    df = getattr(Q, name)(spark, folder)
+    columns, ref = duckdb_rows(folder, SQL[name])
+    assert list(df.columns) == list(columns)
+    assert_same_rows([tuple(r) for r in df.collect()], ref, columns)

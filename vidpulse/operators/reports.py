@@ -114,15 +114,16 @@ def busiest_key(df: DataFrame, key: str) -> DataFrame:
 def session_timeline(log: DataFrame, sessid: DataFrame | str) -> DataFrame:
     """One session's stored rows in client-time order, ``pos`` from 1.
 
-    ``sessid`` is a value or a one-row DataFrame. Positions come from a range-partitioned
-    sort, so even a session holding a large share of the log is spread over many tasks.
+    ``sessid`` is a value or a one-row DataFrame. Positions are numbered per minute of client
+    time and offset by the counts of earlier minutes, so even a session holding a large share
+    of the log is spread over many tasks.
     """
     if isinstance(sessid, str):
         rows = log.filter(F.col("sessid") == F.lit(sessid))
     else:
         rows = log.join(F.broadcast(sessid), "sessid", "left_semi")
     order = ["tsclient", "event", "value", "tsserver"]
-    numbered = global_row_number(rows.select(*EVENT_COLUMNS), order, "pos")
+    numbered = global_row_number(rows.select(*EVENT_COLUMNS), order, "pos", TP.floor_to(F.col("tsclient"), 60_000))
     return numbered.select("pos", *EVENT_COLUMNS)
 
 

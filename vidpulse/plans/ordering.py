@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33
 
-
-def global_row_number(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[str], name: str, bucket: Column) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` over the whole DataFrame.
 
-    Rows are range-partitioned and sorted by ``order``; each row's position is its
-    partition's offset plus its place within the partition. Only one count per partition
-    reaches a small window, so the sort itself stays spread over many tasks. Rows equal in
-    ``order`` are interchangeable, so their relative positions do not matter.
+    ``bucket`` must be a non-decreasing function of ``order`` (for example the first order
+    column rounded down to a minute). Rows are numbered within their bucket by a window
+    partitioned by bucket; a window over the small per-bucket count table gives each bucket
+    its offset. No task holds more than one bucket, and the result is deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    ided = ided.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)) \
-        .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-    counts = ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    # One row per partition: a bounded broadcast.
-    joined = ided.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return joined.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast("bigint")) \
-        .drop("_mid", "_pid", "_row", "_off")
+    staged = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = staged.withColumn("_rn", F.row_number().over(w))
+    counts = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    joined = numbered.join(offsets, "_bucket")
+    return joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_bucket", "_rn", "_off")

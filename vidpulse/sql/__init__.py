@@ -1,4 +1,8 @@
-"""DuckDB reference SQL, one file per query, over views named after the landed tables."""
+"""DuckDB reference SQL over views named after the landed tables.
+
+Single-table queries are ``<name>.sql`` files beside this module; the session-model family
+shares one set of common table expressions and lives in :mod:`vidpulse.sql.session_model`.
+"""
 
 from __future__ import annotations
 
@@ -8,5 +12,9 @@ HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL text, for every ``<name>.sql`` beside this module."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Query name -> DuckDB SQL text."""
+    from vidpulse.sql.session_model import QUERIES
+
+    out = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    out.update(QUERIES)
+    return out
