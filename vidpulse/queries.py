@@ -20,7 +20,7 @@ from vidpulse.operators import sessions as S
 from vidpulse.operators.sessions import SessionModel
 from vidpulse.plans import jobs, storage
 from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, REQUEST_COLUMNS
-from vidpulse.sources.tables import read_table, stream_table
+from vidpulse.sources.tables import read_table, spread, stream_table
 from vidpulse.sources.topics import distinct_records
 from vidpulse.streaming import common
 from vidpulse.streaming import jobs as SJ
@@ -30,9 +30,14 @@ RANGE_FROM_MS = 1_778_457_600_000  # 2026-05-11 00:00 UTC
 RANGE_TO_MS = 1_778_544_000_000  # 2026-05-12 00:00 UTC
 
 
+# Tables whose rows are parsed as JSON right after the scan.
+_PARSED = {"requests", "raw_messages", "dlq_messages"}
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     C.prepare_session(spark)
-    return read_table(spark, folder, name)
+    df = read_table(spark, folder, name)
+    return spread(df) if name in _PARSED else df
 
 
 def _hour(col: str = "period_ms"):

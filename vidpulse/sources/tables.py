@@ -16,6 +16,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(struct_of(TABLE_DDL[name])).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy step at least one input partition per core.
+
+    A small landed file can be a single Parquet row group and hence a single task; the JSON
+    parse that follows would then run on one core. When the scan has fewer partitions than
+    the cluster's default parallelism, rows are spread round-robin; large inputs, which
+    already have many splits, are left as they are.
+    """
+    spark = df.sparkSession
+    n = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Landed gateway requests at ``path`` (a Parquet file or folder), schema fixed."""
     return spark.read.schema(struct_of(TABLE_DDL["requests"])).parquet(path)
