@@ -23,6 +23,11 @@ _FIELDS = ("tsclient", "tsserver", "sessid", "event", "value")
 _INT_FIELDS = ("tsclient", "tsserver")
 # Characters removed around a client IP taken from X-Forwarded-For.
 _SPACE_CHARS = " \t\n\r\f\u000b"
+# Merged schema of a batch whose items only use the five lower-case keys with their exact
+# JSON types (or null). Such a batch can be cast to typed structs in one step; any other
+# batch takes the item-by-item path.
+_FAST_FIELD = r"((tsclient|tsserver): (BIGINT|VOID)|(sessid|event|value): (STRING|VOID))"
+FAST_BATCH_SCHEMA = rf"^ARRAY<(VOID|OBJECT<{_FAST_FIELD}(, {_FAST_FIELD})*>)>$"
 
 
 def admitted(requests: DataFrame) -> DataFrame:
@@ -66,6 +71,15 @@ def _typed_fields(raw: Column) -> Column:
     return F.struct(ok.alias("ok"), *out)
 
 
+def _with_defaults(x: Column) -> Column:
+    """A typed item (or null item) with missing fields set to 0 or ''."""
+    out = [F.lit(True).alias("ok")]
+    for name in _FIELDS:
+        default = F.lit(0).cast("bigint") if name in _INT_FIELDS else F.lit("")
+        out.append(F.coalesce(x[name], default).alias(name))
+    return F.struct(*out)
+
+
 def _item_reason(x: Column) -> Column:
     return (F.when(x["tsclient"] <= 0, F.lit(C.REASON_INVALID_TSCLIENT))
             .when(x["sessid"] == "", F.lit(C.REASON_MISSING_SESSID))
@@ -83,13 +97,16 @@ def validated(requests: DataFrame, body: str = "body") -> DataFrame:
     staged = requests.withColumn("_pair", J.wrapped_parse(F.col(body)))
     staged = staged.withColumn("_doc", J.single_document(F.col("_pair"))).drop("_pair")
     raw_items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
+    decoded_type = f"array<struct<ok:boolean,{ITEM_TYPE[7:-1]}>>"
+    fast = F.coalesce(F.schema_of_variant(F.col("_doc")).rlike(FAST_BATCH_SCHEMA), F.lit(False))
+    typed = F.transform(F.variant_get(F.col("_doc"), "$", f"array<{ITEM_TYPE}>"), _with_defaults)
+    slow = F.transform(F.transform(raw_items, _lookup_fields), _typed_fields)
     staged = staged.withColumn(
-        "_fields",
-        F.when(F.is_variant_null(F.col("_doc")), F.array().cast(
-            "array<struct<shape_ok:boolean,tsclient:variant,tsserver:variant,sessid:variant,event:variant,value:variant>>"))
-        .otherwise(F.transform(raw_items, _lookup_fields)),
+        "_decoded",
+        F.when(F.is_variant_null(F.col("_doc")), F.array().cast(decoded_type))
+        .when(fast, typed)
+        .otherwise(slow),
     ).drop("_doc")
-    staged = staged.withColumn("_decoded", F.transform(F.col("_fields"), _typed_fields)).drop("_fields")
     acceptable = F.col("_decoded").isNotNull() & F.forall(F.col("_decoded"), lambda x: x["ok"])
     items = F.transform(F.col("_decoded"), lambda x: F.struct(*[x[n].alias(n) for n in _FIELDS]))
     staged = staged.withColumn("acceptable", F.coalesce(acceptable, F.lit(False))) \

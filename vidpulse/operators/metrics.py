@@ -34,41 +34,50 @@ def _round_half_up_mean(total: Column, count: Column) -> Column:
     return ((num - F.pmod(num, den)) / den).cast("int")
 
 
-def session_outcomes(model: SessionModel) -> DataFrame:
-    """attempts, plays, ended_plays, the two failure counts and exits before start."""
+def _outcome_rows(model: SessionModel) -> DataFrame:
+    """One row per counted session event: (period_ms, video_id, video_name, measure flags)."""
     s = model.sessions
     started = F.col("start_ms").isNotNull()
     term = F.col("terminal")
-
-    def at(ms: Column, cond: Column, name: str) -> DataFrame:
-        return s.filter(cond).select(_period(ms, model).alias("period_ms"), "video_id",
-                                     _name(F.col("title")).alias("video_name"), F.lit(1).alias(name))
-
-    parts = [
-        at(F.col("attempt_ms"), F.lit(True), "attempts"),
-        at(F.col("start_ms"), started, "plays"),
-        at(F.col("terminal_ms"), started & (term == F.lit(C.ENDED_EVENT)), "ended_plays"),
-        at(F.col("terminal_ms"), ~started & (term == F.lit(C.ERROR_EVENT)), "video_start_failures"),
-        at(F.col("terminal_ms"), started & (term == F.lit(C.ERROR_EVENT)), "video_playback_failures"),
-        at(F.col("last_ms"), ~started & F.coalesce(term != F.lit(C.ERROR_EVENT), F.lit(True)),
-           "exit_before_video_start"),
+    names = ["attempts", "plays", "ended_plays", "video_start_failures", "video_playback_failures",
+             "exit_before_video_start"]
+    cases = [
+        ("attempts", F.col("attempt_ms"), F.lit(True)),
+        ("plays", F.col("start_ms"), started),
+        ("ended_plays", F.col("terminal_ms"), started & (term == F.lit(C.ENDED_EVENT))),
+        ("video_start_failures", F.col("terminal_ms"), ~started & (term == F.lit(C.ERROR_EVENT))),
+        ("video_playback_failures", F.col("terminal_ms"), started & (term == F.lit(C.ERROR_EVENT))),
+        ("exit_before_video_start", F.col("last_ms"), ~started & F.coalesce(term != F.lit(C.ERROR_EVENT), F.lit(True))),
     ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p, allowMissingColumns=True)
+    startup = F.greatest(F.col("start_ms") - F.col("attempt_ms"), F.lit(0))
+    empty = F.array().cast("array<struct<m:string,period_ms:bigint,startup_ms:bigint>>")
+    # Each session yields up to three rows (attempt, start, end); a generator keeps it one pass.
+    parts = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(name).alias("m"), _period(ms, model).alias("period_ms"),
+                              (startup if name == "plays" else F.lit(None).cast("bigint")).alias("startup_ms")))
+        for name, ms, cond in cases]))
+    rows = s.select("video_id", _name(F.col("title")).alias("video_name"),
+                    F.inline(F.coalesce(parts, empty)))
+    return rows.select("period_ms", "video_id", "video_name", "startup_ms",
+                       *[(F.col("m") == F.lit(n)).cast("int").alias(n) for n in names])
+
+
+def session_outcomes(model: SessionModel) -> DataFrame:
+    """attempts, plays, ended_plays, the two failure counts and exits before start, with the
+    startup-time sum of the plays; one row per (period, video) with any count above 0."""
     names = ["attempts", "plays", "ended_plays", "video_start_failures", "video_playback_failures",
              "exit_before_video_start"]
-    return u.groupBy(*KEY).agg(F.min("video_name").alias("video_name"),
-                               *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    g = _outcome_rows(model).groupBy(*KEY).agg(
+        F.min("video_name").alias("video_name"),
+        *[F.sum(n).cast("bigint").alias(n) for n in names],
+        F.sum("startup_ms").alias("startup_ms_sum"))
+    return g.withColumn("video_startup_time_avg_ms",
+                        F.when(F.col("plays") > 0, _round_half_up_mean(F.col("startup_ms_sum"), F.col("plays"))))
 
 
 def startup_time(model: SessionModel) -> DataFrame:
     """plays and the mean time from attempt to first playback, per period of the start."""
-    s = model.sessions.filter(F.col("start_ms").isNotNull())
-    g = s.groupBy(_period(F.col("start_ms"), model).alias("period_ms"), "video_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.sum(F.greatest(F.col("start_ms") - F.col("attempt_ms"), F.lit(0))).alias("startup_ms_sum"))
-    return g.withColumn("video_startup_time_avg_ms", _round_half_up_mean(F.col("startup_ms_sum"), F.col("plays")))
+    return session_outcomes(model).filter(F.col("plays") > 0).select(*KEY, "plays", "video_startup_time_avg_ms")
 
 
 def restart_rows(model: SessionModel) -> DataFrame:
@@ -77,13 +86,14 @@ def restart_rows(model: SessionModel) -> DataFrame:
     is_first = (F.col("start_ms") == F.col("session_start_ms")) & (F.col("value") == F.col("start_value"))
     cond = (F.col("event") == F.lit(C.PLAYING_EVENT)) & ~F.coalesce(is_first, F.lit(False)) & \
         (F.col("sp_before")["event"] == F.lit(C.SEEK_EVENT))
-    return i.filter(cond).select("sessid", "video_id", "start_ms",
+    return i.filter(cond).select("sessid", "video_id", "title", "start_ms",
                                  (F.col("start_ms") - F.col("sp_before")["ts"]).alias("restart_ms"))
 
 
 def restart_time(model: SessionModel) -> DataFrame:
     """restarts and their mean time from seek to playback, per period of the playback."""
     g = restart_rows(model).groupBy(_period(F.col("start_ms"), model).alias("period_ms"), "video_id").agg(
+        F.min(_name(F.col("title"))).alias("video_name"),
         F.count(F.lit(1)).alias("restarts"), F.sum("restart_ms").alias("restart_ms_sum"))
     return g.withColumn("video_restart_time_avg_ms", _round_half_up_mean(F.col("restart_ms_sum"), F.col("restarts")))
 
@@ -92,46 +102,79 @@ def _length() -> Column:
     return F.col("slice_end_ms") - F.col("slice_start_ms")
 
 
-def watch_time(model: SessionModel) -> DataFrame:
-    """Playing time with time-weighted bitrate and frame rate, per period."""
-    sl = model.slices.filter(F.col("state") == F.lit(C.PLAYING_EVENT))
-    ln = _length()
-    g = sl.groupBy("period_ms", "video_id").agg(
-        F.sum(ln).alias("play_ms"),
-        F.sum(F.col("bitrate_kbps") * ln).alias("br_weighted"),
-        F.sum(F.when(F.col("bitrate_kbps").isNotNull(), ln)).alias("br_ms"),
-        F.sum(F.col("frame_rate") * ln).alias("fr_weighted"),
-        F.sum(F.when(F.col("frame_rate").isNotNull(), ln)).alias("fr_ms"))
-    return g.select(
-        *KEY, "play_ms", (F.col("play_ms") / F.lit(60_000.0)).alias("total_minutes"),
-        F.coalesce(F.col("br_weighted") / F.col("br_ms"), F.lit(0.0)).alias("average_bitrate_kbps"),
-        F.coalesce(F.col("fr_weighted") / F.col("fr_ms"), F.lit(0.0)).cast("float").alias("average_frame_rate"))
+def session_periods(model: SessionModel) -> DataFrame:
+    """Slices summed per (period, video, session): the shared input of the slice measures.
 
-
-def rebuffering(model: SessionModel) -> DataFrame:
-    """Playing, rebuffering and connection-induced rebuffering time per period."""
-    sl = model.slices.filter(F.col("active"))
+    Playing and rebuffering times, weighted bitrate and frame-rate sums and the active flag
+    of one session in one period. Partial aggregation collapses a long session's slices on
+    the map side, so later aggregations see at most one row per session and period.
+    """
     ln = _length()
-    buffering = F.col("state") == F.lit(C.BUFFERING_EVENT)
+    playing = F.col("state") == F.lit(C.PLAYING_EVENT)
+    buffering = F.col("active") & (F.col("state") == F.lit(C.BUFFERING_EVENT))
     # Buffering after a seek is caused by the seek, not by the connection. An interval in
     # buffering state opened by a non-state row (a bitrate change, say) has the same latest
     # earlier seek/playing row as the buffering row that set the state.
     after_seek = F.coalesce(F.col("sp_before")["event"] == F.lit(C.SEEK_EVENT), F.lit(False))
-    g = sl.groupBy("period_ms", "video_id").agg(
-        F.coalesce(F.sum(F.when(F.col("state") == F.lit(C.PLAYING_EVENT), ln)), F.lit(0)).cast("bigint").alias("play_ms"),
-        F.coalesce(F.sum(F.when(buffering, ln)), F.lit(0)).cast("bigint").alias("rebuffer_ms"),
-        F.coalesce(F.sum(F.when(buffering & ~after_seek, ln)), F.lit(0)).cast("bigint")
-        .alias("connection_rebuffer_ms"))
-    denom = F.col("play_ms") + F.col("rebuffer_ms")
+
+    def total(cond: Column, value: Column = ln) -> Column:
+        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0))
+
+    return model.slices.groupBy(*KEY, "sessid").agg(
+        F.min(_name(F.col("title"))).alias("video_name"),
+        F.min("uadev").alias("uadev"),
+        F.max(F.col("active").cast("int")).alias("active"),
+        total(playing).cast("bigint").alias("play_ms"),
+        total(buffering).cast("bigint").alias("rebuffer_ms"),
+        total(buffering & ~after_seek).cast("bigint").alias("connection_rebuffer_ms"),
+        total(playing & F.col("bitrate_kbps").isNotNull(), F.col("bitrate_kbps") * ln).cast("double").alias("br_weighted"),
+        total(playing & F.col("bitrate_kbps").isNotNull()).cast("bigint").alias("br_ms"),
+        total(playing & F.col("frame_rate").isNotNull(), F.col("frame_rate") * ln).cast("double").alias("fr_weighted"),
+        total(playing & F.col("frame_rate").isNotNull()).cast("bigint").alias("fr_ms"),
+    )
+
+
+def _slice_totals(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
+    sp = session_periods(model) if sp is None else sp
+    g = sp.groupBy(*KEY).agg(
+        F.min("video_name").alias("video_name"),
+        F.sum("play_ms").alias("play_ms"),
+        F.sum(F.when(F.col("active") == 1, F.col("play_ms"))).alias("active_play_ms"),
+        F.sum("rebuffer_ms").alias("rebuffer_ms"),
+        F.sum("connection_rebuffer_ms").alias("connection_rebuffer_ms"),
+        F.sum("br_weighted").alias("br_weighted"), F.sum("br_ms").alias("br_ms"),
+        F.sum("fr_weighted").alias("fr_weighted"), F.sum("fr_ms").alias("fr_ms"),
+        F.sum("active").alias("active_plays"))
+    denom = F.col("active_play_ms") + F.col("rebuffer_ms")
     return g.select(
-        *KEY, "play_ms", "rebuffer_ms", "connection_rebuffer_ms",
+        *KEY, "video_name", F.col("play_ms").cast("bigint").alias("play_ms"),
+        (F.col("play_ms") / F.lit(60_000.0)).alias("total_minutes"),
+        F.coalesce(F.try_divide(F.col("br_weighted"), F.col("br_ms")), F.lit(0.0)).alias("average_bitrate_kbps"),
+        F.coalesce(F.try_divide(F.col("fr_weighted"), F.col("fr_ms")), F.lit(0.0)).cast("float").alias("average_frame_rate"),
+        F.col("active_play_ms").cast("bigint").alias("active_play_ms"),
+        F.col("rebuffer_ms").cast("bigint").alias("rebuffer_ms"),
+        F.col("connection_rebuffer_ms").cast("bigint").alias("connection_rebuffer_ms"),
         F.when(denom > 0, F.col("rebuffer_ms") / denom).otherwise(F.lit(0.0)).cast("float").alias("rebuffering_ratio"),
         F.when(denom > 0, F.col("connection_rebuffer_ms") / denom).otherwise(F.lit(0.0)).cast("float")
-        .alias("connection_induced_rebuffering_ratio"))
+        .alias("connection_induced_rebuffering_ratio"),
+        F.col("active_plays").cast("bigint").alias("active_plays"))
 
 
-def concurrency(model: SessionModel) -> DataFrame:
-    """Distinct active sessions and their peak at one instant, per period.
+def watch_time(model: SessionModel) -> DataFrame:
+    """Playing time with time-weighted bitrate and frame rate, per period with playback."""
+    return _slice_totals(model).filter(F.col("play_ms") > 0).select(
+        *KEY, "play_ms", "total_minutes", "average_bitrate_kbps", "average_frame_rate")
+
+
+def rebuffering(model: SessionModel) -> DataFrame:
+    """Playing, rebuffering and connection-induced rebuffering time per period with an active slice."""
+    return _slice_totals(model).filter(F.col("active_plays") > 0).select(
+        *KEY, F.col("active_play_ms").alias("play_ms"), "rebuffer_ms", "connection_rebuffer_ms",
+        "rebuffering_ratio", "connection_induced_rebuffering_ratio")
+
+
+def peak_concurrency(model: SessionModel) -> DataFrame:
+    """Peak number of sessions active at one instant, per period.
 
     Slices of one session never overlap, so the number of active slices containing an
     instant is the number of distinct sessions. Slice edges are netted per instant before
@@ -139,37 +182,49 @@ def concurrency(model: SessionModel) -> DataFrame:
     period, however popular the video.
     """
     sl = model.slices.filter(F.col("active"))
-    active = sl.groupBy(*KEY).agg(F.count_distinct("sessid").alias("active_plays"))
     edges = sl.select(*KEY, F.inline(F.array(
         F.struct(F.col("slice_start_ms").alias("t"), F.lit(1).alias("d")),
         F.struct(F.col("slice_end_ms").alias("t"), F.lit(-1).alias("d")))))
     net = edges.groupBy(*KEY, "t").agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
     w = Window.partitionBy(*KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    peak = net.withColumn("level", F.sum("d").over(w)).groupBy(*KEY).agg(
+    return net.withColumn("level", F.sum("d").over(w)).groupBy(*KEY).agg(
         F.max("level").cast("int").alias("concurrent_plays"))
-    return active.join(peak, KEY, "left").select(
+
+
+def concurrency(model: SessionModel) -> DataFrame:
+    """Distinct active sessions and their peak at one instant, per period."""
+    active = session_periods(model).filter(F.col("active") == 1).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("active_plays"))
+    return active.join(peak_concurrency(model), KEY, "left").select(
         *KEY, "active_plays", F.coalesce(F.col("concurrent_plays"), F.lit(1)).cast("int").alias("concurrent_plays"))
 
 
-def unique_devices(model: SessionModel, approx_rsd: float | None = None) -> DataFrame:
+def _touches(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
+    sp = session_periods(model) if sp is None else sp
+    attempts = model.sessions.select(_period(F.col("attempt_ms"), model).alias("period_ms"), "video_id", "sessid",
+                                     "uadev", _name(F.col("title")).alias("video_name"))
+    return sp.select(*KEY, "sessid", "uadev", "video_name").unionByName(attempts) \
+        .groupBy(*KEY, "sessid").agg(F.min("uadev").alias("uadev"), F.min("video_name").alias("video_name"))
+
+
+def unique_devices(model: SessionModel, approx_rsd: float | None = None, sp: DataFrame | None = None) -> DataFrame:
     """Touching sessions and their distinct devices per period (attempt or any slice)."""
-    s = model.sessions.select(_period(F.col("attempt_ms"), model).alias("period_ms"), "video_id", "sessid", "uadev")
-    t = model.slices.select("period_ms", "video_id", "sessid", "uadev")
-    touch = s.unionByName(t).distinct()
     dev = F.approx_count_distinct("uadev", approx_rsd) if approx_rsd else F.count_distinct("uadev")
-    return touch.groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
+    return _touches(model, sp).groupBy(*KEY).agg(
+        F.min("video_name").alias("video_name"), F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
 
 
-def minutes_ended_play(model: SessionModel) -> DataFrame:
+def minutes_ended_play(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
     """Mean whole-session playing minutes of started sessions that ended, per period of the end."""
+    sp = session_periods(model) if sp is None else sp
     s = model.sessions.filter(F.col("start_ms").isNotNull() & (F.col("terminal") == F.lit(C.ENDED_EVENT)))
-    play = model.slices.filter(F.col("state") == F.lit(C.PLAYING_EVENT)).groupBy("sessid").agg(
-        F.sum(_length()).alias("session_play_ms"))
-    j = s.select("sessid", "video_id", "terminal_ms").join(play, "sessid", "left")
+    play = sp.groupBy("sessid").agg(F.sum("play_ms").alias("session_play_ms"))
+    j = s.select("sessid", "video_id", "title", "terminal_ms").join(play, "sessid", "left")
     g = j.groupBy(_period(F.col("terminal_ms"), model).alias("period_ms"), "video_id").agg(
+        F.min(_name(F.col("title"))).alias("video_name"),
         F.count(F.lit(1)).alias("ended_plays"),
         F.coalesce(F.sum("session_play_ms"), F.lit(0)).alias("play_ms_sum"))
-    return g.select(*KEY, "ended_plays",
+    return g.select(*KEY, "video_name", "ended_plays",
                     (F.col("play_ms_sum") / F.col("ended_plays") / F.lit(60_000.0)).alias("minutes_ended_play"))
 
 
@@ -183,23 +238,25 @@ _MART_TYPES = dict([(n, t) for n, t in [
 
 
 def mart(model: SessionModel) -> DataFrame:
-    """All 17 measures per (period_ms, video_id, video_name); 0 where a measure has no row."""
-    outcomes = session_outcomes(model).drop("video_name")
+    """All 17 measures per (period_ms, video_id, video_name); 0 where a measure has no row.
+
+    Each contribution is already at (period, video) grain and carries the video name, so the
+    mart is one union and one small aggregation.
+    """
+    sp = session_periods(model)
     contributions = [
-        outcomes,
-        startup_time(model).select(*KEY, "video_startup_time_avg_ms"),
-        restart_time(model).select(*KEY, "video_restart_time_avg_ms"),
-        watch_time(model).select(*KEY, "total_minutes", "average_bitrate_kbps", "average_frame_rate"),
-        rebuffering(model).select(*KEY, "rebuffering_ratio", "connection_induced_rebuffering_ratio"),
-        concurrency(model),
-        unique_devices(model).select(*KEY, "unique_devices"),
-        minutes_ended_play(model).select(*KEY, "minutes_ended_play"),
+        session_outcomes(model).drop("startup_ms_sum"),
+        restart_time(model).select(*KEY, "video_name", "video_restart_time_avg_ms"),
+        _slice_totals(model, sp).select(*KEY, "video_name", "total_minutes", "average_bitrate_kbps", "average_frame_rate",
+                                        "rebuffering_ratio", "connection_induced_rebuffering_ratio", "active_plays"),
+        peak_concurrency(model),
+        unique_devices(model, sp=sp).select(*KEY, "video_name", "unique_devices"),
+        minutes_ended_play(model, sp).select(*KEY, "video_name", "minutes_ended_play"),
     ]
     u = contributions[0]
     for c in contributions[1:]:
         u = u.unionByName(c, allowMissingColumns=True)
-    grouped = u.groupBy(*KEY).agg(*[F.max(n).alias(n) for n in MEASURE_NAMES])
-    names = model.sessions.groupBy("video_id").agg(F.min(_name(F.col("title"))).alias("video_name"))
-    out = grouped.join(names, "video_id")
-    return out.select(*KEY, "video_name",
-                      *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])
+    grouped = u.groupBy(*KEY).agg(F.min("video_name").alias("video_name"),
+                                  *[F.max(n).alias(n) for n in MEASURE_NAMES])
+    return grouped.select(*KEY, "video_name",
+                          *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])
