@@ -27,6 +27,17 @@ INVALID_LOG_SORT = ["error_reason", "tsserver"]
 _LOAD_IDS = itertools.count(1)
 
 
+def insert_overwriting_partitions(df: DataFrame, table: str) -> None:
+    """Insert ``df`` into ``table`` by column name, replacing only the partitions it writes.
+
+    ``insertInto`` matches columns by position and a partitioned table keeps its partition
+    columns last, so the frame is first put in the table's own column order.
+    """
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
@@ -65,9 +76,7 @@ def with_day(df: DataFrame) -> DataFrame:
 
 def _append(df: DataFrame, table: str, columns: list[str], sort: list[str], load_id: int) -> None:
     staged = with_day(df.select(*columns)).withColumn("load_id", F.lit(load_id).cast("bigint"))
-    staged = staged.sortWithinPartitions("day", *sort)
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged.select(*columns, "day", "load_id").write.insertInto(table, overwrite=True)
+    insert_overwriting_partitions(staged.sortWithinPartitions("day", *sort), table)
 
 
 def append_events(df: DataFrame, table: str, load_id: int) -> None:
@@ -137,9 +146,7 @@ def expire_table(spark: SparkSession, table: str, now_ms: int, days: int, scratc
         if spec.get("day") == str(cutoff_day):
             cond = ", ".join(f"{k}={v}" for k, v in spec.items())
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
-    cols = [c for c in spark.table(table).columns]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    survivors.select(*cols).write.insertInto(table, overwrite=True)
+    insert_overwriting_partitions(survivors, table)
     return {"dropped_days": sorted(set(dropped)), "rewritten_day": cutoff_day}
 
 
@@ -150,8 +157,7 @@ def mart_with_date(mart: DataFrame) -> DataFrame:
 def write_mart(mart: DataFrame, table: str) -> None:
     """Replace the mart's dates present in ``mart`` with its rows (one row per key)."""
     staged = mart_with_date(mart).sortWithinPartitions("metric_date", "video_id", "metric_hour")
-    mart.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    staged.write.insertInto(table, overwrite=True)
+    insert_overwriting_partitions(staged, table)
 
 
 def merged_mart(new_rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vidpulse.plans.storage import insert_overwriting_partitions
 from vidpulse.sources.topics import KEY
 
 # Offsets per topic partition that share one folder of the redelivery index.
@@ -63,13 +64,10 @@ def new_records(batch: DataFrame, index_table: str, batch_id: int) -> DataFrame:
 
 
 def record_offsets(records: DataFrame, index_table: str, batch_id: int) -> None:
-    spark = records.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (records.select(*KEY).withColumn("offset_block", F.floor(F.col("topic_offset") / OFFSET_BLOCK))
-     .withColumn("load_id", F.lit(batch_id).cast("bigint"))
-     .select("topic_offset", "topic_partition", "offset_block", "load_id")
-     .select("topic_partition", "topic_offset", "offset_block", "load_id")
-     .write.insertInto(index_table, overwrite=True))
+    """Remember the batch's record keys, under its batch id, in the offset index."""
+    keys = (records.select(*KEY).withColumn("offset_block", F.floor(F.col("topic_offset") / OFFSET_BLOCK))
+            .withColumn("load_id", F.lit(batch_id).cast("bigint")))
+    insert_overwriting_partitions(keys, index_table)
 
 
 def create_keyed_output(spark: SparkSession, table: str, ddl: str) -> str:
@@ -79,10 +77,8 @@ def create_keyed_output(spark: SparkSession, table: str, ddl: str) -> str:
 
 
 def write_batch_output(df: DataFrame, table: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cols = [c for c in spark.table(table).columns if c != "load_id"]
-    df.select(*cols).withColumn("load_id", F.lit(batch_id).cast("bigint")).write.insertInto(table, overwrite=True)
+    """Replace the output rows of micro-batch ``batch_id`` (idempotent on replay)."""
+    insert_overwriting_partitions(df.withColumn("load_id", F.lit(batch_id).cast("bigint")), table)
 
 
 def read_output(spark: SparkSession, table: str) -> DataFrame:
