@@ -173,22 +173,27 @@ def rebuffering(model: SessionModel) -> DataFrame:
         "rebuffering_ratio", "connection_induced_rebuffering_ratio")
 
 
-def peak_concurrency(model: SessionModel) -> DataFrame:
+def peak_concurrency(model: SessionModel, bucket_ms: int = 60_000) -> DataFrame:
     """Peak number of sessions active at one instant, per period.
 
     Slices of one session never overlap, so the number of active slices containing an
-    instant is the number of distinct sessions. Slice edges are netted per instant before
-    the running sum, so a window partition holds at most one row per millisecond of the
-    period, however popular the video.
+    instant is the number of distinct sessions. Slice edges are netted per instant, then the
+    running count is built in two levels: within each minute of the period (a window over at
+    most one row per millisecond of that minute) and across the minutes of the period (a
+    window over one row per minute). No window partition grows with the video's popularity.
     """
     sl = model.slices.filter(F.col("active"))
     edges = sl.select(*KEY, F.inline(F.array(
         F.struct(F.col("slice_start_ms").alias("t"), F.lit(1).alias("d")),
         F.struct(F.col("slice_end_ms").alias("t"), F.lit(-1).alias("d")))))
-    net = edges.groupBy(*KEY, "t").agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
-    w = Window.partitionBy(*KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return net.withColumn("level", F.sum("d").over(w)).groupBy(*KEY).agg(
-        F.max("level").cast("int").alias("concurrent_plays"))
+    net = edges.groupBy(*KEY, TP.floor_to(F.col("t"), bucket_ms).alias("minute"), "t") \
+        .agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
+    within = Window.partitionBy(*KEY, "minute").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_minute = net.withColumn("level_in_minute", F.sum("d").over(within)).groupBy(*KEY, "minute").agg(
+        F.sum("d").alias("minute_delta"), F.max("level_in_minute").alias("minute_peak"))
+    across = Window.partitionBy(*KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    levels = per_minute.withColumn("before", F.coalesce(F.sum("minute_delta").over(across), F.lit(0)))
+    return levels.groupBy(*KEY).agg(F.max(F.col("before") + F.col("minute_peak")).cast("int").alias("concurrent_plays"))
 
 
 def concurrency(model: SessionModel) -> DataFrame:
