@@ -80,3 +80,37 @@ def observe_drops(records: DataFrame, name: str):
     observed = staged.observe(obs, F.count(F.lit(1)).alias("records"),
                               F.count_if(F.col("_obj").isNull()).alias("dropped"))
     return observed, obs
+
+
+def specific_reasons(invalid_log: DataFrame) -> DataFrame:
+    """Stored dead letters with the specific validation reason of the body they wrap.
+
+    Gateway envelopes all carry the reason ``MALFORMED``; validating the wrapped body again
+    recovers which check it failed. Rows that are not envelopes keep their stored reason.
+    ``specific_reason`` is NULL for a wrapped body that passes validation.
+    """
+    from vidpulse.operators import ingest
+
+    staged = with_document(invalid_log.withColumn("message", F.col("raw_payload")))
+    obj = F.col("_obj")
+    envelope = obj.isNotNull() & (_str_field(obj, "sessid") == F.lit(C.MALFORMED_SESSID)) & \
+        (_str_field(obj, "event") == F.lit(C.MALFORMED_EVENT))
+    bodies = staged.select("tsserver", "gateway_ip", "uadev", F.col("error_reason").alias("stored_reason"),
+                           envelope.alias("is_envelope"),
+                           F.when(envelope, _str_field(obj, "value")).otherwise(F.lit("")).alias("wrapped_body"))
+    checked = ingest.validated(bodies, body="wrapped_body")
+    return checked.select(
+        "tsserver", "gateway_ip", "uadev", F.col("stored_reason").alias("error_reason"),
+        F.when(F.col("is_envelope"), F.col("error_reason")).otherwise(F.col("stored_reason")).alias("specific_reason"))
+
+
+def topic_partition_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per topic partition and broker hour: records and approximate broker-minus-server lag."""
+    from vidpulse.functions import timeparts as TP
+
+    rows = decode_raw(records, keep=("topic_partition", "broker_ms")).filter(F.col("tsserver") > 0)
+    q = F.percentile_approx(F.col("broker_ms") - F.col("tsserver"), [0.5, 0.95, 0.99], accuracy)
+    g = rows.groupBy("topic_partition", TP.ts_of(TP.floor_to(F.col("broker_ms"), C.HOUR_MS)).alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
+    return g.select("topic_partition", "hour", "records", F.col("q")[0].cast("bigint").alias("p50_lag_ms"),
+                    F.col("q")[1].cast("bigint").alias("p95_lag_ms"), F.col("q")[2].cast("bigint").alias("p99_lag_ms"))

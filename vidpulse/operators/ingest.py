@@ -279,3 +279,21 @@ def active_sessions(requests: DataFrame, now_ms: int, window_ms: int) -> DataFra
     """Sessions last seen in ``(now_ms - window_ms, now_ms]`` among requests received by ``now_ms``."""
     seen = session_last_seen(requests.filter(F.col("received_ms") <= F.lit(now_ms)))
     return seen.filter(F.col("last_seen_ms") > F.lit(now_ms - window_ms)).select("sessid", "last_seen_ms")
+
+
+def request_retry_report(requests: DataFrame) -> DataFrame:
+    """Bodies an admitted client IP sent more than once: client retries and replays.
+
+    Bodies are grouped by their SHA-256 digest, so the shuffle carries 64 characters per
+    body instead of the body; partial aggregation absorbs a hot sender.
+    """
+    a = admitted(requests).select(client_ip(F.col("forwarded_for")).alias("client_ip"),
+                                  F.sha2(F.col("body"), 256).alias("body_sha256"), "request_id", "received_ms")
+    g = a.groupBy("client_ip", "body_sha256").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min(F.struct("received_ms", "request_id")).alias("first"),
+        F.max("received_ms").alias("last_ms"))
+    return g.filter(F.col("requests") > 1).select(
+        "client_ip", "body_sha256", "requests", F.col("first")["request_id"].alias("first_request_id"),
+        F.col("first")["received_ms"].alias("first_ms"), "last_ms",
+        (F.col("last_ms") - F.col("first")["received_ms"]).alias("span_ms"))

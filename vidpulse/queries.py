@@ -424,3 +424,20 @@ def stream_dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
     src = stream_table(spark, folder, "dlq_messages")
     common.run_until_idle(SJ.start_dead_letter_rate(src, counts, index, rs.path("checkpoint")))
     return SJ.current_rates(spark, counts)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def request_retry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies sent more than once by one admitted client IP, with first request and span."""
+    return ingest.request_retry_report(_t(spark, folder, "requests"))
+
+
+def dead_letter_specific_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored dead letters with the specific reason their wrapped body fails."""
+    return decode.specific_reasons(_t(spark, folder, "invalid_event_log"))
+
+
+def topic_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw-topic partition and broker hour, how long records took from gateway to broker."""
+    return decode.topic_partition_lag(distinct_records(_t(spark, folder, "raw_messages")))
