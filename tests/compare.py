@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with a DuckDB oracle result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -58,9 +58,9 @@ def same_value(a, b) -> bool:
 
 def assert_same_rows(spark_rows, ref_rows, columns):
     """Multiset equality with float tolerance; reports the first difference."""
-    assert len(spark_rows) == len(ref_rows), f"row count {len(spark_rows)} != reference {len(ref_rows)}"
+    assert len(spark_rows) == len(ref_rows), f"row count {len(spark_rows)} != oracle {len(ref_rows)}"
     s = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     d = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
     for i, (x, y) in enumerate(zip(s, d)):
         for c, a, b in zip(columns, x, y):
-            assert same_value(a, b), f"row {i} column {c}: {a!r} != reference {b!r}\n{x}\n{y}"
+            assert same_value(a, b), f"row {i} column {c}: {a!r} != oracle {b!r}\n{x}\n{y}"

@@ -1,4 +1,7 @@
-"""One session across an hour boundary, with every measure worked out by hand."""
+"""One session across an hour boundary, with every measure worked out by hand.
+
+The session is made up for the test.
+"""
 
 import datetime as dt
 

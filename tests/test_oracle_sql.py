@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with oracle SQL gives the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -6,13 +6,13 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from vidpulse import queries as Q
-from vidpulse.sql import reference_sql
+from vidpulse.sql import oracle_sql
 
-SQL = reference_sql()
+SQL = oracle_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_root, name):
+def test_query_matches_oracle_sql(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.01")
     df = getattr(Q, name)(spark, folder)
     columns, ref = duckdb_rows(folder, SQL[name])

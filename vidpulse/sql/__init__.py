@@ -1,4 +1,4 @@
-"""DuckDB reference SQL over views named after the landed tables.
+"""DuckDB oracle SQL over views named after the landed tables: each statement states what one query returns.
 
 Single-table queries are ``<name>.sql`` files beside this module; the session-model family
 shares one set of common table expressions and lives in :mod:`vidpulse.sql.session_model`.
@@ -11,7 +11,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def oracle_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     from vidpulse.sql.session_model import QUERIES
 

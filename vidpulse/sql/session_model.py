@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the session model and the measures built on it.
+"""DuckDB oracle SQL for the session model and the measures built on it.
 
 These statements state the definitions directly with per-session windows, ordered row by
 row. The Spark operators compute the same results with aggregates and a two-level scan;
