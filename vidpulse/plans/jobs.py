@@ -76,13 +76,26 @@ def dead_letter_job(requests: DataFrame, invalid_log: str, scratch: str) -> Data
 def publish_messages(messages: DataFrame, folder: str) -> None:
     """Publish keyless topic messages as text files, one folder per topic.
 
-    This is the offline form of a keyless Kafka write of ``(topic, value)``; with the Kafka
-    connector on the classpath the same frame goes to ``write.format('kafka')``.
+    This is the offline form of :func:`publish_to_kafka`.
     """
     messages.select("topic", F.col("message").alias("value")).write.mode("errorifexists") \
         .partitionBy("topic").text(folder)
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topics: dict[str, str]) -> None:
+    """Write keyless messages to Kafka, ``topics`` mapping 'raw'/'dlq' to topic names.
+
+    No key column is written, so the producer spreads messages over partitions. Needs the
+    Kafka connector on the classpath; compression and acknowledgements are producer options.
+    """
+    name = F.lit(None).cast("string")
+    for kind, topic in topics.items():
+        name = F.when(F.col("topic") == F.lit(kind), F.lit(topic)).otherwise(name)
+    (messages.select(name.alias("topic"), F.col("message").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("kafka.compression.type", "zstd").option("kafka.acks", "all").save())
+
+
 def route_job(requests: DataFrame, outbox: str, topics: str) -> DataFrame:
     """Build the topic messages once, keep them in an outbox and publish them."""
     staged = stage(ingest.route_requests_to_topics(requests), outbox)
