@@ -194,9 +194,10 @@ def cut_slices(intervals: DataFrame, period_ms: int) -> DataFrame:
 class SessionModel:
     """Lazily built sessions, intervals and slices of one event log, shared by the measures.
 
-    With ``stage_dir`` set, sessions and intervals are written there once and read back, so
-    the several measures of a mart read compact staged files instead of each replaying the
-    scan, deduplication and scan windows.
+    With ``stage_dir`` set, the distinct rows, sessions and intervals are written there once
+    and read back, so the several measures of a mart read compact staged files instead of
+    each replaying the scan, deduplication and scan windows, and a lost executor costs a
+    re-read rather than a replay of the whole lineage.
     """
 
     log: DataFrame
@@ -213,7 +214,7 @@ class SessionModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return usable_rows(self.log)
+        return self._staged(usable_rows(self.log), "rows")
 
     @cached_property
     def sessions(self) -> DataFrame:
