@@ -150,3 +150,29 @@ def test_mart_stream_with_late_rows_equals_refresh(spark, data_root, space):
     want = Q.refresh_hourly_video_metrics(spark, base)
     got = storage.read_mart(spark, tables.mart)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns)
+
+
+@pytest.mark.parametrize("name", ["raw_messages", "dlq_messages"])
+def test_topic_scan_stream_each_offset_once(spark, data_root, space, name):
+    src = os.path.join(data_root, "odd", f"{name}.parquet")
+    folder = space.path("landing")
+    files = split_into_files(src, folder, 3, shuffle_seed=2)
+    out, index = SJ.create_scan_tables(spark, space.database, name)
+    land(files[:1])
+    common.run_until_idle(SJ.start_topic_scan(_stream(spark, folder, name), out, index, space.path("ckpt")))
+    land(files[1:])
+    common.run_until_idle(SJ.start_topic_scan(_stream(spark, folder, name), out, index, space.path("ckpt")))
+    want = distinct_records(read_table(spark, os.path.join(data_root, "odd"), name))
+    got = common.read_output(spark, out)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns)
+
+
+def test_request_scan_as_stream(spark, data_root, space):
+    folder = os.path.join(data_root, "sf0.01")
+    stream = stream_table(spark, folder, "requests")
+    q = stream.writeStream.format("memory").queryName("landed_requests_" + uuid.uuid4().hex[:6]) \
+        .option("checkpointLocation", space.path("ckpt")).trigger(availableNow=True).start()
+    common.run_until_idle(q)
+    got = spark.table(q.name).collect()
+    want = Q.request_scan(spark, folder).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)

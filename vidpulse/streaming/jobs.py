@@ -231,3 +231,26 @@ def start_mart_refresh(events_stream: DataFrame, tables: MartTables, checkpoint:
                        **kw) -> StreamingQuery:
     """Keep the mart current while events stream into the log, revising dates late rows touch."""
     return common.start(events_stream, lambda df, bid: mart_batch(df, bid, tables, scratch_root), checkpoint, **kw)
+
+
+def create_scan_tables(spark: SparkSession, database: str, kind: str) -> tuple[str, str]:
+    """Output and offset index of a topic-scan stream."""
+    out = common.create_keyed_output(spark, f"{database}.{kind}_records",
+                                     "topic_partition INT, topic_offset BIGINT, broker_ms BIGINT, message STRING")
+    index = common.create_offset_index(spark, f"{database}.{kind}_scan_offsets")
+    return out, index
+
+
+def scan_batch(batch: DataFrame, batch_id: int, output: str, index: str) -> None:
+    """One micro-batch of a topic scan: records not seen before, text unchanged."""
+    fresh = common.new_records(batch, index, batch_id).persist()
+    try:
+        common.write_batch_output(fresh, output, batch_id)
+        common.record_offsets(fresh, index, batch_id)
+    finally:
+        fresh.unpersist()
+
+
+def start_topic_scan(records_stream: DataFrame, output: str, index: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Continuously land a topic's records, each (partition, offset) once across restarts."""
+    return common.start(records_stream, lambda df, bid: scan_batch(df, bid, output, index), checkpoint, **kw)
