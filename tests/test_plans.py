@@ -25,13 +25,28 @@ def test_no_python_evaluation(spark, data_root, name):
         assert node not in plan
 
 
-def test_ingestion_and_decoding_do_not_shuffle(spark, data_root):
+def _exchanges(plan: str):
+    return [line.strip() for line in plan.splitlines() if "Exchange" in line]
+
+
+def test_ingestion_and_decoding_do_not_shuffle_by_key(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     requests = read_table(spark, folder, "requests")
     raw = read_table(spark, folder, "raw_messages")
     for df in (ingest.ingest_requests(requests), ingest.request_validation(requests),
                ingest.dead_letters_from_requests(requests), decode.decode_raw(raw), decode.decode_dlq(raw)):
-        assert "Exchange" not in _plan(df)
+        # A single small file is only spread round-robin over the cores before the parse.
+        assert all("RoundRobinPartitioning" in e for e in _exchanges(_plan(df)))
+
+
+def test_split_input_is_not_reshuffled(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.01")
+    n = spark.sparkContext.defaultParallelism
+    path = os.path.join(scratch_dir, "requests")
+    read_table(spark, folder, "requests").repartition(n).write.parquet(path)
+    requests = spark.read.schema(read_table(spark, folder, "requests").schema).parquet(path)
+    if requests.rdd.getNumPartitions() >= n:
+        assert _exchanges(_plan(ingest.ingest_requests(requests))) == []
 
 
 def test_key_check_reaches_the_scan(spark, data_root):

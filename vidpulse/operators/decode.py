@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import json_strict as J
+from vidpulse.sources.tables import spread
 
 
 def _int_field(obj: Column, name: str) -> Column:
@@ -25,7 +26,7 @@ def _str_field(obj: Column, name: str) -> Column:
 
 def with_document(records: DataFrame, text: str = "message") -> DataFrame:
     """Add ``_obj``: the record's JSON object, SQL NULL when it is not exactly one object."""
-    staged = records.withColumn("_pair", J.wrapped_parse(F.col(text)))
+    staged = spread(records).withColumn("_pair", J.wrapped_parse(F.col(text)))
     doc = J.single_document(F.col("_pair"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     return staged.withColumn("_obj", F.when(is_object, doc)).drop("_pair")

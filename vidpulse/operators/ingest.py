@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import json_strict as J
+from vidpulse.sources.tables import spread
 
 ITEM_TYPE = "struct<tsclient:bigint,tsserver:bigint,sessid:string,event:string,value:string>"
 _FIELDS = ("tsclient", "tsserver", "sessid", "event", "value")
@@ -94,7 +95,7 @@ def validated(requests: DataFrame, body: str = "body") -> DataFrame:
     checks), ``valid``, ``error_reason`` (null when valid), ``event_count`` (items, 0 when
     malformed) and ``items`` (decoded items, empty when malformed).
     """
-    staged = requests.withColumn("_pair", J.wrapped_parse(F.col(body)))
+    staged = spread(requests).withColumn("_pair", J.wrapped_parse(F.col(body)))
     staged = staged.withColumn("_doc", J.single_document(F.col("_pair"))).drop("_pair")
     raw_items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
     decoded_type = f"array<struct<ok:boolean,{ITEM_TYPE[7:-1]}>>"

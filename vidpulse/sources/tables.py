@@ -24,6 +24,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the cluster's default parallelism, rows are spread round-robin; large inputs, which
     already have many splits, are left as they are.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     n = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < n:
