@@ -241,6 +241,10 @@ def playback_intervals(log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Da
 
 def hourly_slices(log: DataFrame) -> DataFrame:
     """Intervals cut at UTC hour boundaries of client time, with the active flag."""
-    sl = SessionModel(log).slices
+    return slice_columns(SessionModel(log).slices)
+
+
+def slice_columns(sl: DataFrame) -> DataFrame:
+    """The published columns of hour slices."""
     return sl.select("sessid", "seq", TP.ts_of(F.col("period_ms")).alias("metric_hour"),
                      "slice_start_ms", "slice_end_ms", "video_id", "state", "bitrate_kbps", "frame_rate", "active")

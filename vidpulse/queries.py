@@ -264,7 +264,7 @@ def playback_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return S.hourly_slices(_t(spark, folder, "event_log"))
+    return S.slice_columns(SessionModel(_t(spark, folder, "event_log")).slices)
 
 
 def session_timeline(spark: SparkSession, folder: str, sessid: str | None = None) -> DataFrame:
