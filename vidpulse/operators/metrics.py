@@ -86,14 +86,13 @@ def restart_rows(model: SessionModel) -> DataFrame:
     is_first = (F.col("start_ms") == F.col("session_start_ms")) & (F.col("value") == F.col("start_value"))
     cond = (F.col("event") == F.lit(C.PLAYING_EVENT)) & ~F.coalesce(is_first, F.lit(False)) & \
         (F.col("sp_before")["event"] == F.lit(C.SEEK_EVENT))
-    return i.filter(cond).select("sessid", "video_id", "title", "start_ms",
+    return i.filter(cond).select("sessid", "video_id", "start_ms",
                                  (F.col("start_ms") - F.col("sp_before")["ts"]).alias("restart_ms"))
 
 
 def restart_time(model: SessionModel) -> DataFrame:
     """restarts and their mean time from seek to playback, per period of the playback."""
     g = restart_rows(model).groupBy(_period(F.col("start_ms"), model).alias("period_ms"), "video_id").agg(
-        F.min(_name(F.col("title"))).alias("video_name"),
         F.count(F.lit(1)).alias("restarts"), F.sum("restart_ms").alias("restart_ms_sum"))
     return g.withColumn("video_restart_time_avg_ms", _round_half_up_mean(F.col("restart_ms_sum"), F.col("restarts")))
 
@@ -121,8 +120,6 @@ def session_periods(model: SessionModel) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, value)), F.lit(0))
 
     return model.slices.groupBy(*KEY, "sessid").agg(
-        F.min(_name(F.col("title"))).alias("video_name"),
-        F.min("uadev").alias("uadev"),
         F.max(F.col("active").cast("int")).alias("active"),
         total(playing).cast("bigint").alias("play_ms"),
         total(buffering).cast("bigint").alias("rebuffer_ms"),
@@ -137,7 +134,6 @@ def session_periods(model: SessionModel) -> DataFrame:
 def _slice_totals(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
     sp = session_periods(model) if sp is None else sp
     g = sp.groupBy(*KEY).agg(
-        F.min("video_name").alias("video_name"),
         F.sum("play_ms").alias("play_ms"),
         F.sum(F.when(F.col("active") == 1, F.col("play_ms"))).alias("active_play_ms"),
         F.sum("rebuffer_ms").alias("rebuffer_ms"),
@@ -147,7 +143,7 @@ def _slice_totals(model: SessionModel, sp: DataFrame | None = None) -> DataFrame
         F.sum("active").alias("active_plays"))
     denom = F.col("active_play_ms") + F.col("rebuffer_ms")
     return g.select(
-        *KEY, "video_name", F.col("play_ms").cast("bigint").alias("play_ms"),
+        *KEY, F.col("play_ms").cast("bigint").alias("play_ms"),
         (F.col("play_ms") / F.lit(60_000.0)).alias("total_minutes"),
         F.coalesce(F.try_divide(F.col("br_weighted"), F.col("br_ms")), F.lit(0.0)).alias("average_bitrate_kbps"),
         F.coalesce(F.try_divide(F.col("fr_weighted"), F.col("fr_ms")), F.lit(0.0)).cast("float").alias("average_frame_rate"),
@@ -205,18 +201,17 @@ def concurrency(model: SessionModel) -> DataFrame:
 
 
 def _touches(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
+    """(period, video, session, device) for every session touching a period."""
     sp = session_periods(model) if sp is None else sp
-    attempts = model.sessions.select(_period(F.col("attempt_ms"), model).alias("period_ms"), "video_id", "sessid",
-                                     "uadev", _name(F.col("title")).alias("video_name"))
-    return sp.select(*KEY, "sessid", "uadev", "video_name").unionByName(attempts) \
-        .groupBy(*KEY, "sessid").agg(F.min("uadev").alias("uadev"), F.min("video_name").alias("video_name"))
+    attempts = model.sessions.select(_period(F.col("attempt_ms"), model).alias("period_ms"), "video_id", "sessid")
+    touched = sp.select(*KEY, "sessid").unionByName(attempts).distinct()
+    return touched.join(model.sessions.select("sessid", "uadev"), "sessid")
 
 
 def unique_devices(model: SessionModel, approx_rsd: float | None = None, sp: DataFrame | None = None) -> DataFrame:
     """Touching sessions and their distinct devices per period (attempt or any slice)."""
     dev = F.approx_count_distinct("uadev", approx_rsd) if approx_rsd else F.count_distinct("uadev")
-    return _touches(model, sp).groupBy(*KEY).agg(
-        F.min("video_name").alias("video_name"), F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
+    return _touches(model, sp).groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
 
 
 def minutes_ended_play(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
@@ -224,12 +219,11 @@ def minutes_ended_play(model: SessionModel, sp: DataFrame | None = None) -> Data
     sp = session_periods(model) if sp is None else sp
     s = model.sessions.filter(F.col("start_ms").isNotNull() & (F.col("terminal") == F.lit(C.ENDED_EVENT)))
     play = sp.groupBy("sessid").agg(F.sum("play_ms").alias("session_play_ms"))
-    j = s.select("sessid", "video_id", "title", "terminal_ms").join(play, "sessid", "left")
+    j = s.select("sessid", "video_id", "terminal_ms").join(play, "sessid", "left")
     g = j.groupBy(_period(F.col("terminal_ms"), model).alias("period_ms"), "video_id").agg(
-        F.min(_name(F.col("title"))).alias("video_name"),
         F.count(F.lit(1)).alias("ended_plays"),
         F.coalesce(F.sum("session_play_ms"), F.lit(0)).alias("play_ms_sum"))
-    return g.select(*KEY, "video_name", "ended_plays",
+    return g.select(*KEY, "ended_plays",
                     (F.col("play_ms_sum") / F.col("ended_plays") / F.lit(60_000.0)).alias("minutes_ended_play"))
 
 
@@ -242,26 +236,31 @@ _MART_TYPES = dict([(n, t) for n, t in [
     ("connection_induced_rebuffering_ratio", "float"), ("average_frame_rate", "float")]])
 
 
+def video_names(model: SessionModel) -> DataFrame:
+    """One row per video: its stored name (the title's first 100 characters)."""
+    return model.sessions.groupBy("video_id").agg(F.min(_name(F.col("title"))).alias("video_name"))
+
+
 def mart(model: SessionModel) -> DataFrame:
     """All 17 measures per (period_ms, video_id, video_name); 0 where a measure has no row.
 
-    Each contribution is already at (period, video) grain and carries the video name, so the
-    mart is one union and one small aggregation.
+    Each contribution is already at (period, video) grain, so the mart is one union and one
+    small aggregation; names come from a one-row-per-video table.
     """
     sp = session_periods(model)
     contributions = [
-        session_outcomes(model).drop("startup_ms_sum"),
-        restart_time(model).select(*KEY, "video_name", "video_restart_time_avg_ms"),
-        _slice_totals(model, sp).select(*KEY, "video_name", "total_minutes", "average_bitrate_kbps", "average_frame_rate",
+        session_outcomes(model).drop("startup_ms_sum", "video_name"),
+        restart_time(model).select(*KEY, "video_restart_time_avg_ms"),
+        _slice_totals(model, sp).select(*KEY, "total_minutes", "average_bitrate_kbps", "average_frame_rate",
                                         "rebuffering_ratio", "connection_induced_rebuffering_ratio", "active_plays"),
         peak_concurrency(model),
-        unique_devices(model, sp=sp).select(*KEY, "video_name", "unique_devices"),
-        minutes_ended_play(model, sp).select(*KEY, "video_name", "minutes_ended_play"),
+        unique_devices(model, sp=sp).select(*KEY, "unique_devices"),
+        minutes_ended_play(model, sp).select(*KEY, "minutes_ended_play"),
     ]
     u = contributions[0]
     for c in contributions[1:]:
         u = u.unionByName(c, allowMissingColumns=True)
-    grouped = u.groupBy(*KEY).agg(F.min("video_name").alias("video_name"),
-                                  *[F.max(n).alias(n) for n in MEASURE_NAMES])
-    return grouped.select(*KEY, "video_name",
-                          *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])
+    grouped = u.groupBy(*KEY).agg(*[F.max(n).alias(n) for n in MEASURE_NAMES])
+    out = grouped.join(video_names(model), "video_id")
+    return out.select(*KEY, "video_name",
+                      *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])

@@ -139,11 +139,11 @@ def build_intervals(rows: DataFrame, sessions: DataFrame, bucket_ms: int = DEFAU
     """Kept rows of titled sessions as intervals, with session facts attached.
 
     Columns: sessid, seq, start_ms, end_ms, state, bitrate_kbps, frame_rate, event, value,
-    sp_before (latest earlier seek/playing row), video_id, title, uadev, session_start_ms,
-    start_value.
+    sp_before (latest earlier seek/playing row), video_id, session_start_ms, start_value.
+    Titles and devices stay in the session table; measures join them per video or session.
     """
     level1 = _interval_rows(rows, bucket_ms)
-    facts = sessions.select("sessid", "video_id", "title", "uadev", F.col("start_ms").alias("session_start_ms"),
+    facts = sessions.select("sessid", "video_id", F.col("start_ms").alias("session_start_ms"),
                             "start_value", "terminal", "terminal_ms", "terminal_value")
     # Session facts go to the small bucket table; the row-level join is on (sessid, bucket),
     # which no single session can skew beyond one bucket.
@@ -164,7 +164,7 @@ def build_intervals(rows: DataFrame, sessions: DataFrame, bucket_ms: int = DEFAU
         F.coalesce("fr_b", "fr_c").alias("frame_rate"),
         "event", "value",
         F.coalesce("sp_before_b", "sp_c").alias("sp_before"),
-        "video_id", "title", "uadev", "session_start_ms", "start_value",
+        "video_id", "session_start_ms", "start_value",
     )
 
 
