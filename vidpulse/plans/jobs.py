@@ -57,8 +57,10 @@ def ingest_job(requests: DataFrame, event_log: str, invalid_log: str, scratch: s
     Returns the accepted events (request_id, event_index and the five event columns).
     """
     load = storage.new_load_id() if load_id is None else load_id
+    # Accepted requests keep their decoded items; only rejected ones keep the body, which
+    # their dead letter wraps.
     checked = ingest.validated(ingest.admitted(requests)).select(
-        "request_id", "received_ms", "body", "valid", "items")
+        "request_id", "received_ms", F.when(~F.col("valid"), F.col("body")).alias("body"), "valid", "items")
     staged = stage(checked, scratch)
     events = ingest.accepted_events(staged)
     storage.append_events(events, event_log, load)
