@@ -75,7 +75,14 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def _append(df: DataFrame, table: str, columns: list[str], sort: list[str], load_id: int) -> None:
+    """Append rows by day.
+
+    The ``rebalance`` hint lets adaptive execution cut the rows into partitions of the
+    advisory size per day, splitting a large day over many tasks and merging small ones.
+    Without it, every task would write a small file into every day it holds.
+    """
     staged = with_day(df.select(*columns)).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    staged = staged.hint("rebalance", "day")
     insert_overwriting_partitions(staged.sortWithinPartitions("day", *sort), table)
 
 
