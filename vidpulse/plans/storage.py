@@ -96,13 +96,28 @@ def append_dead_letters(df: DataFrame, table: str, load_id: int) -> None:
     _append(df, table, INVALID_LOG_COLUMNS, INVALID_LOG_SORT, load_id)
 
 
+def partitions_for(df: DataFrame, target_bytes: int = 256 << 20) -> int:
+    """Number of output partitions giving files of about ``target_bytes``.
+
+    Uses the optimizer's size estimate of ``df``, never fewer than the shuffle-partition
+    setting, so the layout scales with the input instead of a fixed count.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, -(-size // target_bytes))
+
+
 def write_layout(df: DataFrame, path: str, columns: list[str], sort: list[str], partitions: int | None = None) -> None:
     """Store rows at a new ``path`` partitioned by day, range-sorted by ``(day, *sort)``.
 
     Range partitioning gives each task a contiguous slice of the sort order, so the files of
-    a day hold disjoint key ranges and their Parquet statistics skip well.
+    a day hold disjoint key ranges and their Parquet statistics skip well. The number of
+    ranges follows the input size (:func:`partitions_for`).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     staged = with_day(df.select(*columns))
     staged = staged.repartitionByRange(n, "day", *sort).sortWithinPartitions("day", *sort)
     staged.write.mode("errorifexists").partitionBy("day").option("compression", "zstd").parquet(path)
