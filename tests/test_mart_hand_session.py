@@ -77,3 +77,19 @@ def test_video_identity(mart_rows):
     for r in mart_rows.values():
         assert r["video_id"] == hashlib.md5("La La Land".encode()).hexdigest()
         assert r["video_name"] == "La La Land"
+
+
+def test_daily_grain(spark):
+    from vidpulse import config as C
+
+    model = SessionModel(events(spark, SESSION), period_ms=C.DAY_MS)
+    [r] = M.mart(model).collect()
+    assert (r["attempts"], r["plays"], r["active_plays"], r["ended_plays"], r["concurrent_plays"],
+            r["unique_devices"]) == (1, 1, 1, 1, 1, 1)
+    assert r["total_minutes"] == pytest.approx(4.0)
+    assert r["minutes_ended_play"] == pytest.approx(4.0)
+    assert (r["video_startup_time_avg_ms"], r["video_restart_time_avg_ms"]) == (2000, 5000)
+    assert r["average_bitrate_kbps"] == pytest.approx((2000 * 120 + 1000 * 120) / 240)
+    assert r["rebuffering_ratio"] == pytest.approx(10 / 250, rel=1e-6)
+    assert r["connection_induced_rebuffering_ratio"] == pytest.approx(6 / 250, rel=1e-6)
+    assert r["average_frame_rate"] == pytest.approx(30)
