@@ -176,3 +176,23 @@ def test_request_scan_as_stream(spark, data_root, space):
     got = spark.table(q.name).collect()
     want = Q.request_scan(spark, folder).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_mart_stream_keeps_frozen_dates(spark, data_root, space):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    base = os.path.join(data_root, "sf0.001")
+    stored = read_table(spark, base, "hourly_video_metrics")
+    tables = SJ.create_mart_tables(spark, space.database, stored, space.path("seed"))
+    cut = dt.date(2026, 5, 10)
+    batch = read_table(spark, base, "event_log")
+    SJ.mart_batch(batch, 1, tables, space.path("merges"), frozen_before=cut)
+    mart = storage.read_mart(spark, tables.mart)
+    before = mart.filter(F.to_date("metric_hour") < F.lit(cut))
+    old = stored.filter(F.to_date("metric_hour") < F.lit(cut))
+    assert sorted(map(tuple, before.collect()), key=repr) == sorted(map(tuple, old.collect()), key=repr)
+    after = mart.filter(F.to_date("metric_hour") >= F.lit(cut))
+    want = Q.refresh_hourly_video_metrics(spark, base).filter(F.to_date("metric_hour") >= F.lit(cut))
+    assert_same_rows([tuple(r) for r in after.collect()], [tuple(r) for r in want.collect()], after.columns)

@@ -206,14 +206,22 @@ def touched_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
     return window.join(overlapping, "sessid", "left_semi").select(*EVENT_COLUMNS), date_list
 
 
-def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root: str) -> None:
-    """Append the batch to the log, recompute the dates its sessions touch, upsert them."""
+def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root: str,
+               frozen_before: dt.date | None = None) -> None:
+    """Append the batch to the log, recompute the dates its sessions touch, upsert them.
+
+    Dates before ``frozen_before`` are never recomputed. Set it to the first date whose
+    events retention may already have removed, so a late row cannot rebuild such a date
+    from a partial log and erase its history.
+    """
     spark = batch.sparkSession
     staged = batch.select(*EVENT_COLUMNS).persist()
     try:
         storage.append_events(staged, tables.event_log, batch_id)
         log = spark.table(tables.event_log)
         rows, dates = touched_rows(log, staged)
+        if frozen_before is not None:
+            dates = [d for d in dates if d >= frozen_before]
         if not dates:
             return
         scratch = f"{scratch_root}/batch-{batch_id}-{os.urandom(4).hex()}"
@@ -228,9 +236,10 @@ def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root
 
 
 def start_mart_refresh(events_stream: DataFrame, tables: MartTables, checkpoint: str, scratch_root: str,
-                       **kw) -> StreamingQuery:
+                       frozen_before: dt.date | None = None, **kw) -> StreamingQuery:
     """Keep the mart current while events stream into the log, revising dates late rows touch."""
-    return common.start(events_stream, lambda df, bid: mart_batch(df, bid, tables, scratch_root), checkpoint, **kw)
+    return common.start(events_stream, lambda df, bid: mart_batch(df, bid, tables, scratch_root, frozen_before),
+                        checkpoint, **kw)
 
 
 def create_scan_tables(spark: SparkSession, database: str, kind: str) -> tuple[str, str]:
