@@ -94,26 +94,32 @@ def dead_letters_from_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The gateway's answer per request: 401 for a bad key, else 202 with its event count."""
     return ingest.request_receipts(_t(spark, folder, "requests"))
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request accounted for: unauthorized, accepted with its events, or rejected."""
     return ingest.ingest_reconciliation(_t(spark, folder, "requests"))
 
 
 def client_ip_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted and rejected requests per client IP, with first and last arrival."""
     return ingest.client_ip_volume(_t(spark, folder, "requests"))
 
 
 def gateway_load_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, admissions, rejections, events and body bytes per minute of arrival."""
     return ingest.gateway_load_per_minute(_t(spark, folder, "requests"))
 
 
 def session_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest arrival and event count per session over accepted requests."""
     return ingest.session_last_seen(_t(spark, folder, "requests"))
 
 
 def request_session_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest arrival and request count per first-item session of accepted requests."""
     return ingest.request_session_last_seen(_t(spark, folder, "requests"))
 
 
@@ -128,6 +134,7 @@ def stream_session_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_sessions(spark: SparkSession, folder: str, now_ms: int = NOW_MS, window_ms: int = 300_000) -> DataFrame:
+    """Sessions last seen within ``window_ms`` before ``now_ms``."""
     return ingest.active_sessions(_t(spark, folder, "requests"), now_ms, window_ms)
 
 
@@ -190,20 +197,24 @@ def daily_video_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_trend(spark: SparkSession, folder: str, video_id: str | None = None,
                 now: dt.datetime = dt.datetime(2026, 5, 18), days: int = 30) -> DataFrame:
+    """One video's mart rows over the ``days`` before ``now`` (default: the video with most rows)."""
     mart = _t(spark, folder, "hourly_video_metrics")
     target = video_id if video_id is not None else reports.busiest_key(mart, "video_id")
     return reports.video_trend(mart, target, now, days)
 
 
 def latest_hours(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """The ``n`` newest mart rows."""
     return reports.latest_hours(_t(spark, folder, "hourly_video_metrics"), n)
 
 
 def top_videos_by_watch_time(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` videos with the most stored minutes."""
     return reports.top_videos_by_watch_time(_t(spark, folder, "hourly_video_metrics"), k)
 
 
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored mart rows with the rules they break."""
     return reports.mart_consistency_check(_t(spark, folder, "hourly_video_metrics"))
 
 
@@ -212,80 +223,97 @@ def _model(spark: SparkSession, folder: str) -> SessionModel:
 
 
 def hourly_session_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video attempts, starts, ends, failures and exits before start."""
     o = M.session_outcomes(_model(spark, folder))
     return o.select(_hour(), "video_id", "video_name", "attempts", "plays", "ended_plays",
                     "video_start_failures", "video_playback_failures", "exit_before_video_start")
 
 
 def hourly_startup_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video plays and mean startup time."""
     return M.startup_time(_model(spark, folder)).select(_hour(), "video_id", "plays", "video_startup_time_avg_ms")
 
 
 def hourly_restart_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video restarts and mean time from seek to playback."""
     return M.restart_time(_model(spark, folder)).select(_hour(), "video_id", "restarts", "video_restart_time_avg_ms")
 
 
 def hourly_watch_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video playing time with weighted bitrate and frame rate."""
     return M.watch_time(_model(spark, folder)).select(_hour(), "video_id", "play_ms", "total_minutes",
                                                       "average_bitrate_kbps", "average_frame_rate")
 
 
 def hourly_rebuffering(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video playing and rebuffering time and both rebuffering ratios."""
     return M.rebuffering(_model(spark, folder)).select(
         _hour(), "video_id", "play_ms", "rebuffer_ms", "connection_rebuffer_ms", "rebuffering_ratio",
         "connection_induced_rebuffering_ratio")
 
 
 def hourly_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video active sessions and their peak at one instant."""
     return M.concurrency(_model(spark, folder)).select(_hour(), "video_id", "active_plays", "concurrent_plays")
 
 
 def hourly_unique_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video touching sessions and distinct devices."""
     return M.unique_devices(_model(spark, folder)).select(_hour(), "video_id", "sessions", "unique_devices")
 
 
 def hourly_unique_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """As hourly_unique_devices, with approximate distinct devices."""
     return M.unique_devices(_model(spark, folder), approx_rsd=0.01).select(
         _hour(), "video_id", "sessions", "unique_devices")
 
 
 def hourly_minutes_ended_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly per-video ended plays and their mean playing minutes."""
     return M.minutes_ended_play(_model(spark, folder)).select(_hour(), "video_id", "ended_plays", "minutes_ended_play")
 
 
 # ---------------------------------------------------------------- sessions
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per titled session: title, device, attempt, start and terminal."""
     return S.session_summary(_t(spark, folder, "event_log"))
 
 
 def playback_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept row of a titled session as an interval with state, bitrate and frame rate."""
     return S.playback_intervals(_t(spark, folder, "event_log"))
 
 
 def hourly_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Playback intervals cut at UTC hour boundaries, with the active flag."""
     return S.slice_columns(SessionModel(_t(spark, folder, "event_log")).slices)
 
 
 def session_timeline(spark: SparkSession, folder: str, sessid: str | None = None) -> DataFrame:
+    """One session's rows in client-time order (default: the session with most rows)."""
     log = _t(spark, folder, "event_log")
     target = sessid if sessid is not None else reports.busiest_key(log, "sessid")
     return reports.session_timeline(log, target)
 
 
 def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title with its id, stored name, audience and first server time."""
     return reports.video_dimension(_t(spark, folder, "event_log"))
 
 
 def clock_skew_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose client and server clocks differ by more than seven days."""
     return reports.clock_skew_events(_t(spark, folder, "event_log"))
 
 
 def ingest_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate player-to-gateway delay quantiles per server hour."""
     return reports.ingest_delay_by_hour(_t(spark, folder, "event_log"))
 
 
 def daily_active_sessions_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct sessions and devices per server day."""
     return reports.daily_active_sessions_approx(_t(spark, folder, "event_log"))
 
 
@@ -316,18 +344,22 @@ def _expire(spark: SparkSession, folder: str, name: str, kind: str, days: int, n
 
 
 def expire_event_log(spark: SparkSession, folder: str, now_ms: int = NOW_MS) -> DataFrame:
+    """The event log after 7-day retention, applied to a stored copy."""
     return _expire(spark, folder, "event_log", "events", C.EVENT_LOG_RETENTION_DAYS, now_ms)
 
 
 def expire_invalid_event_log(spark: SparkSession, folder: str, now_ms: int = NOW_MS) -> DataFrame:
+    """The dead-letter log after 3-day retention, applied to a stored copy."""
     return _expire(spark, folder, "invalid_event_log", "dead_letters", C.INVALID_LOG_RETENTION_DAYS, now_ms)
 
 
 def event_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored event, repeats kept."""
     return reports.event_log_scan(_t(spark, folder, "event_log"))
 
 
 def invalid_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Reason and payload of every stored dead letter."""
     return reports.invalid_log_scan(_t(spark, folder, "invalid_event_log"))
 
 
@@ -346,24 +378,29 @@ def errors_by_reason_range(spark: SparkSession, folder: str, reason: str = "MALF
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows stored more than once, with their number of copies."""
     return reports.duplicate_event_report(_t(spark, folder, "event_log"))
 
 
 def event_log_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct sessions per server day and event name."""
     return reports.event_log_daily_volume(_t(spark, folder, "event_log"))
 
 
 def dead_letter_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters and distinct payloads per server day and reason."""
     return reports.dead_letter_reason_counts(_t(spark, folder, "invalid_event_log"))
 
 
 # ---------------------------------------------------------------- topics
 
 def raw_topic_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-topic records, each (partition, offset) once."""
     return distinct_records(_t(spark, folder, "raw_messages"))
 
 
 def dlq_topic_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead-letter-topic records, each (partition, offset) once."""
     return distinct_records(_t(spark, folder, "dlq_messages"))
 
 
@@ -393,14 +430,17 @@ def _decode_stream(spark: SparkSession, folder: str, name: str, kind: str) -> Da
 
 
 def raw_messages_to_event_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw-topic decoder as a checkpointed stream."""
     return _decode_stream(spark, folder, "raw_messages", "raw")
 
 
 def dlq_messages_to_invalid_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead-letter decoder as a checkpointed stream."""
     return _decode_stream(spark, folder, "dlq_messages", "dlq")
 
 
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of either topic that are not exactly one JSON object."""
     raw = distinct_records(_t(spark, folder, "raw_messages")).withColumn("topic", F.lit("raw"))
     dlq = distinct_records(_t(spark, folder, "dlq_messages")).withColumn("topic", F.lit("dlq"))
     keep = ("topic", "topic_partition", "topic_offset")
@@ -408,6 +448,7 @@ def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_playing_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 'playing' row with its value split into client time and number."""
     return reports.parse_playing_value(_t(spark, folder, "event_log"))
 
 
