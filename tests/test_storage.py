@@ -88,3 +88,18 @@ def test_refresh_keeps_one_row_per_key(spark, data_root):
     assert out.count() == out.select("metric_hour", "video_id").distinct().count()
     stored = read_table(spark, os.path.join(data_root, "sf0.001"), "hourly_video_metrics")
     assert out.join(stored, ["metric_hour", "video_id"], "left_semi").count() == stored.count()
+
+
+def test_dead_letter_range_reads_only_its_days(spark, data_root):
+    from vidpulse.schemas import INVALID_LOG_COLUMNS
+
+    folder = os.path.join(data_root, "sf0.01")
+    log = read_table(spark, folder, "invalid_event_log")
+    rs = jobs.run_space(spark, "dl_layout_test")
+    storage.write_layout(log, rs.path("log"), INVALID_LOG_COLUMNS, storage.INVALID_LOG_SORT)
+    stored = storage.read_layout(spark, rs.path("log"), INVALID_LOG_COLUMNS)
+    q = reports.errors_by_reason_range(stored, "MALFORMED", 1_778_457_600_000, 1_778_630_400_000)
+    plan = _plan(q)
+    assert "PartitionFilters: [isnotnull(day" in plan and "20260511" in plan and "20260512" in plan
+    assert q.count() == log.filter((F.col("error_reason") == "MALFORMED") & (F.col("tsserver") >= 1_778_457_600_000)
+                                   & (F.col("tsserver") < 1_778_630_400_000)).count()
