@@ -11,9 +11,10 @@ from vidpulse.sql import oracle_sql
 SQL = oracle_sql()
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_oracle_sql(spark, data_root, name):
-    folder = os.path.join(data_root, "sf0.01")
+def test_query_matches_oracle_sql(spark, data_root, name, tables):
+    folder = os.path.join(data_root, tables)
     df = getattr(Q, name)(spark, folder)
     columns, ref = duckdb_rows(folder, SQL[name])
     assert list(df.columns) == list(columns)
