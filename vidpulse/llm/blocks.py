@@ -21,8 +21,8 @@ from vidpulse.config import run_dir
 from vidpulse.llm.hashing import mix, slices
 
 #: Hashes in a bucket, and bytes of text in a block. They bound a task's memory, not the result.
-BUCKET_HASHES = 1_500_000
-BLOCK_BYTES = 12 << 20
+BUCKET_HASHES = 1_000_000
+BLOCK_BYTES = 8 << 20
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -55,9 +55,9 @@ def bucket_count(hashes: int | None) -> int:
     return (hashes or 0) // BUCKET_HASHES + 1
 
 
-def bucket_cuts(sorted_hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each of `buckets` equal ranges of the hash space begins in a sorted array."""
-    bounds = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+def bucket_cuts(sorted_hashes: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
+    """Where each of `buckets` equal ranges of the space of `bits`-bit hashes begins in a sorted array."""
+    bounds = np.array([(i << bits) // buckets for i in range(1, buckets)], np.uint64)
     return np.concatenate([[0], np.searchsorted(sorted_hashes, bounds), [len(sorted_hashes)]])
 
 
@@ -71,9 +71,23 @@ def packed(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()
 
 
+def packed48(hashes: np.ndarray) -> bytes:
+    """The low 48 bits of each hash, in six bytes."""
+    return np.ascontiguousarray(hashes.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def joined48(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """joined() for arrays packed by packed48()."""
+    values = [x or b"" for x in column.to_pylist()]
+    lengths = [len(x) // 6 for x in values]
+    wide = np.zeros((sum(lengths), 8), np.uint8)
+    wide[:, :6] = np.frombuffer(b"".join(values), np.uint8).reshape(-1, 6)
+    return wide.reshape(-1).view("<u8"), np.repeat(np.arange(len(values)), lengths)
+
+
 def joined(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """All values of a column of packed arrays, and for each value its row."""
-    values = [np.frombuffer(x, dtype) for x in column.to_pylist()]
+    values = [np.frombuffer(x or b"", dtype) for x in column.to_pylist()]
     lengths = [len(x) for x in values]
     return (np.concatenate(values) if values else np.zeros(0, dtype)), np.repeat(np.arange(len(values)), lengths)
 

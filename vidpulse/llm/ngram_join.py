@@ -28,11 +28,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.blocks import (batch_of, blocks, bucket_count, bucket_cuts, connected, joined, packed, store,
-                                 tag_of)
+from vidpulse.llm.blocks import (batch_of, blocks, bucket_count, bucket_cuts, connected, joined, joined48, packed,
+                                 packed48, store, tag_of)
 from vidpulse.llm.hashing import mix, slices, windows, words
 
 SHINGLE_WORDS = 5
@@ -42,13 +42,19 @@ PERCENT = 80
 GROUP = 1000
 #: Steps in which groups take one centre before all remaining pairs are compared.
 CENTRE_STEPS = 2
+#: Sets are compared by the first 48 bits of their shingles' hashes. Two sets of 10,000 shingles differ
+#: by one in their overlap then with a probability of 4e-7.
+BITS = 48
+_SHORTEN = np.uint64(64 - BITS)
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary())])
+_SETS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary())])
 _SENT = pa.schema([("bucket", pa.int64()), ("tag", pa.int64()), ("keys", pa.binary()), ("sizes", pa.binary()),
-                   ("docs", pa.binary()), ("hashes", pa.binary())])
-_SHARED = pa.schema([("set_key", pa.binary()), ("size", pa.int64()), ("shingles", pa.binary())])
+                   ("docs", pa.binary()), ("hashes", pa.binary()), ("many", pa.binary()), ("counts", pa.binary())])
+_SHARED = pa.schema([("set_key", pa.binary()), ("size", pa.int64()), ("shingles", pa.binary()),
+                     ("prefix", pa.list_(pa.int64()))])
+_SHARED_DDL = "set_key binary, size long, shingles binary, prefix array<long>"
 _LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
-_SENT_DDL = "bucket long, tag long, keys binary, sizes binary, docs binary, hashes binary"
+_SENT_DDL = "bucket long, tag long, keys binary, sizes binary, docs binary, hashes binary, many binary, counts binary"
 
 
 def _row_sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -83,24 +89,29 @@ def _document_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for part in slices(batch, "text"):
             sets = [(len(s), _key(s)) for s in _row_sets(part)]
-            yield pa.record_batch([part["doc_id"], pa.array([n for n, _ in sets], pa.int64()),
+            yield pa.record_batch([part["doc_id"], part["text_hash"], pa.array([n for n, _ in sets], pa.int64()),
                                    pa.array([k for _, k in sets], pa.binary())], schema=_SETS)
 
 
 def document_sets(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the size of its shingle set and the set's 128-bit name."""
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _document_sets, "doc_id long, n_shingles long, set_key binary")
+    """One row per document: doc_id, a hash of its text, the size of its shingle set and the set's 128-bit name."""
+    text = F.col("text").cast("string")
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
+        _document_sets, "doc_id long, text_hash long, n_shingles long, set_key binary")
 
 
 def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per block: one row that lists its sets, and one row per bucket with its share of the hashes."""
+    """Per block: one row that lists its sets, and one row per bucket with its share of the hashes.
+
+    Hashes of one set alone go with their set (as a count per set, hashes in order of sets); those of
+    several sets go once, with their number, and their sets stay in the first row.
+    """
     for block in blocks(batches, "text"):
         sets: dict[bytes, np.ndarray] = {}
         for part in slices(block, "text"):
             for shingles in _row_sets(part):
                 if len(shingles):
-                    sets.setdefault(_key(shingles), shingles)
+                    sets.setdefault(_key(shingles), shingles >> _SHORTEN)
         if not sets:
             continue
         names = np.frombuffer(b"".join(sets), np.uint64)
@@ -111,85 +122,99 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         hashes, docs = hashes[order], docs[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
         runs = np.diff(np.append(starts, len(hashes)))
-        here = np.repeat(runs > 1, runs)  # shared within the block: known without the exchange
-        rows = [(tag % buckets, tag, packed(names), packed(sizes), packed(docs[here]), packed(hashes[here]))]
-        once, of = hashes[starts], np.where(runs > 1, -1, docs[starts]).astype(np.int32)
-        cuts = bucket_cuts(once, buckets).tolist()
-        rows += [(i, tag, None, None, packed(of[a:b]), packed(once[a:b]))
-                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        here = np.repeat(runs > 1, runs)
+        rows = [(tag % buckets, tag, packed(names), packed(sizes), packed(docs[here]), packed48(hashes[here]), None, None)]
+        alone, of = hashes[~here], docs[~here]
+        many, counts = hashes[starts[runs > 1]], runs[runs > 1].astype(np.int32)
+        cuts, many_cuts = bucket_cuts(alone, buckets, BITS), bucket_cuts(many, buckets, BITS)
+        for i, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], many_cuts, many_cuts[1:])):
+            if b > a or d > c:
+                by_set = np.argsort(of[a:b], kind="stable")
+                per_set = np.bincount(of[a:b], minlength=len(sizes)).astype(np.int32)
+                rows.append((i, tag, None, None, packed(per_set), packed48(alone[a:b][by_set]), packed48(many[c:d]), packed(counts[c:d])))
         for at in range(0, len(rows), 500):
             yield batch_of(_SENT, rows[at : at + 500])
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """In a bucket: tells each block which of its hashes another block has too."""
+    """In a bucket: tells each block which of its hashes occur in two sets or more, and in how many."""
     lists = table.filter(pc.is_valid(table["keys"]))
     sent = table.filter(pc.is_null(table["keys"]))
-    hashes, row = joined(sent["hashes"], np.uint64)
-    docs, _ = joined(sent["docs"], np.int32)
+    alone, alone_row = joined48(sent["hashes"])
+    many, many_row = joined48(sent["many"])
+    counts, _ = joined(sent["counts"], np.int32)
+    hashes = np.concatenate([alone, many])
+    number = np.concatenate([np.ones(len(alone), np.int32), counts])
     order = np.argsort(hashes)
     ordered = hashes[order]
-    same = ordered[1:] == ordered[:-1]
-    shared = np.zeros(len(hashes), bool)
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-    shared &= docs >= 0
-    cuts = np.searchsorted(row, np.arange(sent.num_rows + 1))
-    tags, bucket = sent["tag"].to_pylist(), sent["bucket"].to_pylist()
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+    total = np.empty(len(hashes), np.int32)
+    if len(starts):
+        total[order] = np.repeat(np.minimum(np.add.reduceat(number[order], starts, dtype=np.int64), 2**31 - 1),
+                                 np.diff(np.append(starts, len(ordered))))
+    cuts, many_cuts = (np.searchsorted(x, np.arange(sent.num_rows + 1)) for x in (alone_row, many_row))
     rows = []
-    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if (own := shared[a:b]).any():
-            rows.append((bucket[i], tags[i], None, None, packed(docs[a:b][own]), packed(hashes[a:b][own])))
+    for i, (bucket, tag, per_set) in enumerate(zip(*(sent[c].to_pylist() for c in ("bucket", "tag", "docs")))):
+        of = np.frombuffer(per_set, np.int32)
+        of = np.repeat(np.arange(len(of), dtype=np.int32), of)
+        a, b, c, d = cuts[i], cuts[i + 1], many_cuts[i], many_cuts[i + 1]
+        shared = total[a:b] > 1
+        known = np.concatenate([total[a:b][shared], total[len(alone) + c : len(alone) + d]])
+        if len(known):
+            rows.append((bucket, tag, None, None, packed(of[shared]), packed48(alone[a:b][shared]), packed48(many[c:d]), packed(known)))
     return pa.concat_tables([lists.cast(_SENT), pa.Table.from_batches([batch_of(_SENT, rows)])])
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """In a block: the sets with enough shared shingles, each with these shingles."""
-    head = table.filter(pc.is_valid(table["keys"])).slice(0, 1).to_pylist()[0]
-    names, sizes = head["keys"], np.frombuffer(head["sizes"], np.int64)
-    hashes, _ = joined(table["hashes"], np.uint64)
-    docs, _ = joined(table["docs"], np.int32)
-    order = np.lexsort((hashes, docs))
+    """In a block: the sets with enough shared shingles, each with these shingles and its prefix."""
+    head = table.filter(pc.is_valid(table["keys"])).slice(0, 1)
+    answers = table.filter(pc.is_null(table["keys"]))
+    # Blocks with equal rows have one tag and got equal answers.
+    answers = answers.take(np.unique(answers["bucket"].to_numpy(), return_index=True)[1])
+    names, sizes = head["keys"][0].as_py(), np.frombuffer(head["sizes"][0].as_py(), np.int64)
+    own, _ = joined48(head["hashes"])
+    own_docs, _ = joined(head["docs"], np.int32)
+    alone, alone_row = joined48(answers["hashes"])
+    many, many_row = joined48(answers["many"])
+    docs, _ = joined(answers["docs"], np.int32)
+    known, known_row = joined(answers["counts"], np.int32)
+    of_alone = np.arange(len(known)) - np.searchsorted(known_row, known_row) < np.bincount(
+        alone_row, minlength=answers.num_rows)[known_row]
+    order = np.argsort(many)
+    own_counts = known[~of_alone][order][np.searchsorted(many[order], own)] if len(own) else own_docs
+    hashes, docs = np.concatenate([alone, own]), np.concatenate([docs, own_docs])
+    counts = np.concatenate([known[of_alone], own_counts])
+    order = np.lexsort((hashes, counts, docs))
     hashes, docs = hashes[order], docs[order]
     cuts = np.searchsorted(docs, np.arange(len(sizes) + 1))
     rows = []
     for i in np.flatnonzero(100 * np.diff(cuts) >= PERCENT * sizes).tolist():
-        shingles = np.unique(hashes[cuts[i] : cuts[i + 1]])
-        if 100 * len(shingles) >= PERCENT * sizes[i]:
-            rows.append((names[16 * i : 16 * i + 16], int(sizes[i]), packed(shingles)))
+        size, shingles = int(sizes[i]), hashes[cuts[i] : cuts[i + 1]]
+        alone_here = size - len(shingles)
+        length = size - -(-PERCENT * size // 100) + 1 - alone_here
+        rows.append((names[16 * i : 16 * i + 16], size, packed48(np.sort(shingles)), shingles[:length].astype(np.int64).tolist()))
     return pa.Table.from_batches([batch_of(_SHARED, rows)])
 
 
 def sets_with_shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
-    """Distinct shingle sets of which at least 80 % occurs elsewhere: set_key, size, shingles (packed)."""
+    """Distinct shingle sets of which at least 80 % occurs elsewhere: set_key, size, shingles (packed), prefix.
+
+    The prefix has the shingles under which the set looks for partners, in the global order (number of
+    sets with the shingle, shingle). Shingles of one set alone come first in it and are left out.
+    """
     sent = documents.select(F.col("text").cast("string")).mapInArrow(partial(_send, buckets=buckets), _SENT_DDL)
     answered = sent.groupBy("bucket").applyInArrow(_answer, _SENT_DDL)
-    shared = answered.groupBy("tag").applyInArrow(_gather, "set_key binary, size long, shingles binary")
-    return shared.groupBy("set_key").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
-
-
-def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            part = batch.slice(at, 200)
-            hashes, row = joined(part["shingles"], np.int64)
-            yield pa.record_batch([part["id"].take(pa.array(row)), part["size"].take(pa.array(row)), pa.array(hashes)],
-                                  names=["id", "size", "shingle"])
+    shared = answered.groupBy("tag").applyInArrow(_gather, _SHARED_DDL)
+    return shared.groupBy("set_key").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "prefix")))
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
-    """The shingles under which each set looks for partners: id, size, shingle.
-
-    Sets are ordered by (number of sets with the shingle, shingle); shingles of one set alone come
-    first and need no row.
-    """
-    rows = sets.select("id", "size", "shingles").mapInArrow(_explode, "id binary, size long, shingle long")
+    """Rows id, size, shingle, place (in the global order, from 1) of the prefixes that meet another set there."""
+    alone = F.col("size") - F.octet_length("shingles") / 6
+    rows = sets.select("id", "size", alone.cast("long").alias("alone"), F.posexplode("prefix").alias("at", "shingle"))
+    rows = rows.select("id", "size", "shingle", (F.col("alone") + F.col("at") + 1).alias("place"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
-    alone = F.col("size") - F.count("*").over(Window.partitionBy("id"))
-    length = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
-    return rows.join(counts, "shingle").select("id", "size", "shingle", (place + alone).alias("place"),
-                                               length.alias("length")).where("place <= length").drop("length")
+    return rows.join(counts, "shingle").drop("n")
 
 
 def trie_overlaps(probe: np.ndarray, probe_size: int, members: list[np.ndarray], sizes: list[int]) -> list[int]:
@@ -227,8 +252,9 @@ def _compare(centre: pa.Table, partners: pa.Table) -> pa.Table:
     if centre.num_rows and partners.num_rows:
         probe = centre.slice(0, 1).to_pylist()[0]
         ids, sizes = partners["b"].to_pylist(), partners["size"].to_pylist()
-        members = [np.frombuffer(x, np.uint64) for x in partners["shingles"].to_pylist()]
-        found = trie_overlaps(np.frombuffer(probe["shingles"], np.uint64), probe["size"], members, sizes)
+        hashes, row = joined48(partners["shingles"])
+        members = np.split(hashes, np.searchsorted(row, np.arange(1, len(ids))))
+        found = trie_overlaps(joined48(centre["shingles"].slice(0, 1))[0], probe["size"], members, sizes)
         return pa.table({"a": [probe["a"]] * len(found), "b": [ids[i] for i in found]}, schema=_LINKS)
     return pa.table({"a": [], "b": []}, schema=_LINKS)
 
@@ -279,6 +305,16 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
 
 
+def grouped(documents: DataFrame) -> DataFrame:
+    """document_sets() with each document's group: component (the name of a set; null without words)."""
+    all_sets = store(document_sets(documents), "document-sets")
+    hashes = all_sets.agg(F.sum("n_shingles")).first()[0]
+    shared = store(sets_with_shared_shingles(documents, bucket_count(hashes)), "shared-sets")
+    labels = similar_sets(shared.withColumnRenamed("set_key", "id")).withColumnRenamed("node", "set_key")
+    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
+    return all_sets.join(labels, "set_key", "left").withColumn("component", own)
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id of its group of near copies).
 
@@ -286,18 +322,25 @@ def near_copies(documents: DataFrame) -> DataFrame:
     their own row. A document without words is a component of its own. A group in which no row has a
     doc_id has no component_id.
     """
-    all_sets = store(document_sets(documents), "document-sets")
-    hashes = all_sets.agg(F.sum("n_shingles")).first()[0]
-    shared = store(sets_with_shared_shingles(documents, bucket_count(hashes)), "shared-sets")
-    labels = similar_sets(shared.withColumnRenamed("set_key", "id"))
-    named = all_sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    named = named.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
-    firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(firsts, "component").select("set_key", "component_id")
-    found = all_sets.join(groups, "set_key", "left")
+    found = grouped(documents)
+    firsts = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", own.alias("component_id"))
+    return found.join(firsts, "component", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+
+
+def first_of_each_group(documents: DataFrame) -> DataFrame:
+    """One document of each group of near copies (the first by doc_id, null last), and all without words.
+
+    Columns stay as they are. Of rows with the same doc_id and text, one stays.
+    """
+    found = grouped(documents)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    kept = found.where("component is not null").groupBy("component").agg(F.min(row).alias("kept")).select("kept.*")
+    kept = kept.unionByName(found.where("component is null").select(row.alias("kept")).distinct().select("kept.*"))
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").cast("long").alias("id"),
+                            F.xxhash64(F.col("text").cast("string")).alias("hash"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+    return rows.dropDuplicates(["id", "hash"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
