@@ -9,11 +9,12 @@ a third of all rows share still makes small groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +98,53 @@ def batch_of(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+_VECTOR = pa.schema([("part", pa.int32()), ("branch", pa.int32()), ("numbers", pa.binary())])
+
+
+def total_vector(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the int64 vectors of length `size` that `count` makes of each task's rows.
+
+    Tasks send them in 32 parts, which are summed in two steps; only the total reaches the driver.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = np.array_split(count(batches), 32)
+        branch = TaskContext.get().partitionId() % 64
+        yield pa.record_batch([list(range(32)), [branch] * 32, [packed(x) for x in parts]], schema=_VECTOR)
+
+    def add(table: pa.Table) -> pa.Table:
+        numbers = np.sum([np.frombuffer(x, np.int64) for x in table["numbers"].to_pylist()], axis=0)
+        return pa.table([table["part"][:1], [0], [packed(numbers)]], schema=_VECTOR)
+
+    ddl = "part int, branch int, numbers binary"
+    sums = df.mapInArrow(send, ddl).groupBy("part", "branch").applyInArrow(add, ddl).groupBy("part").applyInArrow(add, ddl)
+    rows = sorted(sums.collect(), key=lambda row: row["part"])
+    return np.concatenate([np.frombuffer(r["numbers"], np.int64) for r in rows]) if rows else np.zeros(size, np.int64)
+
+
+def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """For rows sorted by an integer key: tables of whole groups, and where their groups start and end."""
+    held, waiting = None, None
+    for batch in _and_end(batches):
+        if batch is not None and not batch.num_rows:
+            continue
+        waiting, batch = batch, waiting
+        if batch is None:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        values, null = table[key].fill_null(0).to_numpy(), table[key].is_null().to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (null[1:] != null[:-1]), [True]]))
+        if waiting is not None:  # the last group may go on in the next batch
+            held, cuts = table.slice(cuts[-2]), cuts[:-1]
+        if len(cuts) > 1:
+            yield table.slice(0, cuts[-1]).combine_chunks(), cuts
+
+
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Components of a graph: (node, component), the component named by its smallest node.
 

@@ -95,10 +95,10 @@ def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of every row; fold_case treats A-Z as a-z."""
+def words(texts: pa.Array, fold_case: bool = False, breaks: bytes = b"") -> Words:
+    """The words of every row; fold_case treats A-Z as a-z, breaks are ASCII characters that end a word as spaces do."""
     data, row_starts = text_bytes(texts)
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_SPACE | np.isin(np.arange(256), list(breaks)))[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
