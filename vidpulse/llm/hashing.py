@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
-_WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
+_WINDOW_BASE = 0xD6E8FEB86659FD93
 #: One random 64-bit number per byte value.
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 2**63, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -131,8 +131,9 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     count = len(found.hash) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total, done, block, width, factor = None, 0, found.hash, 1, _WINDOW_BASE
+    total, done, block, width = None, 0, found.hash, 1
     while True:  # binary expansion of size: each block covers `width` words
+        factor = np.uint64(pow(_WINDOW_BASE, width, 2**64))
         if size & width:
             part = block[done : done + count]
             total = part.copy() if total is None else total * factor + part
@@ -140,7 +141,6 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         if width * 2 > size:
             break
         block = block[:-width] * factor + block[width:]
-        factor = factor * factor
         width *= 2
     first = np.flatnonzero(found.row[:count] == found.row[size - 1 :])
     return mix(total[first]), first
