@@ -22,8 +22,8 @@ from vidpulse.config import run_dir
 from vidpulse.llm.hashing import mix, slices
 
 #: Hashes in a bucket, and bytes of text in a block. They bound a task's memory, not the result.
-BUCKET_HASHES = 1_000_000
-BLOCK_BYTES = 8 << 20
+BUCKET_HASHES = 400_000
+BLOCK_BYTES = 4 << 20
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -41,7 +41,7 @@ class Words:
         return np.bincount(self.row, minlength=len(self.row_starts) - 1)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with about max_bytes of text, at least one row each."""
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths) // max_bytes

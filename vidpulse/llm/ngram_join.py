@@ -53,7 +53,7 @@ _SENT = pa.schema([("bucket", pa.int64()), ("tag", pa.int64()), ("keys", pa.bina
 _SHARED = pa.schema([("set_key", pa.binary()), ("size", pa.int64()), ("shingles", pa.binary()),
                      ("prefix", pa.list_(pa.int64()))])
 _SHARED_DDL = "set_key binary, size long, shingles binary, prefix array<long>"
-_LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 _SENT_DDL = "bucket long, tag long, keys binary, sizes binary, docs binary, hashes binary, many binary, counts binary"
 
 
@@ -197,7 +197,7 @@ def _gather(table: pa.Table) -> pa.Table:
 
 
 def sets_with_shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
-    """Distinct shingle sets of which at least 80 % occurs elsewhere: set_key, size, shingles (packed), prefix.
+    """Distinct shingle sets of which at least 80 % occurs elsewhere: set_key, id, size, shingles (packed), prefix.
 
     The prefix has the shingles under which the set looks for partners, in the global order (number of
     sets with the shingle, shingle). Shingles of one set alone come first in it and are left out.
@@ -205,7 +205,8 @@ def sets_with_shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
     sent = documents.select(F.col("text").cast("string")).mapInArrow(partial(_send, buckets=buckets), _SENT_DDL)
     answered = sent.groupBy("bucket").applyInArrow(_answer, _SENT_DDL)
     shared = answered.groupBy("tag").applyInArrow(_gather, _SHARED_DDL)
-    return shared.groupBy("set_key").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "prefix")))
+    sets = shared.groupBy("set_key").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "prefix")))
+    return sets.withColumn("id", F.xxhash64("set_key"))
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
@@ -268,7 +269,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     centres = pairs.select("a", "part").distinct().join(sets.withColumnRenamed("id", "a"), "a")
     centres = centres.select("a", "part", "size", "shingles").toDF("a", "part", "size", "shingles")
     return centres.groupBy("a", "part").cogroup(
-        partners.groupBy("a", "part")).applyInArrow(_compare, "a binary, b binary")
+        partners.groupBy("a", "part")).applyInArrow(_compare, "a long, b long")
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -284,10 +285,13 @@ def similar_sets(sets: DataFrame) -> DataFrame:
             mixed = open_rows.groupBy("shingle").agg(F.min("part_of").alias("x"), F.max("part_of").alias("y"))
             open_rows = open_rows.join(mixed.where("x < y").select("shingle"), "shingle")
         if step < CENTRE_STEPS:
-            rank = F.struct(F.xxhash64("id", F.lit(step)).alias("r"), F.col("id").alias("a"),
+            # A text from which others were made has few rare shingles, so a common one comes early in its order.
+            first = F.col("place") if step == 0 else F.xxhash64("id", F.lit(step))
+            rank = F.struct(first.alias("r"), F.col("id").alias("a"),
                             F.col("size").alias("a_size"), F.col("part_of").alias("a_part"))
             centres = open_rows.groupBy("shingle").agg(F.min(rank).alias("c")).select("shingle", "c.*").drop("r")
-            pairs = open_rows.join(centres, "shingle").where("a_part != part_of").where(fits)
+            met = open_rows.join(centres, "shingle").where("a_part != part_of").where(fits).groupBy("id", "a").agg(F.count("*").alias("n"))
+            pairs = met.groupBy("id").agg(F.max_by("a", F.struct("n", "a")).alias("a"))  # the centre met most often
         else:
             left = open_rows.select("shingle", F.col("id").alias("a"), F.col("size").alias("a_size"),
                                     F.col("part_of").alias("a_part"), F.col("place").alias("a_place"))
@@ -306,12 +310,12 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
 
 def grouped(documents: DataFrame) -> DataFrame:
-    """document_sets() with each document's group: component (the name of a set; null without words)."""
+    """document_sets() with each document's group: component (the id of a set; null without words)."""
     all_sets = store(document_sets(documents), "document-sets")
     hashes = all_sets.agg(F.sum("n_shingles")).first()[0]
     shared = store(sets_with_shared_shingles(documents, bucket_count(hashes)), "shared-sets")
-    labels = similar_sets(shared.withColumnRenamed("set_key", "id")).withColumnRenamed("node", "set_key")
-    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
+    labels = shared.select("set_key", "id").join(similar_sets(shared).withColumnRenamed("node", "id"), "id").drop("id")
+    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", F.xxhash64("set_key")))
     return all_sets.join(labels, "set_key", "left").withColumn("component", own)
 
 

@@ -28,7 +28,7 @@ WINDOW_WORDS = 20
 #: Lengths that are tried before the full one: it is halved as long as it stays this long.
 LEAST_WORDS = 10
 #: Text per bucket. On each level a word sends 6 bytes of hash and its place at most.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 
 _SENT = pa.schema([("bucket", pa.int64()), ("tag", pa.int64())] + [(n, pa.binary()) for n in ("hashes", "ids", "texts", "starts")])
 _SENT_DDL = "bucket long, tag long, hashes binary, ids binary, texts binary, starts binary"
