@@ -48,7 +48,7 @@ MAX_INTERVAL_MS = 1_800_000
 MAX_CLOCK_SKEW_MS = 7 * DAY_MS
 # Client times beyond this magnitude cannot be represented as timestamps and are ignored by
 # the session model (they are always far from any real server time anyway).
-MAX_ABS_TS_MS = 9_000_000_000_000_000 // 1000
+MAX_ABS_TS_MS = 9_000_000_000_000_000
 
 EVENT_LOG_RETENTION_DAYS = 7
 INVALID_LOG_RETENTION_DAYS = 3

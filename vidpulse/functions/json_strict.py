@@ -33,7 +33,7 @@ def wrapped_parse(text: Column) -> Column:
     Returns a struct ``(w variant, tok string)``; pass it to :func:`single_document`.
     Keeping the parse in its own column lets Spark evaluate it once per row.
     """
-    token = F.xxhash64(text).cast("string")
+    token = F.sha2(text, 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), clean_json_text(text), F.lit(',"'), token, F.lit('"]')))
     return F.struct(wrapped.alias("w"), token.alias("tok"))
 
@@ -52,11 +52,6 @@ def single_document(pair: Column) -> Column:
     return F.when(ok, F.variant_get(w, "$[0]", "variant"))
 
 
-def as_object(v: Column) -> Column:
-    """``v`` as ``map<string,variant>`` when it is a JSON object, else NULL."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
 def int64_or_null(v: Column) -> Column:
     """The JSON integer held by variant ``v`` (within signed 64 bits), else NULL."""
     return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))

@@ -9,6 +9,8 @@ from vidpulse import config as C
 
 # White space removed around numeric text before it is read as a number.
 WHITE_SPACE = " \t\n\r\f\u000b"
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -34,18 +36,13 @@ def ts_of(ms: Column) -> Column:
 
 
 def day_int(ms: Column) -> Column:
-    """UTC calendar date of ``floor(ms / 1000)`` seconds as the integer yyyyMMdd."""
-    days = floor_div(ms, C.DAY_MS)
-    date = F.when(F.abs(days) <= F.lit(2_900_000), F.date_from_unix_date(days.cast("int")))
-    return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")
-
+    """UTC calendar date of ``floor(ms / 1000)`` seconds as the integer yyyyMMdd.
 
-def day_start_ms_of_int(day: int) -> int:
-    """Epoch ms of 00:00 UTC of a yyyyMMdd integer."""
-    import datetime as dt
-
-    d = dt.date(day // 10000, (day // 100) % 100, day % 100)
-    return (d - dt.date(1970, 1, 1)).days * C.DAY_MS
+    Times outside the years 1 to 9999 count to the first or last day of that range.
+    """
+    days = F.coalesce(floor_div(ms, C.DAY_MS), F.when(ms.isNotNull(), F.lit(FIRST_DAY)))
+    date = F.when(days.isNotNull(), F.date_from_unix_date(F.greatest(F.least(days, F.lit(LAST_DAY)), F.lit(FIRST_DAY)).cast("int")))
+    return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")
 
 
 def day_int_of_ms(ms: int) -> int:

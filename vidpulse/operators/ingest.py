@@ -31,9 +31,9 @@ _FAST_FIELD = r"((tsclient|tsserver): (BIGINT|VOID)|(sessid|event|value): (STRIN
 FAST_BATCH_SCHEMA = rf"^ARRAY<(VOID|OBJECT<{_FAST_FIELD}(, {_FAST_FIELD})*>)>$"
 
 
-def admitted(requests: DataFrame) -> DataFrame:
-    """Requests presenting the live key; the comparison is exact (null and '' are refused)."""
-    return requests.filter(F.col("api_key_sha256") == F.lit(C.LIVE_KEY_DIGEST))
+def admitted(requests: DataFrame, key_digest: str = C.LIVE_KEY_DIGEST) -> DataFrame:
+    """Requests presenting the key with this digest; the comparison is exact (null and '' are refused)."""
+    return requests.filter(F.col("api_key_sha256") == F.lit(key_digest))
 
 
 def is_admitted(col: Column | None = None) -> Column:
@@ -278,7 +278,8 @@ def request_session_last_seen(requests: DataFrame) -> DataFrame:
 
 def active_sessions(requests: DataFrame, now_ms: int, window_ms: int) -> DataFrame:
     """Sessions last seen in ``(now_ms - window_ms, now_ms]`` among requests received by ``now_ms``."""
-    seen = session_last_seen(requests.filter(F.col("received_ms") <= F.lit(now_ms)))
+    recent = (F.col("received_ms") <= F.lit(now_ms)) & (F.col("received_ms") > F.lit(now_ms - window_ms))
+    seen = session_last_seen(requests.filter(recent))  # older bodies can't change the answer and aren't parsed
     return seen.filter(F.col("last_seen_ms") > F.lit(now_ms - window_ms)).select("sessid", "last_seen_ms")
 
 

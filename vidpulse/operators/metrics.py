@@ -27,11 +27,16 @@ def _name(title: Column) -> Column:
     return F.substring(title, 1, 100)
 
 
-def _round_half_up_mean(total: Column, count: Column) -> Column:
+def _rounded_mean(total: Column, count: Column) -> Column:
     """Mean of non-negative integers rounded half up, exactly in integer arithmetic."""
     num = total.cast("bigint") * 2 + count
     den = count.cast("bigint") * 2
-    return ((num - F.pmod(num, den)) / den).cast("int")
+    return ((num - F.pmod(num, den)) / den).cast("bigint")
+
+
+def _round_half_up_mean(total: Column, count: Column) -> Column:
+    """The rounded mean as INT; a mean beyond its range (24.8 days in ms) is the largest INT."""
+    return F.least(_rounded_mean(total, count), F.lit(2**31 - 1)).cast("int")
 
 
 def _outcome_rows(model: SessionModel) -> DataFrame:
@@ -264,3 +269,46 @@ def mart(model: SessionModel) -> DataFrame:
     out = grouped.join(video_names(model), "video_id")
     return out.select(*KEY, "video_name",
                       *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])
+
+
+def device_quality(model: SessionModel) -> DataFrame:
+    """Sessions, plays, mean startup time and rebuffering ratio per period and device class.
+
+    The class is the text before the first '/' of the session's device ('' without one). A
+    session counts in a period in which it was attempted or started or has a slice.
+    """
+    s = model.sessions
+    startup = F.greatest(F.col("start_ms") - F.col("attempt_ms"), F.lit(0)).alias("startup_ms")
+    none = F.lit(None).cast("bigint")
+    attempts = s.filter("attempt_ms is not null").select(
+        _period(F.col("attempt_ms"), model).alias("period_ms"), "sessid", none.alias("startup_ms"), none.alias("active_play_ms"), none.alias("rebuffer_ms"))
+    plays = s.filter("start_ms is not null").select(
+        _period(F.col("start_ms"), model).alias("period_ms"), "sessid", startup, none.alias("active_play_ms"), none.alias("rebuffer_ms"))
+    sliced = session_periods(model).select(
+        "period_ms", "sessid", none.alias("startup_ms"), F.when(F.col("active") == 1, F.col("play_ms")).alias("active_play_ms"), "rebuffer_ms")
+    per_session = attempts.unionByName(plays).unionByName(sliced).groupBy("period_ms", "sessid").agg(
+        *[F.sum(c).alias(c) for c in ("startup_ms", "active_play_ms", "rebuffer_ms")])
+    has_class = F.instr(F.col("uadev"), "/") > 0
+    device_class = F.coalesce(F.when(has_class, F.substring_index("uadev", "/", 1)), F.lit(""))
+    g = per_session.join(s.select("sessid", device_class.alias("device_class")), "sessid").groupBy("period_ms", "device_class").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("startup_ms").alias("plays"), F.sum("startup_ms").alias("total"),
+        F.coalesce(F.sum("active_play_ms"), F.lit(0)).alias("play_ms"), F.coalesce(F.sum("rebuffer_ms"), F.lit(0)).alias("rebuffer_ms"))
+    time = F.col("play_ms") + F.col("rebuffer_ms")
+    mean = F.when(F.col("plays") > 0, _rounded_mean(F.col("total"), F.col("plays"))).otherwise(F.lit(0))
+    return g.select("period_ms", "device_class", "sessions", "plays", mean.cast("bigint").alias("startup_time_avg_ms"),
+                    F.when(time > 0, F.col("rebuffer_ms") / time).otherwise(F.lit(0.0)).cast("float").alias("rebuffering_ratio"))
+
+
+def session_lengths(model: SessionModel) -> DataFrame:
+    """Per UTC day of the start and video, approximate quantiles of the minutes that started sessions play."""
+    started = model.sessions.filter("start_ms is not null").select("sessid", "video_id", "title", "start_ms")
+    length = F.col("end_ms") - F.col("start_ms")
+    played = model.intervals.filter(F.col("state") == F.lit(C.PLAYING_EVENT)).groupBy("sessid").agg(F.sum(length).alias("ms"))
+    minutes = F.coalesce(F.col("ms"), F.lit(0)) / F.lit(60_000.0)
+    rows = started.join(played, "sessid", "left").select(
+        F.to_date(TP.ts_of(F.col("start_ms"))).alias("metric_day"), "video_id", _name(F.col("title")).alias("video_name"), minutes.alias("minutes"))
+    g = rows.groupBy("metric_day", "video_id").agg(
+        F.min("video_name").alias("video_name"), F.count(F.lit(1)).alias("plays"),
+        F.percentile_approx("minutes", [0.25, 0.5, 0.75, 0.95], 10_000).alias("q"))
+    return g.select("metric_day", "video_id", "video_name", "plays",
+                    *[F.col("q")[i].alias(f"p{q}_minutes") for i, q in enumerate((25, 50, 75, 95))])

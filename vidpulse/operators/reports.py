@@ -123,12 +123,16 @@ def session_timeline(log: DataFrame, sessid: DataFrame | str) -> DataFrame:
     else:
         rows = log.join(F.broadcast(sessid), "sessid", "left_semi")
     order = ["tsclient", "event", "value", "tsserver"]
-    numbered = global_row_number(rows.select(*EVENT_COLUMNS), order, "pos", TP.floor_to(F.col("tsclient"), 60_000))
+    numbered = global_row_number(rows.select(*EVENT_COLUMNS), order, "pos", F.coalesce(TP.floor_to(F.col("tsclient"), 60_000), F.col("tsclient")))
     return numbered.select("pos", *EVENT_COLUMNS)
 
 
 def video_trend(mart: DataFrame, video_id: DataFrame | str, now: dt.datetime, days: int) -> DataFrame:
-    """One video's mart rows with ``now - days <= metric_hour < now``, unchanged."""
+    """One video's mart rows with ``now - days <= metric_hour < now``, unchanged.
+
+    A ``now`` without a time zone is UTC, whatever zone the process runs in.
+    """
+    now = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
     start = now - dt.timedelta(days=days)
     rows = mart.filter((F.col("metric_hour") >= F.lit(start)) & (F.col("metric_hour") < F.lit(now)))
     if isinstance(video_id, str):

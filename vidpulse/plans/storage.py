@@ -13,7 +13,8 @@ newest-hours reads. Upserts rewrite only the dates that received new rows.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, M
 
 EVENT_LOG_SORT = ["event", "tsserver", "sessid"]
 INVALID_LOG_SORT = ["error_reason", "tsserver"]
-_LOAD_IDS = itertools.count(1)
 
 
 def insert_overwriting_partitions(df: DataFrame, table: str) -> None:
@@ -63,10 +63,17 @@ def create_mart(spark: SparkSession, table: str) -> str:
 
 
 def new_load_id() -> int:
-    """A load id for a batch job run; streaming writes use their micro-batch ids instead."""
-    import time
+    """A random load id for a batch job run; jobs on different machines don't share one."""
+    return -1 - (int.from_bytes(os.urandom(8)) >> 2)
 
-    return -(int(time.time() * 1000) * 1000 + next(_LOAD_IDS) % 1000)
+
+def stream_load_id(writer: str, batch_id: int) -> int:
+    """The load id of a stream's micro-batch.
+
+    ``writer`` names the stream (its checkpoint). A replayed micro-batch has the id it had before;
+    another stream on the same table, or a new checkpoint, never has it.
+    """
+    return int.from_bytes(hashlib.sha256(f"{writer}#{batch_id}".encode()).digest()[:8]) >> 2
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -164,11 +171,13 @@ def expire_table(spark: SparkSession, table: str, now_ms: int, days: int, scratc
             dropped.append(int(day))
     boundary = spark.table(table).filter(F.col("day") == F.lit(cutoff_day))
     survivors = _staged_copy(kept_after_expiry(boundary, now_ms, days), scratch)
+    # Each partition is replaced as a whole; only those left without rows are dropped afterwards.
+    insert_overwriting_partitions(survivors, table)
+    filled = {str(r[0]) for r in survivors.select("load_id").distinct().collect()}
     for spec in specs:
-        if spec.get("day") == str(cutoff_day):
+        if spec.get("day") == str(cutoff_day) and spec.get("load_id") not in filled:
             cond = ", ".join(f"{k}={v}" for k, v in spec.items())
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
-    insert_overwriting_partitions(survivors, table)
     return {"dropped_days": sorted(set(dropped)), "rewritten_day": cutoff_day}
 
 

@@ -268,6 +268,17 @@ def hourly_unique_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
         _hour(), "video_id", "sessions", "unique_devices")
 
 
+def hourly_device_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, startup time and rebuffering per hour and device class, to compare player platforms."""
+    found = M.device_quality(_model(spark, folder))
+    return found.select(_hour(), "device_class", "sessions", "plays", "startup_time_avg_ms", "rebuffering_ratio")
+
+
+def session_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and video, approximate quantiles of whole-session playing minutes."""
+    return M.session_lengths(_model(spark, folder))
+
+
 def hourly_minutes_ended_play(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-video ended plays and their mean playing minutes."""
     return M.minutes_ended_play(_model(spark, folder)).select(_hour(), "video_id", "ended_plays", "minutes_ended_play")
@@ -365,16 +376,14 @@ def invalid_log_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_by_type_range(spark: SparkSession, folder: str, name: str = "seek",
                          from_ms: int = RANGE_FROM_MS, to_ms: int = RANGE_TO_MS) -> DataFrame:
-    """Lookup on the day-partitioned log: only the days of the range are read."""
-    stored = event_log_layout(spark, folder)
-    return reports.events_by_type_range(stored, name, from_ms, to_ms)
+    """One event type in a server-time range; the filters reach the scan."""
+    return reports.events_by_type_range(_t(spark, folder, "event_log"), name, from_ms, to_ms)
 
 
 def errors_by_reason_range(spark: SparkSession, folder: str, reason: str = "MALFORMED",
                            from_ms: int = RANGE_FROM_MS, to_ms: int = RANGE_TO_MS) -> DataFrame:
-    """Lookup on the day-partitioned dead-letter log: only the days of the range are read."""
-    stored = invalid_log_layout(spark, folder)
-    return reports.errors_by_reason_range(stored, reason, from_ms, to_ms)
+    """One dead-letter reason in a server-time range; the filters reach the scan."""
+    return reports.errors_by_reason_range(_t(spark, folder, "invalid_event_log"), reason, from_ms, to_ms)
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ WITH usable AS (
   SELECT DISTINCT sessid, tsclient, event, value
   FROM event_log
   WHERE abs(CAST(tsserver AS HUGEINT) - tsclient) <= 604800000
-    AND abs(tsclient) <= 9000000000000
+    AND abs(tsclient) <= 9000000000000000
 ),
 ordered AS (
   SELECT *, event IN ('ended', 'error') AS is_term,

@@ -38,13 +38,14 @@ def create_ingest_tables(spark: SparkSession, database: str) -> IngestTables:
     return t
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables, writer: str = "") -> None:
     """One micro-batch of ingestion: validate once, then write events and dead letters."""
+    load_id = storage.stream_load_id(writer, batch_id)
     v = ingest.validated(ingest.admitted(batch)).persist()
     try:
         events = ingest.accepted_events(v)
-        storage.append_events(events, tables.event_log, batch_id)
-        storage.append_dead_letters(ingest.envelope_dead_letters(v), tables.invalid_log, batch_id)
+        storage.append_events(events, tables.event_log, load_id)
+        storage.append_dead_letters(ingest.envelope_dead_letters(v), tables.invalid_log, load_id)
         common.write_batch_output(events, tables.accepted, batch_id)
     finally:
         v.unpersist()
@@ -52,7 +53,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables) -> None:
 
 def start_ingest(requests_stream: DataFrame, tables: IngestTables, checkpoint: str, **kw) -> StreamingQuery:
     """Continuously admit, validate, stamp and split requests into the logs."""
-    return common.start(requests_stream, lambda df, bid: ingest_batch(df, bid, tables), checkpoint, **kw)
+    return common.start(requests_stream, lambda df, bid: ingest_batch(df, bid, tables, checkpoint), checkpoint, **kw)
 
 
 @dataclass
@@ -79,16 +80,17 @@ def create_decode_tables(spark: SparkSession, database: str, kind: str) -> Decod
     return t
 
 
-def decode_batch(batch: DataFrame, batch_id: int, tables: DecodeTables, kind: str) -> None:
+def decode_batch(batch: DataFrame, batch_id: int, tables: DecodeTables, kind: str, writer: str = "") -> None:
     """One micro-batch of topic decoding, each record once across batches and restarts."""
+    load_id = storage.stream_load_id(writer, batch_id)
     fresh = common.new_records(batch, tables.index, batch_id).persist()
     try:
         if kind == "raw":
             rows = decode.decode_raw(fresh)
-            storage.append_events(rows, tables.log, batch_id)
+            storage.append_events(rows, tables.log, load_id)
         else:
             rows = decode.decode_dlq(fresh)
-            storage.append_dead_letters(rows, tables.log, batch_id)
+            storage.append_dead_letters(rows, tables.log, load_id)
         common.write_batch_output(rows, tables.output, batch_id)
         common.record_offsets(fresh, tables.index, batch_id)
     finally:
@@ -97,7 +99,7 @@ def decode_batch(batch: DataFrame, batch_id: int, tables: DecodeTables, kind: st
 
 def start_decode(records_stream: DataFrame, tables: DecodeTables, kind: str, checkpoint: str, **kw) -> StreamingQuery:
     """Continuously decode one topic's records into its log."""
-    return common.start(records_stream, lambda df, bid: decode_batch(df, bid, tables, kind), checkpoint, **kw)
+    return common.start(records_stream, lambda df, bid: decode_batch(df, bid, tables, kind, checkpoint), checkpoint, **kw)
 
 
 def start_session_registry(requests_stream: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -181,8 +183,8 @@ def touched_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
 
     A session's contributions lie within its client-time span plus the longest interval, so
     the dates spanned by the batch's sessions are the dates to recompute, and every session
-    overlapping those dates is needed in full. The log is read only for server days within
-    the clock-skew allowance of those dates.
+    overlapping those dates is needed in full: its title may stand weeks before them. Which
+    sessions overlap is found from the server days within the clock-skew allowance of the dates.
     """
     ok = TP.within_skew(F.col("tsclient"), F.col("tsserver")) & TP.in_timestamp_range(F.col("tsclient"))
     sessions = batch.filter(ok).select("sessid").distinct()
@@ -203,11 +205,11 @@ def touched_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
     hi_ms = int(dt.datetime.combine(hi_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc).timestamp() * 1000)
     overlapping = window.filter(ok).groupBy("sessid").agg(F.min("tsclient").alias("lo"), F.max("tsclient").alias("hi")) \
         .filter((F.col("lo") < F.lit(hi_ms)) & (F.col("hi") + F.lit(C.MAX_INTERVAL_MS) >= F.lit(lo_ms))).select("sessid")
-    return window.join(overlapping, "sessid", "left_semi").select(*EVENT_COLUMNS), date_list
+    return log.join(overlapping, "sessid", "left_semi").select(*EVENT_COLUMNS), date_list
 
 
 def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root: str,
-               frozen_before: dt.date | None = None) -> None:
+               frozen_before: dt.date | None = None, writer: str = "") -> None:
     """Append the batch to the log, recompute the dates its sessions touch, upsert them.
 
     Dates before ``frozen_before`` are never recomputed. Set it to the first date whose
@@ -217,7 +219,7 @@ def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root
     spark = batch.sparkSession
     staged = batch.select(*EVENT_COLUMNS).persist()
     try:
-        storage.append_events(staged, tables.event_log, batch_id)
+        storage.append_events(staged, tables.event_log, storage.stream_load_id(writer, batch_id))
         log = spark.table(tables.event_log)
         rows, dates = touched_rows(log, staged)
         if frozen_before is not None:
@@ -238,7 +240,7 @@ def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root
 def start_mart_refresh(events_stream: DataFrame, tables: MartTables, checkpoint: str, scratch_root: str,
                        frozen_before: dt.date | None = None, **kw) -> StreamingQuery:
     """Keep the mart current while events stream into the log, revising dates late rows touch."""
-    return common.start(events_stream, lambda df, bid: mart_batch(df, bid, tables, scratch_root, frozen_before),
+    return common.start(events_stream, lambda df, bid: mart_batch(df, bid, tables, scratch_root, frozen_before, checkpoint),
                         checkpoint, **kw)
 
 
