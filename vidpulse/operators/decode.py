@@ -105,6 +105,24 @@ def specific_reasons(invalid_log: DataFrame) -> DataFrame:
         F.when(F.col("is_envelope"), F.col("error_reason")).otherwise(F.col("stored_reason")).alias("specific_reason"))
 
 
+def recovered_events(records: DataFrame, keep: tuple[str, ...] = ("topic_partition", "topic_offset")) -> DataFrame:
+    """The good events of rejected bodies, read from the gateway's envelopes on the dead-letter topic.
+
+    The gateway rejects a batch whole because of one bad event. Every item that would pass
+    validation alone gives a row with its place in the body and the envelope's server time.
+    """
+    from vidpulse.operators import ingest
+
+    staged = with_document(records)
+    obj = F.col("_obj")
+    envelope = obj.isNotNull() & (_str_field(obj, "sessid") == F.lit(C.MALFORMED_SESSID)) & \
+        (_str_field(obj, "event") == F.lit(C.MALFORMED_EVENT))
+    bodies = staged.select(*keep, _int_field(obj, "tsserver").alias("envelope_ms"),
+                           F.when(envelope, _str_field(obj, "value")).otherwise(F.lit("")).alias("wrapped_body"))
+    decoded = ingest.with_decoded_items(bodies, "wrapped_body")
+    return decoded.select(*keep, F.inline(ingest.good_items(F.col("_decoded"), F.col("envelope_ms"))))
+
+
 def topic_partition_lag(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic partition and broker hour: records and approximate broker-minus-server lag."""
     from vidpulse.functions import timeparts as TP

@@ -31,9 +31,13 @@ _FAST_FIELD = r"((tsclient|tsserver): (BIGINT|VOID)|(sessid|event|value): (STRIN
 FAST_BATCH_SCHEMA = rf"^ARRAY<(VOID|OBJECT<{_FAST_FIELD}(, {_FAST_FIELD})*>)>$"
 
 
-def admitted(requests: DataFrame, key_digest: str = C.LIVE_KEY_DIGEST) -> DataFrame:
-    """Requests presenting the key with this digest; the comparison is exact (null and '' are refused)."""
-    return requests.filter(F.col("api_key_sha256") == F.lit(key_digest))
+def admitted(requests: DataFrame, *key_digests: str) -> DataFrame:
+    """Requests presenting a key with one of these digests (default: the live key's).
+
+    The comparison is exact; null and '' are refused.
+    """
+    accepted = [k for k in key_digests or (C.LIVE_KEY_DIGEST,) if k]
+    return requests.filter(F.col("api_key_sha256").isin(accepted))
 
 
 def is_admitted(col: Column | None = None) -> Column:
@@ -88,13 +92,8 @@ def _item_reason(x: Column) -> Column:
             .when(x["value"] == "", F.lit(C.REASON_MISSING_VALUE)))
 
 
-def validated(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add the verdict on each body.
-
-    Added columns: ``acceptable`` (the body is a well-typed batch, possibly failing later
-    checks), ``valid``, ``error_reason`` (null when valid), ``event_count`` (items, 0 when
-    malformed) and ``items`` (decoded items, empty when malformed).
-    """
+def with_decoded_items(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_decoded``: the items of each body with ``ok`` (well typed); null when it is not one JSON array or null."""
     staged = spread(requests).withColumn("_pair", J.wrapped_parse(F.col(body)))
     staged = staged.withColumn("_doc", J.single_document(F.col("_pair"))).drop("_pair")
     raw_items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
@@ -102,12 +101,22 @@ def validated(requests: DataFrame, body: str = "body") -> DataFrame:
     fast = F.coalesce(F.schema_of_variant(F.col("_doc")).rlike(FAST_BATCH_SCHEMA), F.lit(False))
     typed = F.transform(F.variant_get(F.col("_doc"), "$", f"array<{ITEM_TYPE}>"), _with_defaults)
     slow = F.transform(F.transform(raw_items, _lookup_fields), _typed_fields)
-    staged = staged.withColumn(
+    return staged.withColumn(
         "_decoded",
         F.when(F.is_variant_null(F.col("_doc")), F.array().cast(decoded_type))
         .when(fast, typed)
         .otherwise(slow),
     ).drop("_doc")
+
+
+def validated(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Add the verdict on each body.
+
+    Added columns: ``acceptable`` (the body is a well-typed batch, possibly failing later
+    checks), ``valid``, ``error_reason`` (null when valid), ``event_count`` (items, 0 when
+    malformed) and ``items`` (decoded items, empty when malformed).
+    """
+    staged = with_decoded_items(requests, body)
     acceptable = F.col("_decoded").isNotNull() & F.forall(F.col("_decoded"), lambda x: x["ok"])
     items = F.transform(F.col("_decoded"), lambda x: F.struct(*[x[n].alias(n) for n in _FIELDS]))
     staged = staged.withColumn("acceptable", F.coalesce(acceptable, F.lit(False))) \
@@ -126,6 +135,15 @@ def request_validation(requests: DataFrame) -> DataFrame:
     return validated(admitted(requests)).select("request_id", "valid", "error_reason", "event_count")
 
 
+def good_items(decoded: Column, tsserver: Column) -> Column:
+    """The items that would pass validation alone, with their place in the body, stamped with ``tsserver``."""
+    def one(x, i):
+        good = x["ok"] & _item_reason(x).isNull()
+        return F.when(good, F.struct(i.cast("int").alias("event_index"), x["tsclient"].alias("tsclient"), tsserver.alias("tsserver"),
+                                     *[x[n].alias(n) for n in ("sessid", "event", "value")]))
+    return F.array_compact(F.transform(decoded, one))
+
+
 def _indexed(items: Column, stamp: Column | None = None) -> Column:
     def one(x, i):
         fields = [i.cast("int").alias("event_index"), x["tsclient"].alias("tsclient"),

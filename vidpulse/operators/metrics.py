@@ -250,9 +250,10 @@ def mart(model: SessionModel) -> DataFrame:
     """All 17 measures per (period_ms, video_id, video_name); 0 where a measure has no row.
 
     Each contribution is already at (period, video) grain, so the mart is one union and one
-    small aggregation; names come from a one-row-per-video table.
+    small aggregation; names come from a one-row-per-video table. Three measures share the
+    per-session sums, which are stored once where the model is.
     """
-    sp = session_periods(model)
+    sp = model.staged(session_periods(model), "session-periods")
     contributions = [
         session_outcomes(model).drop("startup_ms_sum", "video_name"),
         restart_time(model).select(*KEY, "video_restart_time_avg_ms"),
@@ -312,3 +313,62 @@ def session_lengths(model: SessionModel) -> DataFrame:
         F.percentile_approx("minutes", [0.25, 0.5, 0.75, 0.95], 10_000).alias("q"))
     return g.select("metric_day", "video_id", "video_name", "plays",
                     *[F.col("q")[i].alias(f"p{q}_minutes") for i, q in enumerate((25, 50, 75, 95))])
+
+
+def _session_totals(model: SessionModel) -> DataFrame:
+    """Per session with slices: playing time, active playing time and rebuffering time over all its slices."""
+    return session_periods(model).groupBy("sessid").agg(
+        F.sum("play_ms").alias("play_ms"), F.sum(F.when(F.col("active") == 1, F.col("play_ms"))).alias("active_play_ms"),
+        F.sum("rebuffer_ms").alias("rebuffer_ms"))
+
+
+def error_causes(model: SessionModel) -> DataFrame:
+    """Per UTC day and reported error, the sessions it stopped before and after playback began."""
+    failed = model.sessions.filter(F.col("terminal") == F.lit(C.ERROR_EVENT))
+    started = F.col("start_ms").isNotNull()
+    return failed.groupBy(F.to_date(TP.ts_of(F.col("terminal_ms"))).alias("metric_day"), F.col("terminal_value").alias("error_value")).agg(
+        F.count_if(~started).alias("video_start_failures"), F.count_if(started).alias("video_playback_failures"),
+        F.count_distinct("video_id").alias("videos"), F.count_distinct("uadev").alias("devices"))
+
+
+def rebuffering_effect(model: SessionModel) -> DataFrame:
+    """Per video, how watched minutes go with the rebuffering ratio over its started sessions.
+
+    ``correlation`` and ``minutes_per_point`` (change in minutes per percentage point of rebuffering)
+    are null when all ratios are equal; when only the minutes are equal, they are null and 0.
+    """
+    started = model.sessions.filter("start_ms is not null").select("sessid", "video_id", _name(F.col("title")).alias("video_name"))
+    busy = F.col("active_play_ms") + F.col("rebuffer_ms")
+    rows = started.join(_session_totals(model), "sessid", "left").select(
+        "video_id", "video_name", (F.coalesce("play_ms", F.lit(0)) / F.lit(60_000.0)).alias("minutes"),
+        F.when(busy > 0, F.col("rebuffer_ms") / busy).otherwise(F.lit(0.0)).alias("ratio"))
+    g = rows.groupBy("video_id").agg(
+        F.min("video_name").alias("video_name"), F.count(F.lit(1)).alias("plays"),
+        F.avg("minutes").alias("mean_minutes"), F.avg("ratio").alias("mean_ratio"),
+        F.covar_pop("ratio", "minutes").alias("covariance"), F.stddev_pop("ratio").alias("sd_ratio"), F.stddev_pop("minutes").alias("sd_minutes"),
+        (F.min("ratio") < F.max("ratio")).alias("ratios_differ"), (F.min("minutes") < F.max("minutes")).alias("minutes_differ"))
+    correlation = F.try_divide(F.col("covariance"), F.col("sd_ratio") * F.col("sd_minutes"))
+    slope = F.try_divide(F.col("covariance"), F.col("sd_ratio") * F.col("sd_ratio")) / F.lit(100.0)
+    return g.select("video_id", "video_name", "plays", "mean_minutes", "mean_ratio",
+                    F.when(F.col("ratios_differ") & F.col("minutes_differ"), F.round(correlation, 6)).alias("correlation"),
+                    F.when(F.col("ratios_differ"), F.when(F.col("minutes_differ"), F.round(slope, 6)).otherwise(F.lit(0.0))).alias("minutes_per_point"))
+
+
+def release_quality(model: SessionModel, releases: DataFrame) -> DataFrame:
+    """Attempts, failures, startup time and rebuffering per UTC day of the attempt and player release.
+
+    ``releases`` has one row (sessid, release) per session; sessions without one count under ''.
+    """
+    failed, started = F.col("terminal") == F.lit(C.ERROR_EVENT), F.col("start_ms").isNotNull()
+    startup = F.when(started, F.greatest(F.col("start_ms") - F.col("attempt_ms"), F.lit(0)))
+    rows = model.sessions.join(releases, "sessid", "left").join(_session_totals(model), "sessid", "left")
+    g = rows.groupBy(F.to_date(TP.ts_of(F.col("attempt_ms"))).alias("metric_day"), F.coalesce("release", F.lit("")).alias("release")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(started).alias("plays"),
+        F.count_if(~started & failed).alias("video_start_failures"), F.count_if(started & failed).alias("video_playback_failures"),
+        F.sum(startup).alias("startup_ms"), F.coalesce(F.sum("active_play_ms"), F.lit(0)).alias("play_ms"),
+        F.coalesce(F.sum("rebuffer_ms"), F.lit(0)).alias("rebuffer_ms"))
+    busy = F.col("play_ms") + F.col("rebuffer_ms")
+    mean = F.when(F.col("plays") > 0, _rounded_mean(F.col("startup_ms"), F.col("plays"))).otherwise(F.lit(0))
+    return g.select("metric_day", "release", "attempts", "plays", "video_start_failures", "video_playback_failures",
+                    mean.cast("bigint").alias("startup_time_avg_ms"),
+                    F.when(busy > 0, F.col("rebuffer_ms") / busy).otherwise(F.lit(0.0)).cast("float").alias("rebuffering_ratio"))

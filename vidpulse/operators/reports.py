@@ -176,3 +176,29 @@ def mart_consistency_check(mart: DataFrame) -> DataFrame:
         F.when(F.coalesce(cr > rr, F.lit(False)), F.lit("connection_above_total")),
     ))
     return mart.select("metric_hour", "video_id", F.explode(rules).alias("rule"))
+
+
+def mart_quality_alerts(mart: DataFrame, days: int, min_hours: int, sigmas: float) -> DataFrame:
+    """Video hours with a measure far above that video's own level in the ``days`` before.
+
+    The level is the mean of the earlier values plus ``sigmas`` population standard deviations,
+    and needs ``min_hours`` of them. Null, NaN and infinite values count as missing. A window
+    holds the hours of one video, so it grows with the time span only.
+    """
+    from pyspark.sql import Window
+
+    def present(name: str, value, cond: str):
+        return F.when(F.expr(cond), F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")))
+
+    measures = F.array_compact(F.array(
+        present("video_startup_time_avg_ms", F.col("video_startup_time_avg_ms"), "plays > 0"),
+        present("rebuffering_ratio", F.col("rebuffering_ratio"), "active_plays > 0"),
+        present("start_failure_rate", F.try_divide("video_start_failures", "attempts"), "attempts > 0")))
+    rows = mart.select("metric_hour", "video_id", F.inline(measures)).filter(F.abs("value") < F.lit(float("inf")))
+    span = Window.partitionBy("video_id", "measure").orderBy(F.unix_micros("metric_hour")).rangeBetween(-days * C.DAY_MS * 1000, -1)
+    least, equal = F.min("value").over(span), F.min("value").over(span) == F.max("value").over(span)
+    level = rows.select("*", F.count("value").over(span).alias("baseline_hours"),
+                        F.when(equal, least).otherwise(F.avg("value").over(span)).alias("baseline_mean"),
+                        F.when(equal, F.lit(0.0)).otherwise(F.stddev_pop("value").over(span)).alias("baseline_sd"))
+    high = F.col("value") > F.col("baseline_mean") + F.lit(float(sigmas)) * F.col("baseline_sd")
+    return level.filter((F.col("baseline_hours") >= min_hours) & high)

@@ -205,7 +205,8 @@ class SessionModel:
     bucket_ms: int = DEFAULT_BUCKET_MS
     stage_dir: str | None = None
 
-    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """``df``, stored under ``stage_dir`` if there is one."""
         if self.stage_dir is None:
             return df
         path = f"{self.stage_dir}/{name}"
@@ -214,15 +215,15 @@ class SessionModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self._staged(usable_rows(self.log), "rows")
+        return self.staged(usable_rows(self.log), "rows")
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return self._staged(summarize_sessions(self.rows), "sessions")
+        return self.staged(summarize_sessions(self.rows), "sessions")
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return self._staged(build_intervals(self.rows, self.sessions, self.bucket_ms), "intervals")
+        return self.staged(build_intervals(self.rows, self.sessions, self.bucket_ms), "intervals")
 
     @cached_property
     def slices(self) -> DataFrame:

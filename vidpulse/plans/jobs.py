@@ -7,6 +7,7 @@ and a lost executor costs a re-read of the staged files, not a replay of the who
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from vidpulse.operators.sessions import SessionModel
 from vidpulse.plans import storage
 from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, MEASURE_NAMES
 from vidpulse.sources.topics import distinct_records
+from vidpulse.streaming import common
 
 
 @dataclass
@@ -51,15 +53,17 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_job(requests: DataFrame, event_log: str, invalid_log: str, scratch: str,
-               load_id: int | None = None) -> DataFrame:
+               load_id: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Admit and validate requests once, append accepted events and envelope dead letters.
 
+    ``keys`` are the digests of the accepted API keys (default: the live key's).
+
     Returns the accepted events (request_id, event_index and the five event columns).
     """
     load = storage.new_load_id() if load_id is None else load_id
     # Accepted requests keep their decoded items; only rejected ones keep the body, which
     # their dead letter wraps.
-    checked = ingest.validated(ingest.admitted(requests)).select(
+    checked = ingest.validated(ingest.admitted(requests, *keys)).select(
         "request_id", "received_ms", F.when(~F.col("valid"), F.col("body")).alias("body"), "valid", "items")
     staged = stage(checked, scratch)
     events = ingest.accepted_events(staged)
@@ -164,3 +168,48 @@ def load_log(spark: SparkSession, df: DataFrame, table: str, kind: str) -> None:
     else:
         storage.create_invalid_log(spark, table)
         storage.append_dead_letters(df.select(*INVALID_LOG_COLUMNS), table, storage.new_load_id())
+
+
+def with_roles(events: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Events renamed to the roles that the session model knows; '' for names without one."""
+    names = F.create_map(*[F.lit(x) for pair in roles.items() for x in pair])
+    return events.withColumn("event", F.coalesce(F.try_element_at(names, F.col("event")), F.lit("")))
+
+
+def recover_job(records: DataFrame, log_table: str, index_table: str, run_id: int, scratch: str) -> DataFrame:
+    """Append the good events of rejected bodies to the event log, each dead letter once.
+
+    The index remembers the offsets of earlier runs, which a new ``run_id`` skips. A run that
+    failed is repeated with its own ``run_id`` and replaces what it wrote.
+    """
+    fresh = stage(common.new_records(records, index_table, run_id), scratch + "/records")
+    events = stage(decode.recovered_events(fresh), scratch + "/events")
+    storage.append_events(events, log_table, storage.stream_load_id("recovered dead letters", run_id))
+    common.record_offsets(fresh, index_table, run_id)
+    return events
+
+
+def nightly_job(spark: SparkSession, event_log: str, invalid_log: str, mart_table: str, now_ms: int, scratch: str) -> None:
+    """Refresh the mart from the stored event log, then expire both logs.
+
+    Days whose events may have begun to expire are frozen: their mart rows stay as stored,
+    since a partial log would erase their history.
+    """
+    frozen_day = (now_ms - C.EVENT_LOG_RETENTION_DAYS * C.DAY_MS) // C.DAY_MS
+    first_open = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=frozen_day + 1)
+    mart = hourly_mart(spark.table(event_log).select(*EVENT_COLUMNS), scratch + "/model")
+    storage.upsert_mart(spark, mart_table, mart.filter(F.col("metric_hour") >= F.lit(first_open)), scratch + "/merge")
+    storage.expire_table(spark, event_log, now_ms, C.EVENT_LOG_RETENTION_DAYS, scratch + "/events")
+    storage.expire_table(spark, invalid_log, now_ms, C.INVALID_LOG_RETENTION_DAYS, scratch + "/letters")
+
+
+def release_quality_job(requests: DataFrame, scratch: str) -> DataFrame:
+    """Quality per day and player release; a session has the release of its earliest request that names one."""
+    release = F.substring_index("user_agent", " ", 1)
+    checked = ingest.validated(ingest.admitted(requests)).select("request_id", "received_ms", "valid", "items", release.alias("release"))
+    staged = stage(checked, scratch + "/validated")
+    named = staged.filter(F.col("valid") & F.contains("release", F.lit("/"))).select(
+        "received_ms", "request_id", "release", F.explode(F.array_distinct("items.sessid")).alias("sessid"))
+    first = named.groupBy("sessid").agg(F.min(F.struct("received_ms", "request_id", "release")).alias("first"))
+    model = SessionModel(ingest.accepted_events(staged), stage_dir=scratch + "/model")
+    return M.release_quality(model, first.select("sessid", "first.release"))

@@ -204,10 +204,10 @@ def upsert_mart(spark: SparkSession, table: str, new_rows: DataFrame, scratch: s
 
     ``base`` is the mart that stored keys fall back to (default: the table itself).
     ``dates`` lists the dates to rewrite (default: the dates of ``new_rows``); a listed date
-    left without rows is dropped. The merge is staged to ``scratch`` first, because a table
-    cannot be overwritten while it is being read.
+    left without rows is dropped. The new rows are staged under ``scratch``, so they are computed
+    once, and so is the merge, because a table cannot be overwritten while it is being read.
     """
-    new_rows = new_rows.select(*MART_COLUMNS).withColumn("metric_date", F.to_date("metric_hour"))
+    new_rows = _staged_copy(mart_with_date(new_rows), scratch + "/new")
     if dates is None:
         dates = [r[0] for r in new_rows.select("metric_date").distinct().collect()]
     if not dates:
@@ -215,7 +215,7 @@ def upsert_mart(spark: SparkSession, table: str, new_rows: DataFrame, scratch: s
     source = spark.table(table) if base is None else mart_with_date(base)
     stored = source.filter(F.col("metric_date").isin(dates))
     merged = merged_mart(new_rows.drop("metric_date"), stored.drop("metric_date"))
-    staged = _staged_copy(merged, scratch)
+    staged = _staged_copy(merged, scratch + "/merged")
     filled = {r[0] for r in staged.select(F.to_date("metric_hour")).distinct().collect()}
     for d in dates:
         if d not in filled:

@@ -28,6 +28,10 @@ from vidpulse.streaming import jobs as SJ
 NOW_MS = 1_779_062_400_000  # 2026-05-18 00:00 UTC, end of the landed period
 RANGE_FROM_MS = 1_778_457_600_000  # 2026-05-11 00:00 UTC
 RANGE_TO_MS = 1_778_544_000_000  # 2026-05-12 00:00 UTC
+# A deployment with a second API key and two players that name their events differently.
+DEPLOYMENT_KEYS = (C.LIVE_KEY_DIGEST, "d05687a989ab82a0efc8c05d4ddf760f8240a9a58dbbc6017cbd40fa93747820")
+DEPLOYMENT_ROLES = {name: name for name in (*C.STATE_EVENTS, C.DEVICE_EVENT, C.BITRATE_EVENT, C.FRAMERATE_EVENT)} | {
+    "Playing": C.PLAYING_EVENT, "PAUSE": C.PAUSE_EVENT}
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -179,6 +183,29 @@ def requests_to_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_mart(spark, table)
 
 
+def deployment_hourly_metrics(spark: SparkSession, folder: str, keys: tuple[str, ...] = DEPLOYMENT_KEYS,
+                              roles: dict[str, str] = DEPLOYMENT_ROLES) -> DataFrame:
+    """Requests to the hourly mart for a deployment with its own API keys and event names."""
+    rs = jobs.run_space(spark, "deployment")
+    ev, inv = storage.create_event_log(spark, rs.table("event_log")), storage.create_invalid_log(spark, rs.table("invalid_event_log"))
+    jobs.ingest_job(_t(spark, folder, "requests"), ev, inv, rs.path("validated"), keys=keys)
+    table = storage.create_mart(spark, rs.table("hourly_video_metrics"))
+    jobs.build_mart_job(jobs.with_roles(spark.table(ev).select(*EVENT_COLUMNS), roles), table, rs.path("model"))
+    return storage.read_mart(spark, table)
+
+
+def nightly_mart_and_expiry(spark: SparkSession, folder: str, now_ms: int = NOW_MS) -> DataFrame:
+    """The nightly job: refresh the stored mart, then expire both logs without losing mart history."""
+    rs = jobs.run_space(spark, "nightly")
+    ev, inv = rs.table("event_log"), rs.table("invalid_event_log")
+    jobs.load_log(spark, _t(spark, folder, "event_log"), ev, "events")
+    jobs.load_log(spark, _t(spark, folder, "invalid_event_log"), inv, "dead_letters")
+    mart = storage.create_mart(spark, rs.table("hourly_video_metrics"))
+    jobs.seed_mart(_t(spark, folder, "hourly_video_metrics"), mart)
+    jobs.nightly_job(spark, ev, inv, mart, now_ms, rs.path("nightly"))
+    return storage.read_mart(spark, mart)
+
+
 def raw_messages_to_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records -> decoding -> event log -> hourly mart."""
     rs = jobs.run_space(spark, "raw_mart")
@@ -486,3 +513,32 @@ def dead_letter_specific_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def topic_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw-topic partition and broker hour, how long records took from gateway to broker."""
     return decode.topic_partition_lag(distinct_records(_t(spark, folder, "raw_messages")))
+
+
+def mart_quality_alerts(spark: SparkSession, folder: str, days: int = 7, min_hours: int = 24, sigmas: float = 3) -> DataFrame:
+    """Video hours whose startup time, start failures or rebuffering are far above the video's recent level."""
+    return reports.mart_quality_alerts(_t(spark, folder, "hourly_video_metrics"), days, min_hours, sigmas)
+
+
+def daily_error_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and reported error, the sessions it stopped before and after playback began."""
+    return M.error_causes(_model(spark, folder))
+
+
+def rebuffering_effect_on_watch_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video, how strongly rebuffering goes with shorter viewing."""
+    return M.rebuffering_effect(_model(spark, folder))
+
+
+def daily_release_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Startup time, failures and rebuffering per day and player release of the User-Agent header."""
+    rs = jobs.run_space(spark, "releases")
+    return jobs.release_quality_job(_t(spark, folder, "requests"), rs.path("job"))
+
+
+def recover_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Good events of batches that were rejected whole, appended to an event log."""
+    rs = jobs.run_space(spark, "recover")
+    ev = storage.create_event_log(spark, rs.table("event_log"))
+    index = common.create_offset_index(spark, rs.table("recovered_offsets"))
+    return jobs.recover_job(_t(spark, folder, "dlq_messages"), ev, index, 0, rs.path("job"))
