@@ -37,5 +37,15 @@ def test_links_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == brute_force(rows)
 
 
+def test_large_loose_group(spark):
+    """All link with each other, but hardly any two are close enough to share a ball."""
+    rng = np.random.default_rng(3)
+    centre = rng.standard_normal(64)
+    group = centre / np.linalg.norm(centre) + 0.23 / 8 * rng.standard_normal((2500, 64))
+    rows = [(i, v, 1) for i, v in enumerate([*group.tolist(), *rng.standard_normal((300, 64)).tolist()])]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows)
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

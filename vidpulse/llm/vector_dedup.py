@@ -4,7 +4,9 @@
    by the triangle inequality. A large group of near copies is then a few balls, not all its pairs.
 2. NN-descent builds a neighbour graph of the balls. Lists start with neighbours along random
    projections; then the neighbours of a ball are compared with each other, and each keeps its
-   nearest. A list that is full of near balls is enlarged, so none of these is pushed out.
+   nearest. A list that is full of near balls is enlarged, so none of these is pushed out. A ball with
+   more than CROWD near ones leaves the descent: its vectors are compared with all of their label, block by
+   block, which gives numbers of links and what connects them, not all pairs.
 3. An audit compares a sample of balls with all others of their label. While it finds that links are
    missing, the descent goes on from more projections.
 4. Near balls are linked as wholes where the angles between them decide, vector by vector elsewhere.
@@ -29,10 +31,12 @@ LEAST_COSINE = 0.93
 ANGLE = float(np.arccos(LEAST_COSINE))
 #: Places of a neighbour list besides those of near balls.
 NEIGHBOURS = 5
+#: Near balls that a list holds at most; balls with more are compared with all others instead.
+CROWD = 50
 #: Neighbours taken on each side along a projection, and projections per attempt.
 REACH, PROJECTIONS = 2, 3
 DESCENTS, ATTEMPTS, LEAST_RECALL = 2, 4, 0.99
-#: Balls that the audit compares with all others, and vectors of a ball that one task compares at once.
+#: Balls that the audit compares with all others, and vectors that one task compares at once on each side.
 AUDITED, CHUNK = 500, 2000
 _LEADER_ROUNDS, _LEADER_BITS = 2, 8
 
@@ -128,15 +132,33 @@ def _edges(a: np.ndarray, b: np.ndarray, angle: np.ndarray) -> pa.RecordBatch:
 
 
 def _nearest(edges: DataFrame, radii: DataFrame) -> DataFrame:
-    """Per ball, its near balls and the nearest others: a, b, angle, near, farthest (angle of the last one)."""
+    """Per ball, its near balls and the nearest others: a, b, angle, near, farthest (angle of the last one), crowded."""
     edges = edges.select("a", "b", "angle").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "angle"))
     edges = edges.where("a != b").groupBy("a", "b").agg(F.min("angle").alias("angle"))
     edges = edges.join(radii.toDF("a", "ra"), "a").join(radii.toDF("b", "rb"), "b")
     edges = edges.withColumn("near", F.col("angle") <= ANGLE + F.col("ra") + F.col("rb") + 1e-7)
     place = F.row_number().over(Window.partitionBy("a", "near").orderBy("angle", "b"))
-    edges = edges.withColumn("place", place).where(f"near or place <= {NEIGHBOURS}")
+    edges = edges.withColumn("place", place)
+    crowded = F.max(F.col("near") & (F.col("place") > CROWD)).over(Window.partitionBy("a"))
+    edges = edges.withColumn("crowded", crowded).where(f"place <= if(near, {CROWD}, {NEIGHBOURS})")
     farthest = F.max("angle").over(Window.partitionBy("a"))
-    return edges.select("a", "b", "angle", "near", "ra", "rb", farthest.alias("farthest"))
+    return edges.select("a", "b", "angle", "near", "ra", "rb", farthest.alias("farthest"), "crowded")
+
+
+def _uncrowded(lists: DataFrame, radii: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists and the radii without crowded balls."""
+    crowded = lists.where("crowded").select(F.col("a").alias("ball")).distinct()
+    if crowded.isEmpty():
+        return lists, radii
+    radii = store(radii.join(crowded, "ball", "left_anti"), "uncrowded")
+    return _among(lists, radii), radii
+
+
+def _among(edges: DataFrame, balls: DataFrame) -> DataFrame:
+    """The edges with both ends among the given balls."""
+    for end in ("a", "b"):
+        edges = edges.join(balls.select(F.col("ball").alias(end)), end, "left_semi")
+    return edges
 
 
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +189,8 @@ def _audit(batches: Iterator[pa.RecordBatch], sample: list[tuple]) -> Iterator[p
                         yield _edges(np.full(near.sum(), own), ball[near], angle[near])
 
 
-def near_balls(balls: DataFrame) -> DataFrame:
-    """Pairs of balls (both ways) whose vectors may link: a, b, angle, ra, rb."""
+def near_balls(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of balls (both ways) whose vectors may link: a, b, angle, ra, rb; and the crowded balls, which are in no pair."""
     radii = balls.select("ball", "radius")
     sample = [tuple(r) for r in balls.orderBy(F.xxhash64("ball")).limit(AUDITED).select("ball", "label", "vector", "radius").collect()]
     wanted = store(balls.mapInArrow(partial(_audit, sample=sample), _EDGE), "audit")
@@ -179,17 +201,19 @@ def near_balls(balls: DataFrame) -> DataFrame:
             placed = placed.repartitionByRange("label", "place").sortWithinPartitions("label", "place")
             beside = placed.mapInArrow(_adjacent, _EDGE)
             edges = beside if edges is None else edges.select("a", "b", "angle").unionByName(beside)
-        lists = store(_nearest(edges, radii), "neighbours")
+        lists, radii = _uncrowded(store(_nearest(edges, radii), "neighbours"), radii)
         for _ in range(DESCENTS):
             farthest = lists.groupBy("a").agg(F.first("farthest").alias("b_farthest")).withColumnRenamed("a", "b")
             members = lists.select("a", "b").join(balls.select(F.col("ball").alias("b"), "vector"), "b").join(farthest, "b")
             met = members.repartition("a").sortWithinPartitions("a").mapInArrow(_introduce, _EDGE)
             lists = store(_nearest(lists.select("a", "b", "angle").unionByName(met), radii), "neighbours")
+            lists, radii = _uncrowded(lists, radii)
+        wanted = _among(wanted, radii)
         missing = wanted.join(lists, ["a", "b"], "left_anti").count()
         if missing <= (1 - LEAST_RECALL) * wanted.count():
             break
         edges = lists
-    return lists.where("near").select("a", "b", "angle", "ra", "rb")
+    return lists.where("near").select("a", "b", "angle", "ra", "rb"), balls.select("ball").join(radii, "ball", "left_anti")
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -216,6 +240,49 @@ def _compared(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFra
     return found.where("links > 0")
 
 
+def _groups(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links between rows and columns: the first row of the connected group of each row and column (-1: no link)."""
+    rows, columns = np.full(links.shape[0], -1), np.full(links.shape[1], -1)
+    for start in np.flatnonzero(links.any(axis=1)):
+        new = np.array([start] if rows[start] < 0 else [], np.int64)
+        while len(new):
+            rows[new] = start
+            met = np.flatnonzero(links[new].any(axis=0) & (columns < 0))
+            columns[met] = start
+            new = np.flatnonzero(links[:, met].any(axis=1) & (rows < 0))
+    return rows, columns
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between a block of crowded vectors and one of any: a (own ball), b (a ball of the same group), node, links."""
+    first, second = (table.filter(pc.equal(table["side"], side)) for side in (0, 1))
+    out = [pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "node", "links")})]
+    if first.num_rows and second.num_rows:
+        balls = [side["ball"].to_numpy() for side in (first, second)]
+        links = (_matrix(first["vector"]) @ _matrix(second["vector"]).T >= LEAST_COSINE) & (balls[0][:, None] != balls[1])
+        # Two crowded vectors also meet with their sides swapped, so the second one isn't counted here.
+        counts = links @ second["n"].to_numpy(), (first["n"].to_numpy() @ links) * ~second["crowded"].to_numpy()
+        for side, ball, group, count in zip((first, second), balls, _groups(links), counts):
+            own = group >= 0
+            out.append(pa.table({"a": ball[own], "b": balls[0][group[own]], "node": side["node"].to_numpy()[own], "links": count[own]}))
+    return pa.concat_tables(out)
+
+
+def _compared_with_all(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    """Links of the vectors of crowded balls with all vectors of their label outside their ball, in blocks of both."""
+    rows = members.join(crowded.select("ball", F.lit(True).alias("crowded")), "ball", "left").select(
+        "label", F.octet_length("vector").alias("width"), "ball", "node", "vector", "n", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    blocks = rows.groupBy("label", "width").agg(F.ceil(F.count_if("crowded") / CHUNK).alias("ca"), F.ceil(F.count("*") / CHUNK).alias("cb"))
+    rows = rows.join(blocks.where("ca > 0"), ["label", "width"])
+    sides = []
+    for side, (own, other, count, others) in enumerate((("i", "j", "ca", "cb"), ("j", "i", "cb", "ca"))):
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))
+        sides.append((rows if side else rows.where("crowded")).select(
+            "label", "width", "ball", "node", "vector", "n", "crowded", F.lit(side).alias("side"),
+            F.pmod(F.xxhash64("node"), F.col(count)).alias(own), every.alias(other)))
+    return sides[0].unionByName(sides[1]).groupBy("label", "width", "i", "j").applyInArrow(_compare_blocks, "a long, b long, node long, links long")
+
+
 def near_vectors(embeddings: DataFrame) -> DataFrame:
     """One row per vector: vec_id, n_links (other vectors linked directly), component_id, kept.
 
@@ -229,10 +296,12 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     members = store(in_balls(store(nodes, "nodes")), "balls")
     sizes = members.groupBy("ball").agg(F.max("angle").alias("radius"), F.sum("n").alias("n"), F.count("*").alias("nodes"))
     balls = store(members.where("node = ball").select("ball", "label", "vector").join(sizes, "ball").select("ball", "label", "vector", "radius", "n"), "centres")
-    pairs = store(near_balls(balls), "near-balls")
+    pairs, crowded = near_balls(balls)
+    pairs = store(pairs, "near-balls")
     whole = F.col("angle") + F.col("ra") + F.col("rb") <= ANGLE - 1e-7
     counted = pairs.where(whole).join(balls.select(F.col("ball").alias("b"), "n"), "b")
-    single = store(_compared(pairs.where(~whole).select("a", "b"), members, sizes), "single-links")
+    single = _compared(pairs.where(~whole).select("a", "b"), members, sizes).select("a", "b", "node", "links")
+    single = store(single.unionByName(_compared_with_all(crowded, members)), "single-links")
     by_ball = counted.groupBy("a").agg(F.sum("n").alias("others")).withColumnRenamed("a", "ball")
     by_node = single.groupBy("node").agg(F.sum("links").alias("some"))
     groups = connected(counted.select("a", "b").unionByName(single.select("a", "b")))
