@@ -1,5 +1,6 @@
 import numpy as np
 
+from vidpulse.llm import vector_dedup
 from vidpulse.llm.vector_dedup import near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -47,5 +48,19 @@ def test_large_loose_group(spark):
     assert sorted(map(tuple, found)) == brute_force(rows)
 
 
+def test_pairs_that_the_descent_misses(spark, monkeypatch):
+    """One dense group has most of the links, so the many pairs hardly count among all links."""
+    monkeypatch.setattr(vector_dedup, "ATTEMPTS", 1)
+    monkeypatch.setattr(vector_dedup, "PROJECTIONS", 1)
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((1001, 64))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    rows = np.concatenate([np.repeat(centres[:1], 45, axis=0), np.repeat(centres[1:], 2, axis=0)])
+    rows += 0.2 / 8 * rng.standard_normal(rows.shape)
+    rows = [(i, v, 1) for i, v in enumerate(rows.tolist())]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows)
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -7,8 +7,9 @@
    nearest. A list that is full of near balls is enlarged, so none of these is pushed out. A ball with
    more than CROWD near ones leaves the descent: its vectors are compared with all of their label, block by
    block, which gives numbers of links and what connects them, not all pairs.
-3. An audit compares a sample of balls with all others of their label. While it finds that links are
-   missing, the descent goes on from more projections.
+3. An audit compares a sample of balls with all others of their label. While they lack more than 1 % of
+   their near balls on average, the descent goes on from more projections. If that doesn't suffice, all
+   vectors are compared block by block as well.
 4. Near balls are linked as wholes where the angles between them decide, vector by vector elsewhere.
 
 Vectors that are null, zero or hold null or non-finite parts, and those without a label, link with nothing.
@@ -189,8 +190,15 @@ def _audit(batches: Iterator[pa.RecordBatch], sample: list[tuple]) -> Iterator[p
                         yield _edges(np.full(near.sum(), own), ball[near], angle[near])
 
 
+def _recall(wanted: DataFrame, lists: DataFrame) -> float:
+    """The share of its wanted edges that a ball has in its list, averaged over balls, so that a dense group doesn't outweigh pairs."""
+    found = wanted.select("a", "b").join(lists.select("a", "b", F.lit(1).alias("found")), ["a", "b"], "left")
+    share = found.groupBy("a").agg((F.count("found") / F.count("*")).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
+
+
 def near_balls(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of balls (both ways) whose vectors may link: a, b, angle, ra, rb; and the crowded balls, which are in no pair."""
+    """Pairs of balls (both ways) whose vectors may link: a, b, angle, ra, rb; and the balls in no pair that are left to compare with all."""
     radii = balls.select("ball", "radius")
     sample = [tuple(r) for r in balls.orderBy(F.xxhash64("ball")).limit(AUDITED).select("ball", "label", "vector", "radius").collect()]
     wanted = store(balls.mapInArrow(partial(_audit, sample=sample), _EDGE), "audit")
@@ -208,11 +216,11 @@ def near_balls(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
             met = members.repartition("a").sortWithinPartitions("a").mapInArrow(_introduce, _EDGE)
             lists = store(_nearest(lists.select("a", "b", "angle").unionByName(met), radii), "neighbours")
             lists, radii = _uncrowded(lists, radii)
-        wanted = _among(wanted, radii)
-        missing = wanted.join(lists, ["a", "b"], "left_anti").count()
-        if missing <= (1 - LEAST_RECALL) * wanted.count():
+        if _recall(_among(wanted, radii), lists) >= LEAST_RECALL:
             break
         edges = lists
+    else:
+        return lists.limit(0).select("a", "b", "angle", "ra", "rb"), balls.select("ball")
     return lists.where("near").select("a", "b", "angle", "ra", "rb"), balls.select("ball").join(radii, "ball", "left_anti")
 
 
