@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import SCHEMA, WORD, corpus
@@ -27,5 +29,16 @@ def test_kept_words_equal_brute_force(spark, block, monkeypatch):
     assert found == brute_force(rows)
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_hashes_that_differ_in_their_last_bits_are_no_repeat(monkeypatch, together):
+    documents = pa.record_batch({"doc_id": [1, 2], "text_hash": [1, 2], "text": ["a " * 20, "b " * 20]})
+    sent = []
+    for part in [documents] if together else [documents[:1], documents[1:]]:
+        hashes = np.uint64(5 << 40) + part["doc_id"].to_numpy().astype(np.uint64)
+        monkeypatch.setattr(substring_dedup, "windows", lambda found, size: (hashes, np.arange(len(hashes)) * 20))
+        sent += substring_dedup._send(iter([part]), 20, 20, 1)
+    assert substring_dedup._later(pa.Table.from_batches(sent)).num_rows == 0
+
+
 def test_no_documents(spark):
     assert substring_dedup.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0

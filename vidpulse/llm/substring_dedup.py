@@ -5,6 +5,8 @@ level-wise doubling: first, runs of half that length that repeat anywhere; then
 these are extended to the full length, and so on while candidates survive. On the lower levels it is
 enough to look at one run in each stretch: the one with the smallest hash, which equal stretches share.
 
+The lower levels only choose candidates, so 48 bits of a hash do there; the last level compares all 64.
+
 On each level, blocks of documents send packed hashes to buckets and get back which of them repeat
 (see blocks.py), so no text is compared with text, and a passage in a third of all documents is sent
 once a block. Documents are in order of doc_id (null last), then of text; the first occurrence stays.
@@ -27,7 +29,7 @@ from vidpulse.llm.hashing import Words, slices, windows, words
 WINDOW_WORDS = 20
 #: Lengths that are tried before the full one: it is halved as long as it stays this long.
 LEAST_WORDS = 10
-#: Text per bucket. On each level a word sends 6 bytes of hash and its place at most.
+#: Text per bucket. On each level a word sends 6 or 8 bytes of hash and its place at most.
 BUCKET_BYTES = 12 << 20
 
 _SENT = pa.schema([("bucket", pa.int64()), ("tag", pa.int64())] + [(n, pa.binary()) for n in ("hashes", "ids", "texts", "starts")])
@@ -62,10 +64,11 @@ def _candidates(part: pa.RecordBatch, length: int, window: int) -> tuple[np.ndar
         half = length // 2
         use &= before[first + length - half + 1] > before[first]
     first, row = first[use], row[use]
-    return hashes[use] >> np.uint64(16), row, (first - offset[row]).astype(np.int32)
+    return hashes[use] if length == window else hashes[use] >> np.uint64(16), row, (first - offset[row]).astype(np.int32)
 
 
 def _send(batches: Iterator[pa.RecordBatch], length: int, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    bits, pack = (64, packed) if length == window else (48, packed48)
     for block in blocks(batches, "text"):
         parts = []
         for part in slices(block, "text"):
@@ -89,12 +92,12 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, window: int, buckets:
             rows.append((tag % buckets, tag, None, packed(ids[rest]), packed(texts[rest]), packed(starts[rest])))
         several = np.concatenate([rest[1:], [False]])[new]
         hashes, ids, texts, starts = hashes[new], ids[new], texts[new], starts[new]
-        cuts = bucket_cuts(hashes, buckets, 48)
+        cuts = bucket_cuts(hashes, buckets, bits)
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 by_document = np.lexsort((starts[a:b], texts[a:b], ids[a:b])) + a
                 place = np.where(several, -1 - starts, starts)[by_document]  # below 0: repeats within the block
-                rows.append((i, tag, packed48(hashes[by_document]), packed(ids[by_document]), packed(texts[by_document]),
+                rows.append((i, tag, pack(hashes[by_document]), packed(ids[by_document]), packed(texts[by_document]),
                              packed(place.astype(np.int32))))
         for at in range(0, len(rows), 200):
             yield batch_of(_SENT, rows[at : at + 200])
@@ -105,7 +108,7 @@ def _answer(table: pa.Table, later_only: bool) -> pa.Table:
     from pyarrow.compute import is_null, is_valid
 
     known, sent = table.filter(is_null(table["hashes"])), table.filter(is_valid(table["hashes"]))
-    hashes, row = joined48(sent["hashes"])
+    hashes, row = joined(sent["hashes"], np.uint64) if later_only else joined48(sent["hashes"])
     ids, texts, places = (joined(sent[c], t)[0] for c, t in (("ids", np.int64), ("texts", np.int64), ("starts", np.int32)))
     several, starts = places < 0, np.where(places < 0, -1 - places, places).astype(np.int32)
     order = np.lexsort((starts, texts, ids, hashes))
