@@ -42,7 +42,15 @@ def test_repeated_runs_go(spark):
     for r in rows:
         own = plain[r[0] is None, r[0] or 0]
         wrong += (expected[r[0] is None, r[0] or 0, r[1]] if r[1] else r[1]) not in own
-    assert wrong <= len(rows) // 20  # a run may end a line early where its first copy is shorter
+    assert wrong == 0
+
+
+def test_two_short_lines_inside_other_text(spark):
+    rows = []
+    for i in range(100):
+        rows += [(2 * i + j, f"a{i} {j}\nb{i} {j}\nshared {i}\nalso {i}\nc{i} {j}\nd{i} {j}", "", "", 1) for j in (0, 1)]
+    cleaned = {r.doc_id: r.text for r in cleaned_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert cleaned == {r[0]: r[1] if r[0] % 2 == 0 else "\n".join(x for x in r[1].split("\n") if x[0] in "bcd" or x[0] == "a" and x[1] != "l") for r in rows}
 
 
 def test_counts_and_no_documents(spark):

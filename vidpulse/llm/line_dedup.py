@@ -1,11 +1,8 @@
 """Deleting runs of lines that stand in an earlier document, or earlier in the same one.
 
 A run is a line of at least 20 words, or two or more consecutive lines, blank ones aside. Comparing
-every line with every other isn't needed: each document chooses fingerprints by winnowing. The
-grams are the hashes of long lines and of pairs of lines; of every window of grams the smallest is
-selected, and long lines always. Equal runs select equal grams, so they meet in a join on the
-fingerprint. Each fingerprint carries the hashes of its neighbour lines, as far as the next
-fingerprint can be, and the match is extended both ways over them. Longer runs are covered piece by piece.
+every line with every other isn't needed: the hash of each long line and of each pair of consecutive
+lines is a fingerprint, and equal ones meet in a join. A longer run is covered by its pairs.
 
 The first occurrence of a run stays; documents are in order of doc_id (null last), then of text.
 """
@@ -24,15 +21,9 @@ from vidpulse.llm.blocks import store
 from vidpulse.llm.hashing import lines, mix, slices, words
 
 LONG_LINE_WORDS = 20
-#: Grams in a winnowing window.
-WINDOW = 2
-#: Neighbour lines that a fingerprint carries on each side.
-REACH = 2
 
-_NEAR = [f"{side}{i}" for side in ("before", "after") for i in range(1, REACH + 1)]
-_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("gram", pa.int64()), ("first_line", pa.int32()),
-                     ("last_line", pa.int32())] + [(n, pa.int64()) for n in _NEAR] + [(f"{n}_line", pa.int32()) for n in _NEAR])
-_DDL = ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'int'}" for f in _SCHEMA)
+_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("gram", pa.int64()), ("first_line", pa.int32()), ("last_line", pa.int32())])
+_DDL = "doc_id long, text_hash long, gram long, first_line int, last_line int"
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,33 +36,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             hashes, row, number, long_line = line.hash[filled], line.row[filled], number[filled], count[filled] >= LONG_LINE_WORDS
             if not len(hashes):
                 continue
-            end = np.append(row[1:] != row[:-1], True)  # the last line of a document begins no pair
-            following = np.append(hashes[1:], np.uint64(0))
-            gram = np.where(long_line, hashes, mix(hashes * np.uint64(3) + following))
-            usable = long_line | ~end
-            rank = np.where(usable, gram, np.uint64(2**64 - 1))
-            chosen = long_line.copy()
-            for start in range(1 - WINDOW, 1):  # is it the least of a window of its document that it stands in?
-                least = usable.copy()
-                for offset in range(start, start + WINDOW):
-                    at = np.arange(len(rank)) + offset
-                    inside = (at >= 0) & (at < len(rank))
-                    at = np.clip(at, 0, len(rank) - 1)
-                    least &= ~inside | (row[at] != row) | (rank <= rank[at])
-                chosen |= least
-            first = np.flatnonzero(chosen)
-            last = np.where(long_line[first], first, first + 1)
-            near, near_line = [], []
-            for side, at in [(-1, first)] * REACH + [(1, last)] * REACH:
-                step = side * (len(near) % REACH + 1)
-                index = np.clip(at + step, 0, len(row) - 1)
-                there = (at + step == index) & (row[index] == row[first])
-                near.append(pa.array(hashes[index].astype(np.int64), mask=~there))
-                near_line.append(pa.array(number[index], pa.int32()))
+            alone, pair = np.flatnonzero(long_line), np.flatnonzero(row[1:] == row[:-1])
+            gram = np.concatenate([hashes[alone], mix(hashes[pair] * np.uint64(3) + hashes[pair + 1])])
+            first, last = np.concatenate([alone, pair]), np.concatenate([alone, pair + 1])
             own = pa.array(row[first])
-            yield pa.record_batch([part["doc_id"].take(own), part["text_hash"].take(own), pa.array(gram[first].astype(np.int64)),
-                                   pa.array(number[first], pa.int32()), pa.array(number[last], pa.int32()), *near, *near_line],
-                                  schema=_SCHEMA)
+            yield pa.record_batch([part["doc_id"].take(own), part["text_hash"].take(own), pa.array(gram.astype(np.int64)),
+                                   pa.array(number[first], pa.int32()), pa.array(number[last], pa.int32())], schema=_SCHEMA)
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -79,17 +49,9 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints, _DDL)
     rows = store(rows, "fingerprints")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first_line")
-    origin = rows.groupBy("gram").agg(F.min(F.struct(place.alias("place"), *_NEAR)).alias("origin"), F.count("*").alias("n"))
-    later = rows.join(origin.where("n > 1"), "gram").where(place > F.col("origin.place"))
-
-    def reach(side: str, edge: str):
-        line, matches = F.col(edge), F.lit(True)
-        for i in range(1, REACH + 1):
-            matches &= F.coalesce(F.col(f"{side}{i}") == F.col(f"origin.{side}{i}"), F.lit(False))
-            line = F.when(matches, F.col(f"{side}{i}_line")).otherwise(line)
-        return line
-
-    run = F.struct(reach("before", "first_line").alias("first"), reach("after", "last_line").alias("last"))
+    origin = rows.groupBy("gram").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+    later = rows.join(origin.where("n > 1"), "gram").where(place > F.col("origin"))
+    run = F.struct(F.col("first_line").alias("first"), F.col("last_line").alias("last"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(run).alias("runs"))
 
 
