@@ -42,5 +42,11 @@ def test_odd_pages(extract):
     assert texts[5] == "A & B\n\none two three\n\nfour < five"
 
 
+def test_head_without_end_tag(extract):
+    article = "<article><h1>Title</h1><p>One sentence, and more of it.</p><p>Another one, as long as that.</p></article>"
+    starts = ["<html><head><title>t</title></head><body>", "<html><head><title>t</title><body>", "<head><meta charset=utf-8><script>x</script>"]
+    assert extract([start + article for start in starts]) == ["Title\n\nOne sentence, and more of it.\n\nAnother one, as long as that."] * 3
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0

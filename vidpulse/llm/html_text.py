@@ -33,6 +33,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements without text of the page itself.
 SILENT = frozenset("head script style title noscript template iframe object svg canvas select option button textarea audio video".split())
+#: What can stand in a head; any other tag ends it, as </head> may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks that go with the element that holds them, unless they have a class, id or role.
 PLAIN = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd tr td th tbody thead figcaption".split())
 #: An opening tag ends open elements of these kinds, up to the nearest element of the second list.
@@ -59,6 +61,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -95,7 +99,13 @@ class Page(HTMLParser):
         self.silent -= sum(self.tags[node] in SILENT for node in self.open[depth:])
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        if self.tags[self.open[-1]] == "head":
+            self._leave(len(self.open) - 1)
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self.pieces.append((self.open[-1], self.block, data))
 
