@@ -1,4 +1,6 @@
-from vidpulse.llm.licenses import TEMPLATES, licenses
+import textwrap
+
+from vidpulse.llm.licenses import TEMPLATES, licenses, long_notices
 
 PROSE = "the quick brown fox jumps over a lazy dog while licensed drivers wait under the old general store\n"
 
@@ -23,5 +25,16 @@ def test_every_notice_finds_its_licence(spark):
     assert [r.path for r in found if r.path.split("|")[0] != r.license] == []
 
 
+def test_texts_and_headers_however_they_are_wrapped(spark):
+    rows = []
+    for i, (name, text) in enumerate(long_notices()):
+        for width in (50, 76, 10**6):
+            wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), width))
+            rows += [(f"{name}|{i}/{width}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{wrapped}"), (f"{name}|{i}/{width}.c", f"/*\n{wrapped}\n */\n{PROSE * 30}")]
+    found = licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.license for r in found} >= {"BSD-2-Clause", "BSD-3-Clause", "ISC", "AGPL-3.0", "LGPL-2.1", "GPL-2.0", "GPL-3.0"}
+    assert [(r.path, r.license, r.score) for r in found if r.path.split("|")[0] != r.license] == []
+
+
 def test_no_files(spark):
     assert licenses(spark.createDataFrame([], "path string, text string")).count() == 0
