@@ -112,6 +112,11 @@ def words(texts: pa.Array, fold_case: bool = False, breaks: bytes = b"") -> Word
     return Words(data, row_starts, row, start, end, _span_hashes(data, start, end, fold_case))
 
 
+def recoded(found: Words, codes: np.ndarray) -> np.ndarray:
+    """Hashes of the same words after each byte is replaced by its entry in a table of 256 bytes."""
+    return _span_hashes(codes[found.data], found.start, found.end)
+
+
 def lines(texts: pa.Array) -> Words:
     """The same for lines: the parts of each row between line feeds, empty ones included."""
     data, row_starts = text_bytes(texts)
