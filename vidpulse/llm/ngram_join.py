@@ -46,6 +46,8 @@ CENTRE_STEPS = 2
 #: by one in their overlap then with a probability of 4e-7.
 BITS = 48
 _SHORTEN = np.uint64(64 - BITS)
+#: Bytes of text in a block. A task needs about 40 times as much memory for the block's shingles.
+BLOCK_BYTES = 2 << 20
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary())])
 _SENT = pa.schema([("bucket", pa.int64()), ("tag", pa.int64()), ("keys", pa.binary()), ("sizes", pa.binary()),
@@ -106,7 +108,7 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
     Hashes of one set alone go with their set (as a count per set, hashes in order of sets); those of
     several sets go once, with their number, and their sets stay in the first row.
     """
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", BLOCK_BYTES):
         sets: dict[bytes, np.ndarray] = {}
         for part in slices(block, "text"):
             for shingles in _row_sets(part):
@@ -118,6 +120,7 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         sizes = np.array([len(s) for s in sets.values()], np.int64)
         tag = tag_of(names)
         hashes, docs = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        sets.clear()
         order = np.argsort(hashes)
         hashes, docs = hashes[order], docs[order]
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
