@@ -24,10 +24,13 @@ from vidpulse.llm.hashing import mix, slices
 #: Hashes in a bucket, and bytes of text in a block. They bound a task's memory, not the result.
 BUCKET_HASHES = 400_000
 BLOCK_BYTES = 4 << 20
+#: Rows that go to and from Python at once. Texts may be long, and both sides hold a batch in memory.
+BATCH_ROWS = 1000
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Writes a result to a new folder under the session's shared folder and reads it back."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     path = f"{run_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
