@@ -62,5 +62,15 @@ def test_pairs_that_the_descent_misses(spark, monkeypatch):
     assert sorted(map(tuple, found)) == brute_force(rows)
 
 
+def test_few_pairs_among_many_vectors(spark):
+    """So few near copies that a sample of the vectors holds none of them."""
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((20_000, 64))
+    rows[10_000:10_008] = rows[:8] + 0.1 * rng.standard_normal((8, 64))
+    found = near_vectors(spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], SCHEMA))
+    linked = {(r.vec_id, r.n_links, r.component_id) for r in found.where("n_links > 0").collect()}
+    assert linked == {(i, 1, i % 10_000) for i in (*range(8), *range(10_000, 10_008))}
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -8,8 +8,8 @@
    more than CROWD near ones leaves the descent: its vectors are compared with all of their label, block by
    block, which gives numbers of links and what connects them, not all pairs.
 3. An audit compares a sample of balls with all others of their label. While they lack more than 1 % of
-   their near balls on average, the descent goes on from more projections. If that doesn't suffice, all
-   vectors are compared block by block as well.
+   their near balls on average, the descent goes on from more projections. If that doesn't suffice, or the
+   sample has too few near balls to tell (where links are rare), all vectors are compared block by block as well.
 4. Near balls are linked as wholes where the angles between them decide, vector by vector elsewhere.
 
 Vectors that are null, zero or hold null or non-finite parts, and those without a label, link with nothing.
@@ -39,6 +39,8 @@ REACH, PROJECTIONS = 2, 3
 DESCENTS, ATTEMPTS, LEAST_RECALL = 2, 4, 0.99
 #: Balls that the audit compares with all others, and vectors that one task compares at once on each side.
 AUDITED, CHUNK = 500, 2000
+#: Near edges that the audit must find to judge the descent by them.
+LEAST_EVIDENCE = 200
 _LEADER_ROUNDS, _LEADER_BITS = 2, 8
 
 _EDGE = "a long, b long, angle double"
@@ -191,7 +193,10 @@ def _audit(batches: Iterator[pa.RecordBatch], sample: list[tuple]) -> Iterator[p
 
 
 def _recall(wanted: DataFrame, lists: DataFrame) -> float:
-    """The share of its wanted edges that a ball has in its list, averaged over balls, so that a dense group doesn't outweigh pairs."""
+    """The share of its wanted edges that a ball has in its list, averaged over balls, so that a dense group doesn't outweigh pairs.
+
+    1 if no edges are wanted: near_balls() asks only where there is enough to go by.
+    """
     found = wanted.select("a", "b").join(lists.select("a", "b", F.lit(1).alias("found")), ["a", "b"], "left")
     share = found.groupBy("a").agg((F.count("found") / F.count("*")).alias("share")).agg(F.avg("share")).first()[0]
     return 1.0 if share is None else share
@@ -202,6 +207,9 @@ def near_balls(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
     radii = balls.select("ball", "radius")
     sample = [tuple(r) for r in balls.orderBy(F.xxhash64("ball")).limit(AUDITED).select("ball", "label", "vector", "radius").collect()]
     wanted = store(balls.mapInArrow(partial(_audit, sample=sample), _EDGE), "audit")
+    all_by_block = wanted.limit(0).select("a", "b", "angle", F.lit(0.0).alias("ra"), F.lit(0.0).alias("rb")), balls.select("ball")
+    if wanted.count() < LEAST_EVIDENCE:
+        return all_by_block
     edges = None
     for attempt in range(ATTEMPTS):
         for i in range(PROJECTIONS):
@@ -220,7 +228,7 @@ def near_balls(balls: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         edges = lists
     else:
-        return lists.limit(0).select("a", "b", "angle", "ra", "rb"), balls.select("ball")
+        return all_by_block
     return lists.where("near").select("a", "b", "angle", "ra", "rb"), balls.select("ball").join(radii, "ball", "left_anti")
 
 
