@@ -81,6 +81,25 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", TP.day_int(F.col("tsserver")))
 
 
+def partitions_of(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    """The ``(day, load_id)`` partitions of a log; rows without a day stay out."""
+    specs = [dict(kv.split("=", 1) for kv in row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return [(int(s["day"]), int(s["load_id"])) for s in specs if s["day"] != "__HIVE_DEFAULT_PARTITION__"]
+
+
+def replaced_table(table: str) -> str:
+    """The table that lists the partitions of a log whose rows were merged or rewritten."""
+    return f"{table[:-1]}_replaced`" if table.endswith("`") else f"{table}_replaced"
+
+
+def merged_days(spark: SparkSession, table: str, load_id: int) -> list[int]:
+    """Days for which a log's rows of ``load_id`` now stand in other partitions."""
+    ledger = replaced_table(table)
+    if not spark.catalog.tableExists(ledger.replace("`", "")):
+        return []
+    return [r["day"] for r in spark.table(ledger).filter(F.col("load_id") == load_id).select("day").distinct().collect()]
+
+
 def _append(df: DataFrame, table: str, columns: list[str], sort: list[str], load_id: int) -> None:
     """Append rows by day.
 
@@ -89,6 +108,9 @@ def _append(df: DataFrame, table: str, columns: list[str], sort: list[str], load
     Without it, every task would write a small file into every day it holds.
     """
     staged = with_day(df.select(*columns)).withColumn("load_id", F.lit(load_id).cast("bigint"))
+    merged = merged_days(df.sparkSession, table, load_id)
+    if merged:  # a repeated micro-batch whose first rows were compacted since
+        staged = staged.filter(~F.coalesce(F.col("day").isin(merged), F.lit(False)))
     staged = staged.hint("rebalance", "day")
     insert_overwriting_partitions(staged.sortWithinPartitions("day", *sort), table)
 

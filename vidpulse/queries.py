@@ -18,7 +18,7 @@ from vidpulse.operators import decode, ingest, reports
 from vidpulse.operators import metrics as M
 from vidpulse.operators import sessions as S
 from vidpulse.operators.sessions import SessionModel
-from vidpulse.plans import jobs, storage
+from vidpulse.plans import jobs, storage, upkeep
 from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, REQUEST_COLUMNS
 from vidpulse.sources.tables import read_table, stream_table
 from vidpulse.sources.topics import distinct_records
@@ -28,6 +28,7 @@ from vidpulse.streaming import jobs as SJ
 NOW_MS = 1_779_062_400_000  # 2026-05-18 00:00 UTC, end of the landed period
 RANGE_FROM_MS = 1_778_457_600_000  # 2026-05-11 00:00 UTC
 RANGE_TO_MS = 1_778_544_000_000  # 2026-05-12 00:00 UTC
+ERASED_ADDRESSES = ("198.51.100.77", "203.0.113.10", "192.0.2.25")
 # A deployment with a second API key and two players that name their events differently.
 DEPLOYMENT_KEYS = (C.LIVE_KEY_DIGEST, "d05687a989ab82a0efc8c05d4ddf760f8240a9a58dbbc6017cbd40fa93747820")
 DEPLOYMENT_ROLES = {name: name for name in (*C.STATE_EVENTS, C.DEVICE_EVENT, C.BITRATE_EVENT, C.FRAMERATE_EVENT)} | {
@@ -428,6 +429,15 @@ def dead_letter_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dead_letter_reason_counts(_t(spark, folder, "invalid_event_log"))
 
 
+def erase_client_data(spark: SparkSession, folder: str, addresses: tuple[str, ...] = ERASED_ADDRESSES) -> DataFrame:
+    """Erase what the sessions of some client addresses left in both stored logs; rows erased and left per day."""
+    rs = jobs.run_space(spark, "erase")
+    ev, inv = rs.table("event_log"), rs.table("invalid_event_log")
+    jobs.load_log(spark, _t(spark, folder, "event_log"), ev, "events")
+    jobs.load_log(spark, _t(spark, folder, "invalid_event_log"), inv, "dead_letters")
+    return upkeep.erase_clients(spark, ev, inv, addresses, rs.path("erase"))
+
+
 # ---------------------------------------------------------------- topics
 
 def raw_topic_scan(spark: SparkSession, folder: str) -> DataFrame:
