@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from vidpulse import queries as Q
@@ -87,6 +88,38 @@ def test_decode_stream_restart_and_redelivery(spark, data_root, space, name, kin
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns)
 
 
+def test_new_checkpoint_adds_nothing_twice(spark, data_root, space):
+    """Redelivered records of an earlier stream stay out, and its output stays, whatever ids the new stream's batches have."""
+    src = os.path.join(data_root, "odd", "raw_messages.parquet")
+    folder = space.path("landing")
+    files = split_into_files(src, folder, 3, shuffle_seed=5)
+    tables = SJ.create_decode_tables(spark, space.database, "raw")
+    land(files[:2])
+    common.run_until_idle(SJ.start_decode(_stream(spark, folder, "raw_messages"), tables, "raw", space.path("one")))
+    land(files[2:])
+    common.run_until_idle(SJ.start_decode(_stream(spark, folder, "raw_messages"), tables, "raw", space.path("two")))
+    records = distinct_records(read_table(spark, os.path.join(data_root, "odd"), "raw_messages"))
+    want = decode.decode_raw(records)
+    got = common.read_output(spark, tables.output)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns)
+    assert spark.table(tables.log).count() == want.count()
+
+
+def test_processed_offsets_are_few_ranges(spark, space):
+    """Whatever the order in which records arrive, the index ends as one range per run without gaps."""
+    index = common.create_offset_index(spark, space.table("offsets"))
+    offsets = [(p, o) for p in (0, 1) for o in range(1_999_000, 2_001_000) if o != 2_000_500]
+    records = spark.createDataFrame([(p, o, 1, "m") for p, o in offsets], "topic_partition int, topic_offset long, broker_ms long, message string")
+    for part in range(3):
+        batch = records.filter(F.xxhash64("topic_offset") % 3 <= part).unionByName(records.limit(5))
+        common.record_offsets(common.new_records(batch, index), index)
+    common.record_offsets(records, index)
+    kept = sorted((r.topic_partition, r.first_offset, r.last_offset) for r in spark.table(index).collect())
+    assert kept == [(p, a, b) for p in (0, 1) for a, b in ((1_999_000, 2_000_499), (2_000_501, 2_000_999))]
+    late = records.limit(1).withColumn("topic_offset", F.lit(2_000_500).cast("long")).unionByName(records)
+    assert [r.topic_offset for r in common.new_records(late, index).collect()] == [2_000_500]
+
+
 def test_decode_batch_replay_is_idempotent(spark, data_root, space):
     records = read_table(spark, os.path.join(data_root, "sf0.001"), "raw_messages")
     tables = SJ.create_decode_tables(spark, space.database, "raw")
@@ -124,8 +157,6 @@ def test_dead_letter_rate_stream_equals_batch(spark, data_root, space):
     common.run_until_idle(SJ.start_dead_letter_rate(_stream(spark, folder, "dlq_messages"), counts, index, space.path("ckpt")))
     land(files[2:])
     common.run_until_idle(SJ.start_dead_letter_rate(_stream(spark, folder, "dlq_messages"), counts, index, space.path("ckpt")))
-    from pyspark.sql import functions as F
-
     from vidpulse import config as C
     from vidpulse.functions import timeparts as TP
 
@@ -178,11 +209,27 @@ def test_request_scan_as_stream(spark, data_root, space):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
 
 
+def test_mart_stream_reads_only_days_of_its_sessions(spark, space):
+    from tests.helpers import EVENT_SCHEMA
+    from vidpulse.schemas import MART_DDL, struct_of
+
+    day = 86_400_000
+    tables = SJ.create_mart_tables(spark, space.database, spark.createDataFrame([], struct_of(MART_DDL)), space.path("seed"))
+    view = lambda sessid, at: [(at * day + i, at * day + i, sessid, e, v) for i, e, v in ((1, "video_name", "t"), (5, "playing", "5,0"), (900, "ended", "x"))]
+    far = 3_472_000  # a day in the year 11476
+    for number, rows in enumerate((view("a", 20_000), view("b", 20_040), view("a", 20_020)[:1] + view("c", far), view("b", 20_040))):
+        SJ.mart_batch(spark.createDataFrame(rows, EVENT_SCHEMA), number, tables, space.path("merges"))
+    rows, days = SJ.touched_rows(spark.createDataFrame(view("b", 20_040), EVENT_SCHEMA), tables)
+    assert days == [20_040] and rows.select("sessid").distinct().collect() == [("b",)]
+    scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line and "tsclient" in line]
+    assert scans and all("PartitionFilters: [isnotnull(day" in line and "20241113)" in line for line in scans)
+    mart = storage.read_mart(spark, tables.mart).select(F.unix_date(F.to_date("metric_hour")).alias("day"), "attempts")
+    assert sorted(map(tuple, mart.collect())) == [(20_000, 1), (20_040, 1), (far, 1)]
+
+
 def test_mart_stream_keeps_frozen_dates(spark, data_root, space):
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
     base = os.path.join(data_root, "sf0.001")
     stored = read_table(spark, base, "hourly_video_metrics")
     tables = SJ.create_mart_tables(spark, space.database, stored, space.path("seed"))

@@ -50,7 +50,7 @@ def test_compaction_keeps_rows_and_order(spark, log, target):
 def test_stop_midway_loses_and_doubles_nothing(spark, log, monkeypatch, stop, calls):
     """The job fails at its first or second call of each step; readers and the next run see whole rows."""
     before, left = rows_of(spark.table(log)), [calls]
-    module = storage if stop == "insert_overwriting_partitions" else rewrites
+    module = rewrites if stop == "_set_state" else storage
     real = getattr(module, stop)
 
     def failing(*args):

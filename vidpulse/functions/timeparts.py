@@ -49,7 +49,7 @@ def day_int_of_ms(ms: int) -> int:
     """Python twin of :func:`day_int` for parameters."""
     import datetime as dt
 
-    d = dt.date(1970, 1, 1) + dt.timedelta(days=ms // C.DAY_MS)
+    d = dt.date(1970, 1, 1) + dt.timedelta(days=max(FIRST_DAY, min(ms // C.DAY_MS, LAST_DAY)))
     return d.year * 10000 + d.month * 100 + d.day
 
 

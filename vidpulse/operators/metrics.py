@@ -205,7 +205,7 @@ def concurrency(model: SessionModel) -> DataFrame:
         *KEY, "active_plays", F.coalesce(F.col("concurrent_plays"), F.lit(1)).cast("int").alias("concurrent_plays"))
 
 
-def _touches(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
+def touches(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
     """(period, video, session, device) for every session touching a period."""
     sp = session_periods(model) if sp is None else sp
     attempts = model.sessions.select(_period(F.col("attempt_ms"), model).alias("period_ms"), "video_id", "sessid")
@@ -216,7 +216,7 @@ def _touches(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:
 def unique_devices(model: SessionModel, approx_rsd: float | None = None, sp: DataFrame | None = None) -> DataFrame:
     """Touching sessions and their distinct devices per period (attempt or any slice)."""
     dev = F.approx_count_distinct("uadev", approx_rsd) if approx_rsd else F.count_distinct("uadev")
-    return _touches(model, sp).groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
+    return touches(model, sp).groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"), dev.alias("unique_devices"))
 
 
 def minutes_ended_play(model: SessionModel, sp: DataFrame | None = None) -> DataFrame:

@@ -179,13 +179,13 @@ def with_roles(events: DataFrame, roles: dict[str, str]) -> DataFrame:
 def recover_job(records: DataFrame, log_table: str, index_table: str, run_id: int, scratch: str) -> DataFrame:
     """Append the good events of rejected bodies to the event log, each dead letter once.
 
-    The index remembers the offsets of earlier runs, which a new ``run_id`` skips. A run that
+    The index remembers the offsets of completed runs, which later ones skip. A run that
     failed is repeated with its own ``run_id`` and replaces what it wrote.
     """
-    fresh = stage(common.new_records(records, index_table, run_id), scratch + "/records")
+    fresh = stage(common.new_records(records, index_table), scratch + "/records")
     events = stage(decode.recovered_events(fresh), scratch + "/events")
     storage.append_events(events, log_table, storage.stream_load_id("recovered dead letters", run_id))
-    common.record_offsets(fresh, index_table, run_id)
+    common.record_offsets(fresh, index_table)
     return events
 
 

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from vidpulse.plans import storage
 
 STATE = "vidpulse.rewrite"
-#: Partitions dropped by one command.
-DROPPED_AT_ONCE = 500
 
 
 def _state(spark: SparkSession, table: str) -> tuple[str, int] | None:
@@ -52,13 +50,6 @@ def read_log(spark: SparkSession, table: str) -> DataFrame:
     return rows.join(F.broadcast(replaced), ["day", "load_id"], "left_anti").select(*rows.columns)
 
 
-def drop_partitions(spark: SparkSession, table: str, partitions: list[tuple[int, int]]) -> None:
-    """Drop ``(day, load_id)`` partitions, many with one command."""
-    specs = [f"PARTITION (day={day}, load_id={load_id})" for day, load_id in partitions]
-    for at in range(0, len(specs), DROPPED_AT_ONCE):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs[at:at + DROPPED_AT_ONCE])}")
-
-
 def finish_rewrite(spark: SparkSession, table: str) -> None:
     """Undo a rewrite that stopped before it was published, or complete one that stopped after."""
     state = _state(spark, table)
@@ -67,9 +58,9 @@ def finish_rewrite(spark: SparkSession, table: str) -> None:
     name, load_id = state
     if name == "published":
         replaced = spark.table(storage.replaced_table(table)).filter(F.col("rewrite_id") == load_id)
-        drop_partitions(spark, table, [(r["day"], r["load_id"]) for r in replaced.select("day", "load_id").collect()])
+        storage.drop_partitions(spark, table, [(r["day"], r["load_id"]) for r in replaced.select("day", "load_id").collect()])
     else:
-        drop_partitions(spark, table, [p for p in storage.partitions_of(spark, table) if p[1] == load_id])
+        storage.drop_partitions(spark, table, [p for p in storage.partitions_of(spark, table) if p[1] == load_id])
         spark.sql(f"ALTER TABLE {storage.replaced_table(table)} DROP IF EXISTS PARTITION (rewrite_id={load_id})")
     spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{STATE}')")
 

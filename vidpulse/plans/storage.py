@@ -12,19 +12,20 @@ newest-hours reads. Upserts rewrite only the dates that received new rows.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import timeparts as TP
-from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, MART_DDL
+from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, MART_DDL, SKETCH_DDL
 
 EVENT_LOG_SORT = ["event", "tsserver", "sessid"]
 INVALID_LOG_SORT = ["error_reason", "tsserver"]
+# Partitions dropped by one command.
+DROPPED_AT_ONCE = 500
 
 
 def insert_overwriting_partitions(df: DataFrame, table: str) -> None:
@@ -100,6 +101,13 @@ def merged_days(spark: SparkSession, table: str, load_id: int) -> list[int]:
     return [r["day"] for r in spark.table(ledger).filter(F.col("load_id") == load_id).select("day").distinct().collect()]
 
 
+def drop_partitions(spark: SparkSession, table: str, partitions: list[tuple[int, int]]) -> None:
+    """Drop ``(day, load_id)`` partitions, many with one command."""
+    specs = [f"PARTITION (day={day}, load_id={load_id})" for day, load_id in partitions]
+    for at in range(0, len(specs), DROPPED_AT_ONCE):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs[at:at + DROPPED_AT_ONCE])}")
+
+
 def _append(df: DataFrame, table: str, columns: list[str], sort: list[str], load_id: int) -> None:
     """Append rows by day.
 
@@ -177,30 +185,16 @@ def expire_table(spark: SparkSession, table: str, now_ms: int, days: int, scratc
     """
     cutoff = now_ms - days * C.DAY_MS
     cutoff_day = TP.day_int_of_ms(cutoff)
-    parts = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    specs = []
-    for row in parts:
-        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        specs.append(spec)
-    dropped = []
-    for spec in specs:
-        day = spec.get("day")
-        if day is None or day == "__HIVE_DEFAULT_PARTITION__":
-            continue
-        if int(day) < cutoff_day:
-            cond = ", ".join(f"{k}={v}" for k, v in spec.items())
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
-            dropped.append(int(day))
+    parts = partitions_of(spark, table)
+    expired = [p for p in parts if p[0] < cutoff_day]
+    drop_partitions(spark, table, expired)
     boundary = spark.table(table).filter(F.col("day") == F.lit(cutoff_day))
     survivors = _staged_copy(kept_after_expiry(boundary, now_ms, days), scratch)
     # Each partition is replaced as a whole; only those left without rows are dropped afterwards.
     insert_overwriting_partitions(survivors, table)
-    filled = {str(r[0]) for r in survivors.select("load_id").distinct().collect()}
-    for spec in specs:
-        if spec.get("day") == str(cutoff_day) and spec.get("load_id") not in filled:
-            cond = ", ".join(f"{k}={v}" for k, v in spec.items())
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
-    return {"dropped_days": sorted(set(dropped)), "rewritten_day": cutoff_day}
+    filled = {r[0] for r in survivors.select("load_id").distinct().collect()}
+    drop_partitions(spark, table, [p for p in parts if p[0] == cutoff_day and p[1] not in filled])
+    return {"dropped_days": sorted({day for day, _ in expired}), "rewritten_day": cutoff_day}
 
 
 def mart_with_date(mart: DataFrame) -> DataFrame:
@@ -209,7 +203,7 @@ def mart_with_date(mart: DataFrame) -> DataFrame:
 
 def write_mart(mart: DataFrame, table: str) -> None:
     """Replace the mart's dates present in ``mart`` with its rows (one row per key)."""
-    staged = mart_with_date(mart).sortWithinPartitions("metric_date", "video_id", "metric_hour")
+    staged = mart_with_date(mart).hint("rebalance", "metric_date").sortWithinPartitions("metric_date", "video_id", "metric_hour")
     insert_overwriting_partitions(staged, table)
 
 
@@ -220,30 +214,53 @@ def merged_mart(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     return new_rows.select(*MART_COLUMNS).unionByName(kept)
 
 
+def on_dates(column: str, days: list[int]) -> Column:
+    """Condition that a date column has one of the given dates, in days since 1970; it prunes partitions."""
+    return F.col(column).isin(*[F.date_from_unix_date(F.lit(day)) for day in days])
+
+
 def upsert_mart(spark: SparkSession, table: str, new_rows: DataFrame, scratch: str,
-                base: DataFrame | None = None, dates: list[dt.date] | None = None) -> list[dt.date]:
+                base: DataFrame | None = None, days: list[int] | None = None) -> list[int]:
     """Upsert ``new_rows`` into the mart table, rewriting only the dates they touch.
 
     ``base`` is the mart that stored keys fall back to (default: the table itself).
-    ``dates`` lists the dates to rewrite (default: the dates of ``new_rows``); a listed date
-    left without rows is dropped. The new rows are staged under ``scratch``, so they are computed
+    ``days`` lists the dates to rewrite (default: the dates of ``new_rows``) in days since 1970, as
+    players' clocks may show years that Python's dates can't hold; a listed date left without
+    rows is dropped. The new rows are staged under ``scratch``, so they are computed
     once, and so is the merge, because a table cannot be overwritten while it is being read.
     """
     new_rows = _staged_copy(mart_with_date(new_rows), scratch + "/new")
-    if dates is None:
-        dates = [r[0] for r in new_rows.select("metric_date").distinct().collect()]
-    if not dates:
+    if days is None:
+        days = [r[0] for r in new_rows.select(F.unix_date("metric_date")).distinct().collect()]
+    if not days:
         return []
     source = spark.table(table) if base is None else mart_with_date(base)
-    stored = source.filter(F.col("metric_date").isin(dates))
+    stored = source.filter(on_dates("metric_date", days))
     merged = merged_mart(new_rows.drop("metric_date"), stored.drop("metric_date"))
     staged = _staged_copy(merged, scratch + "/merged")
-    filled = {r[0] for r in staged.select(F.to_date("metric_hour")).distinct().collect()}
-    for d in dates:
-        if d not in filled:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (metric_date = DATE'{d.isoformat()}')")
+    drop_empty_dates(staged, table, days)
     write_mart(staged, table)
-    return sorted(dates)
+    return sorted(days)
+
+
+def drop_empty_dates(rows: DataFrame, table: str, days: list[int]) -> None:
+    """Drop those of the given dates (in days since 1970) from a table by date that ``rows`` leave empty."""
+    spark = rows.sparkSession
+    filled = {r[0] for r in rows.select(F.unix_date(F.to_date("metric_hour"))).distinct().collect()}
+    for day in set(days) - filled:
+        date = spark.range(1).select(F.date_from_unix_date(F.lit(day)).cast("string")).first()[0]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (metric_date = '{date}')")
+
+
+def create_device_sketches(spark: SparkSession, table: str) -> str:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SKETCH_DDL}, metric_date DATE) USING parquet PARTITIONED BY (metric_date)")
+    return table
+
+
+def write_device_sketches(sketches: DataFrame, table: str) -> None:
+    """Replace the dates present in ``sketches`` with its rows."""
+    dated = sketches.withColumn("metric_date", F.to_date("metric_hour")).hint("rebalance", "metric_date")
+    insert_overwriting_partitions(dated.sortWithinPartitions("metric_date", "video_id", "metric_hour"), table)
 
 
 def read_mart(spark: SparkSession, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import timeparts as TP
-from vidpulse.operators import decode, ingest, reports
+from vidpulse.operators import decode, ingest, reach, reports
 from vidpulse.operators import metrics as M
 from vidpulse.operators import sessions as S
 from vidpulse.operators.sessions import SessionModel
@@ -296,6 +296,14 @@ def hourly_unique_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
         _hour(), "video_id", "sessions", "unique_devices")
 
 
+def video_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct devices per video within the last 1, 7 and 28 days, from device sketches stored per hour."""
+    rs = jobs.run_space(spark, "reach")
+    table = storage.create_device_sketches(spark, rs.table("device_sketches"))
+    storage.write_device_sketches(reach.device_sketches(SessionModel(_t(spark, folder, "event_log"), stage_dir=rs.path("model"))), table)
+    return reach.video_reach(spark.table(table))
+
+
 def hourly_device_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, startup time and rebuffering per hour and device class, to compare player platforms."""
     found = M.device_quality(_model(spark, folder))

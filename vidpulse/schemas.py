@@ -20,6 +20,7 @@ MEASURES = [
 MEASURE_NAMES = [name for name, _ in MEASURES]
 MART_DDL = ("metric_hour TIMESTAMP, video_id STRING, video_name STRING, "
             + ", ".join(f"{n} {t}" for n, t in MEASURES))
+SKETCH_DDL = "metric_hour TIMESTAMP, video_id STRING, video_name STRING, devices BINARY"
 DAILY_MART_DDL = MART_DDL.replace("metric_hour TIMESTAMP", "metric_day DATE")
 
 EVENT_COLUMNS = ["tsclient", "tsserver", "sessid", "event", "value"]

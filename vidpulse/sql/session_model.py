@@ -250,6 +250,20 @@ SELECT {_H}, video_id, active_plays, concurrent_plays FROM concurrency"""
 HOURLY_UNIQUE_DEVICES_SQL = SESSION_CTES + measures_ctes(HOUR) + f"""
 SELECT {_H}, video_id, sessions, unique_devices FROM devices"""
 
+# Exact counts; the query estimates them.
+VIDEO_REACH_SQL = SESSION_CTES + measures_ctes(HOUR) + """,
+touched AS (
+  SELECT DISTINCT CAST(floor(t.period_ms / 86400000.0) AS INTEGER) AS day, t.video_id, s.title, t.uadev
+  FROM touch t JOIN sessions s USING (sessid)
+),
+days AS (SELECT day, video_id, min(substr(title, 1, 100)) AS video_name FROM touched GROUP BY ALL)
+SELECT DATE '1970-01-01' + d.day AS metric_day, d.video_id, d.video_name,
+  count(DISTINCT t.uadev) FILTER (WHERE t.day = d.day) AS devices_1d,
+  count(DISTINCT t.uadev) FILTER (WHERE t.day > d.day - 7) AS devices_7d,
+  count(DISTINCT t.uadev) AS devices_28d
+FROM days d JOIN touched t ON t.video_id = d.video_id AND t.day BETWEEN d.day - 27 AND d.day
+GROUP BY ALL"""
+
 HOURLY_MINUTES_ENDED_PLAY_SQL = SESSION_CTES + measures_ctes(HOUR) + f"""
 SELECT {_H}, video_id, ended_plays, minutes_ended_play FROM ended"""
 

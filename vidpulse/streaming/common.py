@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidpulse.plans.storage import insert_overwriting_partitions
+from vidpulse.plans.storage import DROPPED_AT_ONCE, insert_overwriting_partitions, new_load_id
 from vidpulse.sources.topics import KEY
 
-# Offsets per topic partition that share one folder of the redelivery index.
+# Offsets per topic partition that are numbered and matched together.
 OFFSET_BLOCK = 1_000_000
 
 
@@ -35,50 +35,79 @@ def start(df: DataFrame, handler, checkpoint: str, available_now: bool = True,
 
 
 def create_offset_index(spark: SparkSession, table: str) -> str:
-    """Table of record keys already processed, partitioned by partition and offset block."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (topic_partition INT, topic_offset BIGINT, "
-              f"offset_block BIGINT, load_id BIGINT) USING parquet "
-              f"PARTITIONED BY (topic_partition, offset_block, load_id)")
+    """Table of the offsets already processed, as ranges per topic partition."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (topic_partition INT, first_offset BIGINT, last_offset BIGINT, "
+              f"load_id BIGINT) USING parquet PARTITIONED BY (load_id)")
     return table
 
 
-def new_records(batch: DataFrame, index_table: str, batch_id: int) -> DataFrame:
-    """Records of a micro-batch not processed by an earlier micro-batch.
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The offsets of distinct records as ranges without gaps, cut at blocks so that no task numbers a whole partition."""
+    block = F.floor(F.col("topic_offset") / OFFSET_BLOCK)
+    place = F.row_number().over(Window.partitionBy("topic_partition", "block").orderBy("topic_offset"))
+    rows = records.select(*KEY).withColumn("block", block)
+    return rows.withColumn("run", F.col("topic_offset") - place).groupBy("topic_partition", "block", "run").agg(
+        F.min("topic_offset").alias("first_offset"), F.max("topic_offset").alias("last_offset")).drop("block", "run")
 
-    Copies within the batch collapse; copies of records seen before are dropped by an
-    anti-join with the offset index, read only for the (partition, block) pairs the batch
-    touches, so the cost follows the batch, not the history. Index rows of the same batch id
-    (an earlier, failed attempt of this batch) do not count.
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of one topic partition that overlap or adjoin become one."""
+    in_order = Window.partitionBy("topic_partition").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = ranges.withColumn("opens", F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int"))
+    rows = rows.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.groupBy("topic_partition", "run").agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")).drop("run")
+
+
+def new_records(batch: DataFrame, index_table: str) -> DataFrame:
+    """Records of a micro-batch not processed before, by this or any other stream on the same tables.
+
+    Copies within the batch collapse; copies of records seen before are dropped by a join with
+    the processed ranges, matched by blocks of offsets. Only blocks within the batch's own span count,
+    so the cost follows the batch, not the history.
     """
     spark = batch.sparkSession
-    distinct = batch.dropDuplicates(KEY).withColumn("offset_block", F.floor(F.col("topic_offset") / OFFSET_BLOCK))
-    touched = [(r[0], r[1]) for r in distinct.select("topic_partition", "offset_block").distinct().collect()]
-    if not touched:
-        return distinct.drop("offset_block")
-    cond = None
-    for p, b in touched:
-        c = (F.col("topic_partition") == p) & (F.col("offset_block") == b)
-        cond = c if cond is None else (cond | c)
-    seen = spark.table(index_table).filter(cond & (F.col("load_id") != F.lit(batch_id))).select(*KEY)
-    return distinct.join(seen, KEY, "left_anti").drop("offset_block")
+    distinct = batch.dropDuplicates(KEY).withColumn("block", F.floor(F.col("topic_offset") / OFFSET_BLOCK))
+    span = distinct.groupBy("topic_partition").agg(F.min("block").alias("low"), F.max("block").alias("high"))
+    seen = spark.table(index_table).drop("load_id").join(F.broadcast(span), "topic_partition")  # a row per topic partition
+    low, high = (F.floor(F.col(c) / OFFSET_BLOCK) for c in ("first_offset", "last_offset"))
+    seen = seen.withColumn("low", F.greatest("low", low)).withColumn("high", F.least("high", high)).filter("low <= high")
+    seen = seen.select("topic_partition", "first_offset", "last_offset", F.explode(F.sequence("low", "high")).alias("block"))
+    seen = seen.toDF("seen_partition", "first_offset", "last_offset", "seen_block")
+    match = ((F.col("topic_partition") == F.col("seen_partition")) & (F.col("block") == F.col("seen_block"))
+             & F.col("topic_offset").between(F.col("first_offset"), F.col("last_offset")))
+    return distinct.join(seen, match, "left_anti").drop("block")
 
 
-def record_offsets(records: DataFrame, index_table: str, batch_id: int) -> None:
-    """Remember the batch's record keys, under its batch id, in the offset index."""
-    keys = (records.select(*KEY).withColumn("offset_block", F.floor(F.col("topic_offset") / OFFSET_BLOCK))
-            .withColumn("load_id", F.lit(batch_id).cast("bigint")))
-    insert_overwriting_partitions(keys, index_table)
+def record_offsets(records: DataFrame, index_table: str) -> None:
+    """Remember the batch's offsets, merged with those known before."""
+    known = records.sparkSession.table(index_table).drop("load_id")
+    replace_index(merged_ranges(known.unionByName(offset_ranges(records))), index_table)
+
+
+def replace_index(rows: DataFrame, index_table: str) -> None:
+    """Write an index anew, then drop its earlier rows.
+
+    ``rows`` cover what the index held. A stop between the two steps leaves both, which changes nothing
+    for an index that is read as a set.
+    """
+    spark = rows.sparkSession
+    earlier = [row[0] for row in spark.sql(f"SHOW PARTITIONS {index_table}").collect()]
+    insert_overwriting_partitions(rows.coalesce(1).withColumn("load_id", F.lit(new_load_id()).cast("bigint")), index_table)
+    for at in range(0, len(earlier), DROPPED_AT_ONCE):
+        specs = ", ".join(f"PARTITION ({p})" for p in earlier[at:at + DROPPED_AT_ONCE])
+        spark.sql(f"ALTER TABLE {index_table} DROP IF EXISTS {specs}")
 
 
 def create_keyed_output(spark: SparkSession, table: str, ddl: str) -> str:
-    """Output table of a streaming job, partitioned by the micro-batch id that wrote it."""
+    """Output table of a streaming job, partitioned by the load id of the micro-batch that wrote it."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}, load_id BIGINT) USING parquet PARTITIONED BY (load_id)")
     return table
 
 
-def write_batch_output(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace the output rows of micro-batch ``batch_id`` (idempotent on replay)."""
-    insert_overwriting_partitions(df.withColumn("load_id", F.lit(batch_id).cast("bigint")), table)
+def write_batch_output(df: DataFrame, table: str, load_id: int) -> None:
+    """Replace the output rows of a micro-batch (idempotent on replay)."""
+    insert_overwriting_partitions(df.withColumn("load_id", F.lit(load_id).cast("bigint")), table)
 
 
 def read_output(spark: SparkSession, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse import config as C
 from vidpulse.functions import timeparts as TP
-from vidpulse.operators import decode, ingest
+from vidpulse.operators import decode, ingest, reach
 from vidpulse.operators import metrics as M
 from vidpulse.operators.sessions import SessionModel
 from vidpulse.plans import storage
@@ -46,7 +46,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tables: IngestTables, writer:
         events = ingest.accepted_events(v)
         storage.append_events(events, tables.event_log, load_id)
         storage.append_dead_letters(ingest.envelope_dead_letters(v), tables.invalid_log, load_id)
-        common.write_batch_output(events, tables.accepted, batch_id)
+        common.write_batch_output(events, tables.accepted, load_id)
     finally:
         v.unpersist()
 
@@ -83,7 +83,7 @@ def create_decode_tables(spark: SparkSession, database: str, kind: str) -> Decod
 def decode_batch(batch: DataFrame, batch_id: int, tables: DecodeTables, kind: str, writer: str = "") -> None:
     """One micro-batch of topic decoding, each record once across batches and restarts."""
     load_id = storage.stream_load_id(writer, batch_id)
-    fresh = common.new_records(batch, tables.index, batch_id).persist()
+    fresh = common.new_records(batch, tables.index).persist()
     try:
         if kind == "raw":
             rows = decode.decode_raw(fresh)
@@ -91,8 +91,8 @@ def decode_batch(batch: DataFrame, batch_id: int, tables: DecodeTables, kind: st
         else:
             rows = decode.decode_dlq(fresh)
             storage.append_dead_letters(rows, tables.log, load_id)
-        common.write_batch_output(rows, tables.output, batch_id)
-        common.record_offsets(fresh, tables.index, batch_id)
+        common.write_batch_output(rows, tables.output, load_id)
+        common.record_offsets(fresh, tables.index)
     finally:
         fresh.unpersist()
 
@@ -135,22 +135,22 @@ def create_rate_tables(spark: SparkSession, database: str) -> tuple[str, str]:
     return counts, index
 
 
-def rate_batch(batch: DataFrame, batch_id: int, counts: str, index: str) -> None:
+def rate_batch(batch: DataFrame, batch_id: int, counts: str, index: str, writer: str = "") -> None:
     """One micro-batch of hourly dead-letter counts: new records only, counted per hour."""
-    fresh = common.new_records(batch, index, batch_id).persist()
+    fresh = common.new_records(batch, index).persist()
     try:
         rows = decode.decode_dlq(fresh)
         hourly = rows.groupBy(TP.ts_of(TP.floor_to(F.col("tsserver"), C.HOUR_MS)).alias("hour"), "error_reason") \
             .agg(F.count(F.lit(1)).alias("dead_letters"))
-        common.write_batch_output(hourly, counts, batch_id)
-        common.record_offsets(fresh, index, batch_id)
+        common.write_batch_output(hourly, counts, storage.stream_load_id(writer, batch_id))
+        common.record_offsets(fresh, index)
     finally:
         fresh.unpersist()
 
 
 def start_dead_letter_rate(records_stream: DataFrame, counts: str, index: str, checkpoint: str, **kw) -> StreamingQuery:
     """Continuously count decoded dead letters per server hour and reason."""
-    return common.start(records_stream, lambda df, bid: rate_batch(df, bid, counts, index), checkpoint, **kw)
+    return common.start(records_stream, lambda df, bid: rate_batch(df, bid, counts, index, checkpoint), checkpoint, **kw)
 
 
 def current_rates(spark: SparkSession, counts: str) -> DataFrame:
@@ -163,14 +163,23 @@ class MartTables:
     event_log: str
     mart: str
     base: str
+    spans: str
+    devices: str
+
+
+# Loads after which the index of session days is merged.
+MERGED_LOADS = 100
 
 
 def create_mart_tables(spark: SparkSession, database: str, starting_mart: DataFrame, scratch: str) -> MartTables:
-    """Event log and mart tables, the mart seeded from ``starting_mart`` (kept as the base)."""
-    t = MartTables(f"{database}.event_log", f"{database}.hourly_video_metrics", f"{database}.hourly_video_metrics_base")
+    """Event log, its index of session days, device sketches, and the mart, seeded from ``starting_mart`` (kept as the base)."""
+    t = MartTables(f"{database}.event_log", f"{database}.hourly_video_metrics", f"{database}.hourly_video_metrics_base",
+                   f"{database}.session_days", f"{database}.device_sketches")
     storage.create_event_log(spark, t.event_log)
     storage.create_mart(spark, t.mart)
     storage.create_mart(spark, t.base)
+    storage.create_device_sketches(spark, t.devices)
+    common.create_keyed_output(spark, t.spans, "sessid STRING, client_day BIGINT, day INT")
     if spark.table(t.base).limit(1).count() == 0:
         storage.write_mart(starting_mart, t.base)
         storage.write_mart(spark.table(t.base).select(*[c for c in spark.table(t.base).columns if c != "metric_date"]),
@@ -178,61 +187,69 @@ def create_mart_tables(spark: SparkSession, database: str, starting_mart: DataFr
     return t
 
 
-def touched_rows(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of the sessions in ``batch`` and of every session sharing a date with them.
+def session_days(events: DataFrame) -> DataFrame:
+    """Which days of client time a session's rows of a server day can add to: sessid, client_day, day.
 
-    A session's contributions lie within its client-time span plus the longest interval, so
-    the dates spanned by the batch's sessions are the dates to recompute, and every session
-    overlapping those dates is needed in full: its title may stand weeks before them. Which
-    sessions overlap is found from the server days within the clock-skew allowance of the dates.
+    ``client_day`` counts from 1970. A row adds to the time from its own clock to the longest interval after it.
     """
-    ok = TP.within_skew(F.col("tsclient"), F.col("tsserver")) & TP.in_timestamp_range(F.col("tsclient"))
-    sessions = batch.filter(ok).select("sessid").distinct()
-    near = log.join(sessions, "sessid", "left_semi").filter(ok)
-    spans = near.groupBy("sessid").agg(F.min("tsclient").alias("lo"), (F.max("tsclient") + C.MAX_INTERVAL_MS).alias("hi"))
-    dates = spans.select(F.explode(F.sequence(F.to_date(TP.ts_of(F.col("lo"))), F.to_date(TP.ts_of(F.col("hi"))))).alias("d")) \
-        .distinct()
-    date_list = [r[0] for r in dates.collect()]
-    if not date_list:
+    usable = TP.within_skew(F.col("tsclient"), F.col("tsserver")) & TP.in_timestamp_range(F.col("tsclient"))
+    ends = [TP.floor_div(F.col("tsclient") + after, C.DAY_MS) for after in (0, C.MAX_INTERVAL_MS)]
+    rows = storage.with_day(events.filter(usable)).select("sessid", F.explode(F.array_distinct(F.array(*ends))).alias("client_day"), "day")
+    return rows.distinct()
+
+
+def touched_rows(batch: DataFrame, tables: MartTables) -> tuple[DataFrame, list[int]]:
+    """Rows of the sessions in ``batch`` and of every session sharing a client day with them, and these days.
+
+    New rows can change everything that their session adds to the mart, on all its days, and a day is
+    recomputed from all sessions on it, each in full. The index tells which sessions these are and on which
+    server days their rows stand, so only these days of the log are read.
+    """
+    spark = batch.sparkSession
+    index = spark.table(tables.spans)
+    own = index.join(session_days(batch).select("sessid").distinct(), "sessid", "left_semi")
+    days = sorted(r[0] for r in own.select("client_day").distinct().collect())
+    log = spark.table(tables.event_log)
+    if not days:
         return log.limit(0), []
-    lo_day = min(date_list)
-    hi_day = max(date_list)
-    skew_days = C.MAX_CLOCK_SKEW_MS // C.DAY_MS + 1
-    lo_int = int((lo_day - dt.timedelta(days=skew_days)).strftime("%Y%m%d"))
-    hi_int = int((hi_day + dt.timedelta(days=skew_days)).strftime("%Y%m%d"))
-    window = log.filter((F.col("day") >= lo_int) & (F.col("day") <= hi_int))
-    lo_ms = int(dt.datetime.combine(lo_day, dt.time(), dt.timezone.utc).timestamp() * 1000)
-    hi_ms = int(dt.datetime.combine(hi_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc).timestamp() * 1000)
-    overlapping = window.filter(ok).groupBy("sessid").agg(F.min("tsclient").alias("lo"), F.max("tsclient").alias("hi")) \
-        .filter((F.col("lo") < F.lit(hi_ms)) & (F.col("hi") + F.lit(C.MAX_INTERVAL_MS) >= F.lit(lo_ms))).select("sessid")
-    return log.join(overlapping, "sessid", "left_semi").select(*EVENT_COLUMNS), date_list
+    sessions = index.filter(F.col("client_day").isin(days)).select("sessid").distinct()
+    stored_on = [r[0] for r in index.join(sessions, "sessid", "left_semi").select("day").distinct().collect()]
+    return log.filter(F.col("day").isin(stored_on)).join(sessions, "sessid", "left_semi").select(*EVENT_COLUMNS), days
 
 
 def mart_batch(batch: DataFrame, batch_id: int, tables: MartTables, scratch_root: str,
                frozen_before: dt.date | None = None, writer: str = "") -> None:
-    """Append the batch to the log, recompute the dates its sessions touch, upsert them.
+    """Append the batch to the log, recompute the mart and device sketches of the dates its sessions touch.
 
     Dates before ``frozen_before`` are never recomputed. Set it to the first date whose
     events retention may already have removed, so a late row cannot rebuild such a date
     from a partial log and erase its history.
     """
     spark = batch.sparkSession
-    staged = batch.select(*EVENT_COLUMNS).persist()
+    staged, load_id = batch.select(*EVENT_COLUMNS).persist(), storage.stream_load_id(writer, batch_id)
     try:
-        storage.append_events(staged, tables.event_log, storage.stream_load_id(writer, batch_id))
-        log = spark.table(tables.event_log)
-        rows, dates = touched_rows(log, staged)
+        storage.append_events(staged, tables.event_log, load_id)
+        common.write_batch_output(session_days(staged), tables.spans, load_id)
+        if len(spark.sql(f"SHOW PARTITIONS {tables.spans}").collect()) > MERGED_LOADS:
+            common.replace_index(spark.table(tables.spans).drop("load_id").distinct(), tables.spans)
+        rows, days = touched_rows(staged, tables)
         if frozen_before is not None:
-            dates = [d for d in dates if d >= frozen_before]
-        if not dates:
+            days = [d for d in days if d >= (frozen_before - dt.date(1970, 1, 1)).days]
+        if not days:
             return
         scratch = f"{scratch_root}/batch-{batch_id}-{os.urandom(4).hex()}"
-        recomputed = M.mart(SessionModel(rows, stage_dir=scratch + "/model"))
+        model = SessionModel(rows, stage_dir=scratch + "/model")
+        recomputed = M.mart(model)
         recomputed = recomputed.select(TP.ts_of(F.col("period_ms")).alias("metric_hour"),
                                        *[c for c in recomputed.columns if c != "period_ms"])
-        recomputed = recomputed.filter(F.to_date("metric_hour").isin(dates))
-        base = spark.table(tables.base).filter(F.col("metric_date").isin(dates)).drop("metric_date")
-        storage.upsert_mart(spark, tables.mart, recomputed, scratch + "/merge", base=base, dates=dates)
+        recomputed = recomputed.filter(F.unix_date(F.to_date("metric_hour")).isin(days))
+        base = spark.table(tables.base).filter(storage.on_dates("metric_date", days)).drop("metric_date")
+        storage.upsert_mart(spark, tables.mart, recomputed, scratch + "/merge", base=base, days=days)
+        sketches = reach.device_sketches(model).filter(F.unix_date(F.to_date("metric_hour")).isin(days))
+        sketches.write.mode("errorifexists").parquet(scratch + "/devices")
+        sketches = spark.read.parquet(scratch + "/devices")
+        storage.drop_empty_dates(sketches, tables.devices, days)
+        storage.write_device_sketches(sketches, tables.devices)
     finally:
         staged.unpersist()
 
@@ -252,16 +269,16 @@ def create_scan_tables(spark: SparkSession, database: str, kind: str) -> tuple[s
     return out, index
 
 
-def scan_batch(batch: DataFrame, batch_id: int, output: str, index: str) -> None:
+def scan_batch(batch: DataFrame, batch_id: int, output: str, index: str, writer: str = "") -> None:
     """One micro-batch of a topic scan: records not seen before, text unchanged."""
-    fresh = common.new_records(batch, index, batch_id).persist()
+    fresh = common.new_records(batch, index).persist()
     try:
-        common.write_batch_output(fresh, output, batch_id)
-        common.record_offsets(fresh, index, batch_id)
+        common.write_batch_output(fresh, output, storage.stream_load_id(writer, batch_id))
+        common.record_offsets(fresh, index)
     finally:
         fresh.unpersist()
 
 
 def start_topic_scan(records_stream: DataFrame, output: str, index: str, checkpoint: str, **kw) -> StreamingQuery:
     """Continuously land a topic's records, each (partition, offset) once across restarts."""
-    return common.start(records_stream, lambda df, bid: scan_batch(df, bid, output, index), checkpoint, **kw)
+    return common.start(records_stream, lambda df, bid: scan_batch(df, bid, output, index, checkpoint), checkpoint, **kw)
