@@ -22,7 +22,7 @@ from vidpulse.plans import jobs, storage, upkeep
 from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, REQUEST_COLUMNS
 from vidpulse.sources.tables import read_table, stream_table
 from vidpulse.sources.topics import distinct_records
-from vidpulse.streaming import common
+from vidpulse.streaming import common, visits
 from vidpulse.streaming import jobs as SJ
 
 NOW_MS = 1_779_062_400_000  # 2026-05-18 00:00 UTC, end of the landed period
@@ -138,6 +138,15 @@ def stream_session_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return SJ.current_registry(spark, table)
 
 
+def stream_session_visits(spark: SparkSession, folder: str, idle_ms: int = visits.IDLE_MS) -> DataFrame:
+    """Finished visits of each session, kept by a stream over the landed request files whose state holds open visits only."""
+    C.prepare_session(spark)
+    rs = jobs.run_space(spark, "visits")
+    tables = visits.create_visit_tables(spark, rs.database)
+    common.run_until_idle(visits.start_visits(stream_table(spark, folder, "requests"), tables, rs.path("checkpoint"), rs.path("parts"), idle_ms))
+    return visits.closed_visits(spark.table(tables.closed))
+
+
 def active_sessions(spark: SparkSession, folder: str, now_ms: int = NOW_MS, window_ms: int = 300_000) -> DataFrame:
     """Sessions last seen within ``window_ms`` before ``now_ms``."""
     return ingest.active_sessions(_t(spark, folder, "requests"), now_ms, window_ms)
