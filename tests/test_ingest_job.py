@@ -35,7 +35,7 @@ def test_ingest_job_writes_both_logs(spark, data_root):
 def test_published_messages_land_per_topic(spark, data_root):
     requests = read_table(spark, os.path.join(data_root, "sf0.001"), "requests")
     rs = jobs.run_space(spark, "publish_test")
-    outbox = jobs.route_job(requests, rs.path("outbox"), rs.path("topics"))
+    outbox = jobs.route_job(requests, rs.path("outbox"), rs.path("topics"), rs.table("published"))
     for topic in ("raw", "dlq"):
         lines = sorted(r.value for r in spark.read.text(rs.path(f"topics/topic={topic}")).collect())
         want = sorted(r.message for r in outbox.filter(f"topic = '{topic}'").collect())

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import EVENT_SCHEMA
@@ -103,3 +104,42 @@ def test_dead_letter_range_reads_only_its_days(spark, data_root):
     assert "PartitionFilters: [isnotnull(day" in plan and "20260511" in plan and "20260512" in plan
     assert q.count() == log.filter((F.col("error_reason") == "MALFORMED") & (F.col("tsserver") >= 1_778_457_600_000)
                                    & (F.col("tsserver") < 1_778_630_400_000)).count()
+
+
+def test_session_lookup_skips_files(spark):
+    """Files of one day hold ranges of server time; only Bloom filters tell in which ones a session stands."""
+    rs, day = jobs.run_space(spark, "bloom_test"), 1_778_457_600_000
+    log = spark.range(240_000).select(F.col("id").alias("tsclient"), (F.lit(day) + F.col("id")).alias("tsserver"),
+                                      F.md5(F.col("id").cast("string")).alias("sessid"), F.lit("e").alias("event"), F.lit("v").alias("value"))
+    storage.write_layout(log, rs.path("log"), EVENT_COLUMNS, storage.EVENT_LOG_SORT, partitions=6)
+    jobs.load_log(spark, log.repartition(1), rs.table("log"), "events")
+    sessid = log.filter("tsclient = 100000").first().sessid
+    for stored in (storage.read_layout(spark, rs.path("log"), EVENT_COLUMNS), spark.table(rs.table("log"))):
+        for wanted, least, most in ((sessid, 1, 240_000), ("absent", 0, 0)):
+            found = stored.filter(F.col("sessid") == wanted)
+            assert len(found.collect()) == least
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            read = scan.metrics().get("numOutputRows").get().value()
+            assert read <= most
+            if wanted == sessid and "load_id" not in stored.columns:
+                assert read <= 80_000
+
+
+def test_stopped_publish_goes_on(spark):
+    """The second part fails after its messages were written; each message still ends in its topic once."""
+    rs = jobs.run_space(spark, "publish_test")
+    messages = spark.createDataFrame([("raw" if i % 5 else "dlq", f"m{i % 30}") for i in range(100)], "topic string, message string")
+    outbox, calls = jobs.store_outbox(messages, rs.path("outbox"), 4), []
+
+    def send(rows, part):
+        jobs.publish_messages(rows, rs.path("topics"), part)
+        calls.append(part)
+        if len(calls) == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        jobs.publish_outbox(outbox, rs.table("published"), send)
+    assert jobs.publish_outbox(outbox, rs.table("published"), send) == [1, 2, 3]
+    assert jobs.publish_outbox(outbox, rs.table("published"), send) == [] and calls == [0, 1, 1, 2, 3]
+    sent = spark.read.text(rs.path("topics")).select("topic", "value")
+    assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, messages.collect()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, M
 from vidpulse.sources.topics import distinct_records
 from vidpulse.streaming import common
 
+# Parts of an outbox: what a publish that stopped may have to send again is one of them.
+OUTBOX_PARTS = 8
+
 
 @dataclass
 class RunSpace:
@@ -79,13 +83,38 @@ def dead_letter_job(requests: DataFrame, invalid_log: str, scratch: str) -> Data
     return letters
 
 
-def publish_messages(messages: DataFrame, folder: str) -> None:
-    """Publish keyless topic messages as text files, one folder per topic.
+def store_outbox(messages: DataFrame, outbox: str, parts: int = OUTBOX_PARTS) -> DataFrame:
+    """Store topic messages in an outbox, dealt over ``parts`` that are published one after the other."""
+    dealt = messages.withColumn("part", F.pmod(F.xxhash64("message", F.monotonically_increasing_id()), F.lit(parts)).cast("int"))
+    dealt.write.mode("errorifexists").partitionBy("part").parquet(outbox)
+    return messages.sparkSession.read.parquet(outbox)
+
+
+def publish_outbox(outbox: DataFrame, ledger: str, send: Callable[[DataFrame, int], None]) -> list[int]:
+    """Publish the parts of an outbox that the ledger table doesn't list yet; returns them.
+
+    ``send`` gets the messages of a part and its number. A part is acknowledged when ``send`` has returned,
+    so a publish that stopped goes on with the part at which it stopped, and ``send`` must replace what an earlier
+    try left of it (:func:`publish_messages` does; a Kafka topic may get the messages of this one part again).
+    """
+    spark = outbox.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {ledger} (messages BIGINT, part INT) USING parquet PARTITIONED BY (part)")
+    sent = {int(row[0].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {ledger}").collect()}
+    left = sorted({r["part"] for r in outbox.select("part").distinct().collect()} - sent)
+    for part in left:
+        messages = outbox.filter(F.col("part") == part)
+        send(messages.drop("part"), part)
+        storage.insert_overwriting_partitions(messages.groupBy("part").agg(F.count(F.lit(1)).alias("messages")), ledger)
+    return left
+
+
+def publish_messages(messages: DataFrame, folder: str, part: int = 0) -> None:
+    """Publish keyless topic messages as text files, one folder per topic and part, replacing the part's earlier ones.
 
     This is the offline form of :func:`publish_to_kafka`.
     """
-    messages.select("topic", F.col("message").alias("value")).write.mode("errorifexists") \
-        .partitionBy("topic").text(folder)
+    messages.select("topic", F.lit(part).alias("part"), F.col("message").alias("value")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "part").text(folder)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topics: dict[str, str]) -> None:
@@ -102,11 +131,11 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topics: dict[s
      .option("kafka.compression.type", "zstd").option("kafka.acks", "all").save())
 
 
-def route_job(requests: DataFrame, outbox: str, topics: str) -> DataFrame:
+def route_job(requests: DataFrame, outbox: str, topics: str, ledger: str) -> DataFrame:
     """Build the topic messages once, keep them in an outbox and publish them."""
-    staged = stage(ingest.route_requests_to_topics(requests), outbox)
-    publish_messages(staged, topics)
-    return staged
+    staged = store_outbox(ingest.route_requests_to_topics(requests), outbox)
+    publish_outbox(staged, ledger, lambda messages, part: publish_messages(messages, topics, part))
+    return staged.drop("part")
 
 
 def decode_job(records: DataFrame, kind: str, log_table: str, scratch: str, load_id: int | None = None):

@@ -24,6 +24,9 @@ from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, MART_COLUMNS, M
 
 EVENT_LOG_SORT = ["event", "tsserver", "sessid"]
 INVALID_LOG_SORT = ["error_reason", "tsserver"]
+# Parquet keeps Bloom filters of the session ids of large files, in which they are too many for a dictionary:
+# the log isn't sorted by session first, so a lookup of one session skips files by these alone.
+SESSION_FILTERS = {"parquet.bloom.filter.enabled#sessid": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 # Partitions dropped by one command.
 DROPPED_AT_ONCE = 500
 
@@ -46,7 +49,8 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
 
 def create_event_log(spark: SparkSession, table: str) -> str:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (tsclient BIGINT, tsserver BIGINT, sessid STRING, "
-              f"event STRING, value STRING, day INT, load_id BIGINT) USING parquet PARTITIONED BY (day, load_id)")
+              f"event STRING, value STRING, day INT, load_id BIGINT) USING parquet "
+              f"OPTIONS ({', '.join(f"'{k}' '{v}'" for k, v in SESSION_FILTERS.items())}) PARTITIONED BY (day, load_id)")
     return table
 
 
@@ -157,7 +161,8 @@ def write_layout(df: DataFrame, path: str, columns: list[str], sort: list[str],
     n = partitions or partitions_for(df)
     staged = with_day(df.select(*columns))
     staged = staged.repartitionByRange(n, "day", *sort).sortWithinPartitions("day", *sort)
-    staged.write.mode("errorifexists").partitionBy("day").option("compression", "zstd").parquet(path)
+    filters = SESSION_FILTERS if "sessid" in columns else {}
+    staged.write.mode("errorifexists").partitionBy("day").options(compression="zstd", **filters).parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

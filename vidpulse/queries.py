@@ -88,7 +88,7 @@ def ingest_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
 def route_requests_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and dead-letter topic messages of admitted requests, published per topic."""
     rs = jobs.run_space(spark, "route")
-    return jobs.route_job(_t(spark, folder, "requests"), rs.path("outbox"), rs.path("topics"))
+    return jobs.route_job(_t(spark, folder, "requests"), rs.path("outbox"), rs.path("topics"), rs.table("published"))
 
 
 def dead_letters_from_requests(spark: SparkSession, folder: str) -> DataFrame:
