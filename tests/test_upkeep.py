@@ -81,6 +81,7 @@ def test_replayed_load_after_compaction(spark, log):
 
 
 def test_erasing_clients(spark):
+    """Addresses, sessions and payloads are made up for the test."""
     rs = jobs.run_space(spark, "erase_test")
     ev, inv = rs.table("event_log"), rs.table("invalid_event_log")
     events = [(1, DAY, "a", "geoip", " 192.0.2.1\n"), (2, 2 * DAY, "a", "e", "v"), (2, 2 * DAY, "a", "e", "v"), (3, DAY, "b", "geoip", "192.0.2.10"),
