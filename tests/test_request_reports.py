@@ -140,3 +140,20 @@ def test_topic_messages_and_dead_letters(spark, case):
             d = letters[r.request_id]
             assert (d.tsserver, d.gateway_ip, d.uadev, d.error_reason, d.raw_payload) == \
                 (r.received_ms, _ip(r.forwarded_for), r.user_agent or "", reason, r.body)
+
+
+def test_daily_api_key_usage(spark, case):
+    folder, rows, v = case
+    expected = {}
+    for r in rows:
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.received_ms)).date()
+        accepted = r.api_key_sha256 in Q.DEPLOYMENT_KEYS
+        own = expected.setdefault((day, r.api_key_sha256), [accepted, 0, 0, 0, set(), r.received_ms])
+        own[1] += 1
+        own[2] += accepted and not _valid(v, r)
+        own[3] += len(v[r.request_id][2]) if accepted and _valid(v, r) else 0
+        own[4].add(_ip(r.forwarded_for))
+        own[5] = max(own[5], r.received_ms)
+    found = Q.daily_api_key_usage(spark, folder).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == {k: (*o[:4], len(o[4]), o[5]) for k, o in expected.items()}
+    assert len(found) == len(expected)

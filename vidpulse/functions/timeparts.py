@@ -59,6 +59,11 @@ def decimal_or_null(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def play_number(value: Column) -> Column:
+    """The number after the first comma of a 'playing' value, in seconds of the video; NULL without one."""
+    return decimal_or_null(F.get(F.split(value, ","), 1))
+
+
 def int64_text_or_null(text: Column) -> Column:
     """``text`` read as a signed 64-bit integer after trimming white space, else NULL."""
     t = F.btrim(text, F.lit(WHITE_SPACE))

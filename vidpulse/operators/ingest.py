@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import json_strict as J
+from vidpulse.functions import timeparts as TP
 from vidpulse.sources.tables import spread
 
 ITEM_TYPE = "struct<tsclient:bigint,tsserver:bigint,sessid:string,event:string,value:string>"
@@ -277,6 +278,22 @@ def gateway_load_per_minute(requests: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("body_bytes")))
 
 
+def daily_api_key_usage(requests: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per UTC day of arrival and presented key: its requests, how they fared, and the clients that sent them.
+
+    A key is accepted if its digest is among ``keys``. Bodies sent with other keys aren't parsed. A null
+    digest and an empty one are two keys, never accepted.
+    """
+    accepted = F.coalesce(F.col("api_key_sha256").isin([k for k in keys if k]), F.lit(False))
+    marked = requests.withColumn("accepted", accepted)
+    v = validated(marked.withColumn("body", F.when(F.col("accepted"), F.col("body"))))
+    day = F.to_date(TP.ts_of(F.col("received_ms"))).alias("metric_day")
+    return v.groupBy(day, "api_key_sha256", "accepted").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("accepted") & ~F.col("valid")).alias("rejected"),
+        F.coalesce(F.sum(F.when(F.col("accepted") & F.col("valid"), F.col("event_count"))), F.lit(0)).cast("bigint").alias("events"),
+        F.count_distinct(client_ip(F.col("forwarded_for"))).alias("clients"), F.max("received_ms").alias("last_ms"))
+
+
 def session_last_seen(requests: DataFrame) -> DataFrame:
     """Latest arrival and event count per session over every event of admitted valid requests."""
     events = ingest_requests(requests)

@@ -174,27 +174,38 @@ def rebuffering(model: SessionModel) -> DataFrame:
         "rebuffering_ratio", "connection_induced_rebuffering_ratio")
 
 
-def peak_concurrency(model: SessionModel, bucket_ms: int = 60_000) -> DataFrame:
+def active_edges(model: SessionModel) -> DataFrame:
+    """Where active slices begin (change 1) and end (-1), per period and video."""
+    return model.slices.filter(F.col("active")).select(*KEY, F.inline(F.array(
+        F.struct(F.col("slice_start_ms").alias("t"), F.lit(1).alias("change")),
+        F.struct(F.col("slice_end_ms").alias("t"), F.lit(-1).alias("change")))))
+
+
+def peak_level(edges: DataFrame, key: list[str], bucket_ms: int = 60_000) -> DataFrame:
+    """The highest sum of changes up to any instant ``t``, per key.
+
+    Changes are netted per instant, then the running sum is built in two levels: within each
+    minute (a window over at most one row per millisecond of that minute) and across the
+    minutes of the key (a window over one row per minute). No window partition grows with the
+    number of changes at an instant.
+    """
+    net = edges.groupBy(*key, TP.floor_to(F.col("t"), bucket_ms).alias("minute"), "t") \
+        .agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
+    within = Window.partitionBy(*key, "minute").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_minute = net.withColumn("level_in_minute", F.sum("change").over(within)).groupBy(*key, "minute").agg(
+        F.sum("change").alias("minute_change"), F.max("level_in_minute").alias("minute_peak"))
+    across = Window.partitionBy(*key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    levels = per_minute.withColumn("before", F.coalesce(F.sum("minute_change").over(across), F.lit(0)))
+    return levels.groupBy(*key).agg(F.max(F.col("before") + F.col("minute_peak")).cast("int").alias("peak"))
+
+
+def peak_concurrency(model: SessionModel) -> DataFrame:
     """Peak number of sessions active at one instant, per period.
 
     Slices of one session never overlap, so the number of active slices containing an
-    instant is the number of distinct sessions. Slice edges are netted per instant, then the
-    running count is built in two levels: within each minute of the period (a window over at
-    most one row per millisecond of that minute) and across the minutes of the period (a
-    window over one row per minute). No window partition grows with the video's popularity.
+    instant is the number of distinct sessions.
     """
-    sl = model.slices.filter(F.col("active"))
-    edges = sl.select(*KEY, F.inline(F.array(
-        F.struct(F.col("slice_start_ms").alias("t"), F.lit(1).alias("d")),
-        F.struct(F.col("slice_end_ms").alias("t"), F.lit(-1).alias("d")))))
-    net = edges.groupBy(*KEY, TP.floor_to(F.col("t"), bucket_ms).alias("minute"), "t") \
-        .agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
-    within = Window.partitionBy(*KEY, "minute").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_minute = net.withColumn("level_in_minute", F.sum("d").over(within)).groupBy(*KEY, "minute").agg(
-        F.sum("d").alias("minute_delta"), F.max("level_in_minute").alias("minute_peak"))
-    across = Window.partitionBy(*KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    levels = per_minute.withColumn("before", F.coalesce(F.sum("minute_delta").over(across), F.lit(0)))
-    return levels.groupBy(*KEY).agg(F.max(F.col("before") + F.col("minute_peak")).cast("int").alias("concurrent_plays"))
+    return peak_level(active_edges(model), KEY).withColumnRenamed("peak", "concurrent_plays")
 
 
 def concurrency(model: SessionModel) -> DataFrame:
@@ -272,6 +283,11 @@ def mart(model: SessionModel) -> DataFrame:
                       *[F.coalesce(F.col(n), F.lit(0)).cast(_MART_TYPES[n]).alias(n) for n in MEASURE_NAMES])
 
 
+def device_class() -> Column:
+    """The text before the first '/' of a session's device; '' without one."""
+    return F.coalesce(F.when(F.instr(F.col("uadev"), "/") > 0, F.substring_index("uadev", "/", 1)), F.lit(""))
+
+
 def device_quality(model: SessionModel) -> DataFrame:
     """Sessions, plays, mean startup time and rebuffering ratio per period and device class.
 
@@ -289,9 +305,7 @@ def device_quality(model: SessionModel) -> DataFrame:
         "period_ms", "sessid", none.alias("startup_ms"), F.when(F.col("active") == 1, F.col("play_ms")).alias("active_play_ms"), "rebuffer_ms")
     per_session = attempts.unionByName(plays).unionByName(sliced).groupBy("period_ms", "sessid").agg(
         *[F.sum(c).alias(c) for c in ("startup_ms", "active_play_ms", "rebuffer_ms")])
-    has_class = F.instr(F.col("uadev"), "/") > 0
-    device_class = F.coalesce(F.when(has_class, F.substring_index("uadev", "/", 1)), F.lit(""))
-    g = per_session.join(s.select("sessid", device_class.alias("device_class")), "sessid").groupBy("period_ms", "device_class").agg(
+    g = per_session.join(s.select("sessid", device_class().alias("device_class")), "sessid").groupBy("period_ms", "device_class").agg(
         F.count(F.lit(1)).alias("sessions"), F.count("startup_ms").alias("plays"), F.sum("startup_ms").alias("total"),
         F.coalesce(F.sum("active_play_ms"), F.lit(0)).alias("play_ms"), F.coalesce(F.sum("rebuffer_ms"), F.lit(0)).alias("rebuffer_ms"))
     time = F.col("play_ms") + F.col("rebuffer_ms")

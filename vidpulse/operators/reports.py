@@ -102,7 +102,7 @@ def parse_playing_value(log: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), ",")
     return (log.filter(F.col("event") == F.lit(C.PLAYING_EVENT))
             .select(*EVENT_COLUMNS, TP.int64_text_or_null(F.get(parts, 0)).alias("play_ms"),
-                    TP.decimal_or_null(F.get(parts, 1)).alias("play_number")))
+                    TP.play_number(F.col("value")).alias("play_number")))
 
 
 def busiest_key(df: DataFrame, key: str) -> DataFrame:

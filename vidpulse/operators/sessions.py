@@ -96,7 +96,8 @@ def _interval_rows(rows: DataFrame, bucket_ms: int) -> DataFrame:
         F.when(ev == F.lit(C.BITRATE_EVENT), TP.decimal_or_null(val)).alias("br_ev"),
         F.when(ev == F.lit(C.FRAMERATE_EVENT), TP.decimal_or_null(val)).alias("fr_ev"),
         F.when(ev.isin(C.SEEK_EVENT, C.PLAYING_EVENT),
-               F.struct(ev.alias("event"), F.col("tsclient").alias("ts"))).alias("sp_ev"),
+               F.struct(ev.alias("event"), F.col("tsclient").alias("ts"),
+                        F.when(ev == F.lit(C.PLAYING_EVENT), TP.play_number(val)).alias("number"))).alias("sp_ev"),
     )
     order = [F.col("tsclient"), F.col("is_term"), F.col("event"), F.col("value")]
     w = Window.partitionBy("sessid", "bucket").orderBy(*order)

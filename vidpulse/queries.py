@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidpulse import config as C
 from vidpulse.functions import timeparts as TP
-from vidpulse.operators import decode, ingest, reach, reports
+from vidpulse.operators import decode, ingest, reach, reports, viewing
 from vidpulse.operators import metrics as M
 from vidpulse.operators import sessions as S
 from vidpulse.operators.sessions import SessionModel
@@ -22,7 +22,7 @@ from vidpulse.plans import jobs, storage, upkeep
 from vidpulse.schemas import EVENT_COLUMNS, INVALID_LOG_COLUMNS, REQUEST_COLUMNS
 from vidpulse.sources.tables import read_table, stream_table
 from vidpulse.sources.topics import distinct_records
-from vidpulse.streaming import common, visits
+from vidpulse.streaming import audience, common, visits
 from vidpulse.streaming import jobs as SJ
 
 NOW_MS = 1_779_062_400_000  # 2026-05-18 00:00 UTC, end of the landed period
@@ -118,6 +118,11 @@ def gateway_load_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.gateway_load_per_minute(_t(spark, folder, "requests"))
 
 
+def daily_api_key_usage(spark: SparkSession, folder: str, keys: tuple[str, ...] = DEPLOYMENT_KEYS) -> DataFrame:
+    """Per day and presented API key, its accepted, rejected or refused traffic and the clients that use it."""
+    return ingest.daily_api_key_usage(_t(spark, folder, "requests"), keys)
+
+
 def session_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Latest arrival and event count per session over accepted requests."""
     return ingest.session_last_seen(_t(spark, folder, "requests"))
@@ -294,6 +299,15 @@ def hourly_concurrency(spark: SparkSession, folder: str) -> DataFrame:
     return M.concurrency(_model(spark, folder)).select(_hour(), "video_id", "active_plays", "concurrent_plays")
 
 
+def stream_hourly_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """hourly_concurrency kept by a stream over the event-log files, as changes that late sessions add to."""
+    C.prepare_session(spark)
+    rs = jobs.run_space(spark, "audience")
+    tables = audience.create_audience_tables(spark, rs.database)
+    common.run_until_idle(audience.start_audience(stream_table(spark, folder, "event_log"), tables, rs.path("checkpoint")))
+    return audience.hourly_audience(spark, tables.changes)
+
+
 def hourly_unique_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-video touching sessions and distinct devices."""
     return M.unique_devices(_model(spark, folder)).select(_hour(), "video_id", "sessions", "unique_devices")
@@ -569,3 +583,22 @@ def recover_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     ev = storage.create_event_log(spark, rs.table("event_log"))
     index = common.create_offset_index(spark, rs.table("recovered_offsets"))
     return jobs.recover_job(_t(spark, folder, "dlq_messages"), ev, index, 0, rs.path("job"))
+
+
+def _staged_model(spark: SparkSession, folder: str, name: str) -> SessionModel:
+    return SessionModel(_t(spark, folder, "event_log"), stage_dir=jobs.run_space(spark, name).path("model"))
+
+
+def delivered_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic and simultaneous viewers per five minutes, with each month's 95th-percentile rate."""
+    return viewing.delivered_traffic(_staged_model(spark, folder, "traffic"))
+
+
+def video_watch_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers and watched time per minute of each video."""
+    return viewing.video_watch_map(_staged_model(spark, folder, "watch_map"))
+
+
+def failure_hotspots(spark: SparkSession, folder: str, factor: float = 1.5, min_sessions: int = 5) -> DataFrame:
+    """Networks, device classes and videos, alone or combined, in which sessions fail unusually often that day."""
+    return viewing.failure_hotspots(_staged_model(spark, folder, "hotspots"), factor, min_sessions)

@@ -283,7 +283,80 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.metric_hour = timezone('UTC', h.
 
 STREAM_HOURLY_VIDEO_METRICS_SQL = REFRESH_HOURLY_VIDEO_METRICS_SQL
 
+DELIVERED_TRAFFIC_SQL = SESSION_CTES + """,
+pieces AS (
+  SELECT sessid, bitrate_kbps, slot, greatest(start_ms, slot) AS s, least(end_ms, slot + 300000) AS e
+  FROM (SELECT *, unnest(generate_series(CAST(floor(start_ms / 300000.0) AS BIGINT) * 300000, end_ms - 1, 300000)) AS slot
+        FROM intervals WHERE state = 'playing' AND bitrate_kbps > 0 AND end_ms > start_ms)
+),
+traffic AS (
+  SELECT slot, count(DISTINCT sessid) AS sessions, sum(bitrate_kbps * (e - s)) / 300000 / 1000 AS mean_mbps FROM pieces GROUP BY slot
+),
+peaks AS (
+  SELECT slot, CAST(max(n) AS INTEGER) AS peak_sessions
+  FROM (SELECT a.slot, a.s, a.sessid, count(*) AS n FROM pieces a JOIN pieces b ON a.slot = b.slot AND b.s <= a.s AND a.s < b.e GROUP BY ALL)
+  GROUP BY slot
+),
+all_slots AS (
+  SELECT date_trunc('month', m) AS month, coalesce(t.mean_mbps, 0) AS mbps
+  FROM (SELECT unnest(generate_series(month, month + INTERVAL 1 MONTH - INTERVAL 5 MINUTE, INTERVAL 5 MINUTE)) AS m
+        FROM (SELECT DISTINCT date_trunc('month', make_timestamp(slot * 1000)) AS month FROM traffic))
+  LEFT JOIN traffic t ON make_timestamp(t.slot * 1000) = m
+),
+billed AS (SELECT month, CAST(quantile_disc(mbps, 0.95) AS DOUBLE) AS month_p95_mbps FROM all_slots GROUP BY month)
+SELECT make_timestamp(slot * 1000) AS slot, sessions, peak_sessions, mean_mbps, month_p95_mbps
+FROM traffic JOIN peaks USING (slot) JOIN billed ON month = date_trunc('month', make_timestamp(slot * 1000))"""
+
+VIDEO_WATCH_MAP_SQL = SESSION_CTES + f""",
+played AS (
+  SELECT sessid, CAST(rn - 1 AS INTEGER) AS seq,
+    last_value(CASE WHEN event = 'playing' THEN tsclient END IGNORE NULLS) OVER w AS play_ts,
+    trim(split_part(last_value(CASE WHEN event = 'playing' THEN value END IGNORE NULLS) OVER w, ',', 2), {_WS}) AS number
+  FROM kept WINDOW w AS (PARTITION BY sessid ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+placed AS (
+  SELECT sessid, video_id, CAST(round(TRY_CAST(number AS DOUBLE) * 1000) AS BIGINT) + start_ms - play_ts AS begin_ms, end_ms - start_ms AS length
+  FROM intervals JOIN played USING (sessid, seq)
+  WHERE state = 'playing' AND end_ms > start_ms AND regexp_full_match(number, {_DEC})
+    AND TRY_CAST(number AS DOUBLE) >= 0 AND TRY_CAST(number AS DOUBLE) < 86400
+),
+minutes AS (
+  SELECT *, unnest(generate_series(begin_ms // 60000, (begin_ms + length - 1) // 60000)) AS video_minute FROM placed
+),
+videos AS (SELECT video_id, min(substr(title, 1, 100)) AS video_name, count(start_ms) AS started FROM sessions GROUP BY video_id)
+SELECT video_id, video_minute, video_name, count(DISTINCT sessid) AS viewers,
+  CAST(sum(least(begin_ms + length, (video_minute + 1) * 60000) - greatest(begin_ms, video_minute * 60000)) AS BIGINT) AS watched_ms,
+  count(DISTINCT sessid) / started AS viewer_share
+FROM minutes JOIN videos USING (video_id) GROUP BY video_id, video_minute, video_name, started"""
+
+FAILURE_HOTSPOTS_SQL = SESSION_CTES + """,
+traits AS (
+  SELECT CAST(make_timestamp(attempt_ms * 1000) AS DATE) AS metric_day,
+    coalesce(regexp_extract(address, '^(.*)[.:]', 1, 's'), '') AS network,
+    CASE WHEN contains(uadev, '/') THEN split_part(uadev, '/', 1) ELSE '' END AS device_class, video_id, coalesce(terminal = 'error', false) AS failed
+  FROM sessions LEFT JOIN (SELECT sessid, arg_min(value, rn) AS address FROM kept WHERE event = 'geoip' GROUP BY sessid) USING (sessid)
+),
+days AS (SELECT metric_day, count(*) AS day_sessions, count(*) FILTER (WHERE failed) AS day_failures FROM traits GROUP BY metric_day),
+hot AS (
+  SELECT * FROM (
+    SELECT metric_day, network, device_class, video_id, count(*) AS sessions, count(*) FILTER (WHERE failed) AS failures
+    FROM traits GROUP BY metric_day, CUBE (network, device_class, video_id)
+    HAVING GROUPING(network, device_class, video_id) < 7) JOIN days USING (metric_day)
+  WHERE sessions >= 5 AND failures > 0 AND 2 * failures * day_sessions >= 3 * day_failures * sessions
+)
+SELECT metric_day, network, device_class, video_id, sessions, failures, day_sessions, day_failures FROM hot h
+WHERE NOT EXISTS (
+  SELECT 1 FROM hot w WHERE w.metric_day = h.metric_day
+    AND (w.network IS NULL OR w.network = h.network) AND (w.device_class IS NULL OR w.device_class = h.device_class)
+    AND (w.video_id IS NULL OR w.video_id = h.video_id)
+    AND (w.network IS NULL)::INT + (w.device_class IS NULL)::INT + (w.video_id IS NULL)::INT
+      > (h.network IS NULL)::INT + (h.device_class IS NULL)::INT + (h.video_id IS NULL)::INT)"""
+
 QUERIES = {
+    "delivered_traffic": DELIVERED_TRAFFIC_SQL,
+    "video_watch_map": VIDEO_WATCH_MAP_SQL,
+    "failure_hotspots": FAILURE_HOTSPOTS_SQL,
+    "stream_hourly_concurrency": HOURLY_CONCURRENCY_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
     "playback_intervals": PLAYBACK_INTERVALS_SQL,
     "hourly_slices": HOURLY_SLICES_SQL,
