@@ -48,5 +48,10 @@ def test_head_without_end_tag(extract):
     assert extract([start + article for start in starts]) == ["Title\n\nOne sentence, and more of it.\n\nAnother one, as long as that."] * 3
 
 
+def test_very_many_open_elements(extract):
+    article = "<article><h1>Title</h1><p>One sentence, and more of it.</p><p>Another one, as long as that.</p></article>"
+    assert len(extract(["<div>" * 100_000 + article, "<p><b>" * 100_000 + "x"])) == 2
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0

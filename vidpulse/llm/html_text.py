@@ -57,6 +57,7 @@ class Page(HTMLParser):
         self.tags, self.words, self.parents = ["html"], [set()], [-1]
         self.pieces: list[tuple[int, int, str]] = []
         self.open, self.silent, self.block = [0], 0, 0
+        self.depths: dict[str, list[int]] = {}  # of the open elements of each tag, so that none are searched for
         self.feed(html)
         self.close()
 
@@ -72,13 +73,10 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self.block += 1
             closes, stops = ENDS.get(tag, ({"p"}, {"table", "button"}))
-            for depth in range(len(self.open) - 1, 0, -1):
-                if (name := self.tags[self.open[depth]]) in closes:
-                    self._leave(depth)
-                    break
-                if name in stops:
-                    break
+            if (depth := self._deepest(closes)) > self._deepest(stops):
+                self._leave(depth)
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.tags))
         self.parents.append(self.open[-2])
         self.tags.append(tag)
@@ -91,12 +89,17 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                return self._leave(depth)
+        if depth := self._deepest({tag}):
+            self._leave(depth)
+
+    def _deepest(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of these tags, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def _leave(self, depth: int) -> None:
-        self.silent -= sum(self.tags[node] in SILENT for node in self.open[depth:])
+        for node in self.open[depth:]:
+            self.silent -= self.tags[node] in SILENT
+            self.depths[self.tags[node]].pop()
         del self.open[depth:]
 
     def _end_head(self) -> None:
