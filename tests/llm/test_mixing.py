@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import SCHEMA, WORD, corpus
 from vidpulse.llm import mixing
@@ -50,6 +51,16 @@ def test_targets_and_samples(spark, monkeypatch, band):
         assert sorted(found, key=str) == sorted(mixing.mixture(docs.repartition(3)).collect(), key=str)
 
 
+def test_bands_are_even_at_any_weight(spark):
+    """One source of plain texts, one of symbols, one of both."""
+    text = F.when(F.expr("id % 3 = 0 or id % 3 = 2 and id % 2 = 0"), "plain words").otherwise("#* words $")
+    keyed = mixing.with_keys(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 3).cast("string").alias("source")))
+    targets = mixing.source_targets(keyed).select("source", "shares")
+    banded = keyed.join(targets, "source").withColumn("band", mixing.band_of(F.lit(40), F.col("shares")))
+    counts = [r[2] for r in banded.groupBy("source", "band").count().collect()]
+    assert len(counts) == 120 and max(counts) < 1.3 * 500 and min(counts) > 0.7 * 500
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA).selectExpr("*", "1 target", "2 size")
     taken = {r[0]: r[1] for r in mixing.mixture(docs).groupBy("doc_id").sum("taken").collect()}

@@ -7,7 +7,8 @@ each document draws an exponential key, divided by its quality weight, and the d
 smallest keys are taken until their summed sizes reach the budget.
 
 Keys are sorted within bands of the key range, and only the band in which a source's budget ends is
-ranked row by row. So a source with a third of all documents is not sorted in one task. The draw is a
+ranked row by row. So a source with a third of all documents is not sorted in one task. How a source's keys are
+distributed follows from how many documents have each weight, so its bands are even whatever these are. The draw is a
 hash of the document, so a second run takes the same documents.
 """
 
@@ -24,6 +25,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE, MOST_EPOCHS = 1.5, 2.0
 #: Rows in one band of keys, about.
 BAND_ROWS = 20_000
+#: Quality weights go from 1 / WEIGHTS to 1 in steps of that size.
+WEIGHTS = 10
 SEED = 17
 
 
@@ -32,31 +35,37 @@ def size_of(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def quality_of(text: Column) -> Column:
-    """A weight from 0.1 to 1 that falls with the share of symbols in the text."""
+def weight_of(text: Column) -> Column:
+    """A document's quality weight in tenths, from 1 to 10; it falls with the share of symbols in the text."""
     plain = F.length(F.translate(text, "#*$%&|<>", "")) / F.greatest(F.length(text), F.lit(1))
-    return F.coalesce(F.greatest(10 * plain - 9, F.lit(0.1)), F.lit(0.1))
+    return F.coalesce(F.greatest(F.round((10 * plain - 9) * WEIGHTS), F.lit(1)), F.lit(1)).cast("int")
 
 
 def with_keys(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """Adds size and draw (key, then ties) to documents."""
+    """Adds size, weight and draw (key, then ties) to documents."""
     text = F.col("text").cast("string")
     uniform = (F.pmod(F.xxhash64("doc_id", text, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    draw = F.struct((-F.log(uniform) / quality_of(text)).alias("key"), F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"),
+    draw = F.struct((-F.log(uniform) * WEIGHTS / F.col("weight")).alias("key"), F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"),
                     F.xxhash64(text).alias("tie"))
-    return documents.withColumn("size", size_of(text)).withColumn("draw", draw)
+    return documents.withColumn("size", size_of(text)).withColumn("weight", weight_of(text)).withColumn("draw", draw)
 
 
-def band_of(bands: Column) -> Column:
-    """The band of a document's key, from 0; keys of higher bands are larger."""
-    return F.floor((1 - F.exp(-F.col("draw.key"))) * bands)
+def band_of(bands: Column, shares: Column) -> Column:
+    """The band of a document's key, from 0; keys of higher bands are larger.
+
+    ``shares`` says which share of the source's documents has each weight. Their keys are exponential, so this
+    gives the share of keys below a given one, and bands of equal width in it hold about as many documents.
+    """
+    above = sum((shares[i] * F.exp(-F.col("draw.key") * (i + 1) / WEIGHTS) for i in range(WEIGHTS)), F.lit(0.0))
+    return F.floor((1 - above) * bands)
 
 
 def source_targets(keyed: DataFrame) -> DataFrame:
-    """One row per source: source, source_size, target."""
+    """One row per source: source, source_size, target, and shares (of its documents that have each quality weight)."""
     place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1  # one row per source
     weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
-    sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shares = F.array(*[F.count_if(F.col("weight") == i + 1) / F.count("*") for i in range(WEIGHTS)])
+    sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), shares.alias("shares"))
     sources = store(sizes.withColumn("weight", weight), "sources")
     limit, level = MOST_EPOCHS * F.col("source_size"), None
     budget = MIX_SHARE * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -67,7 +76,7 @@ def source_targets(keyed: DataFrame) -> DataFrame:
         if new == level or not weights:
             break
         level = new
-    return sources.select("source", "source_size", F.least(limit, F.lit(float(level or 0)) * F.col("weight")).alias("target"))
+    return sources.select("source", "source_size", "shares", F.least(limit, F.lit(float(level or 0)) * F.col("weight")).alias("target"))
 
 
 def mixing_plan(keyed: DataFrame) -> DataFrame:
@@ -75,13 +84,13 @@ def mixing_plan(keyed: DataFrame) -> DataFrame:
     targets = source_targets(keyed).withColumn("epochs", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     targets = targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     bands = keyed.count() // BAND_ROWS + 1
-    banded = keyed.withColumn("band", band_of(F.lit(bands)))
+    banded = keyed.join(targets.select("source", "shares").toDF("of", "shares"), F.col("source").eqNullSafe(F.col("of")))
+    banded = banded.withColumn("band", band_of(F.lit(bands), F.col("shares"))).drop("of", "shares")
     before = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     sums = banded.groupBy("source", "band").agg(F.sum("size").alias("words"))
     sums = sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    wanted = targets.select("source", "rest").where("rest > 0")
-    last = sums.join(wanted, same(sums, wanted)).drop(wanted["source"]).where("before <= rest and words > 0")
+    wanted = targets.select("source", "rest").where("rest > 0").toDF("of", "rest")
+    last = sums.join(wanted, F.col("source").eqNullSafe(F.col("of"))).where("before <= rest and words > 0")
     last = last.groupBy("source").agg(F.max(F.struct("band", "before", "rest")).alias("l")).select("source", "l.*")
     last = last.toDF("of", "last_band", "before", "rest")
     rows = banded.where("size > 0").join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("band") == F.col("last_band")))
@@ -92,14 +101,14 @@ def mixing_plan(keyed: DataFrame) -> DataFrame:
     ends = taken.groupBy("source").agg(F.max("draw").alias("last_draw")).toDF("source_2", "last_draw")
     plan = targets.join(last.select("of", "last_band"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     plan = plan.join(ends, F.col("source").eqNullSafe(F.col("source_2")), "left").drop("source_2")
-    return store(plan.select("source", "source_size", "target", "epochs", "last_draw",
+    return store(plan.select("source", "source_size", "shares", "target", "epochs", "last_draw",
                              "last_band", F.lit(bands).alias("bands")), "mixing-plan")
 
 
 def with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds to each document how often the mix takes it (copies), and its source's plan."""
     plan = plan.withColumnRenamed("source", "of")
-    sampled = (band_of(F.col("bands")) < F.col("last_band")) | (F.col("draw") <= F.col("last_draw"))
+    sampled = (band_of(F.col("bands"), F.col("shares")) < F.col("last_band")) | (F.col("draw") <= F.col("last_draw"))
     joined = keyed.join(plan, F.col("source").eqNullSafe(F.col("of")))
     return joined.withColumn("copies", F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("long"))
 
