@@ -1,8 +1,10 @@
 """Deleting runs of lines that stand in an earlier document, or earlier in the same one.
 
 A run is a line of at least 20 words, or two or more consecutive lines, blank ones aside. Comparing
-every line with every other isn't needed: the hash of each long line and of each pair of consecutive
-lines is a fingerprint, and equal ones meet in a join. A longer run is covered by its pairs.
+every line with every other isn't needed. Lines are winnowed: of each two consecutive ones, the line with the smaller
+hash is a fingerprint. Both copies of a repeated run choose the same lines, whatever stands around them, so
+equal fingerprints meet in a join. From there a match is extended both ways, to the neighbours that
+the line was chosen over. Neighbouring matches add up to the whole run.
 
 The first occurrence of a run stays; documents are in order of doc_id (null last), then of text.
 """
@@ -18,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.blocks import store
-from vidpulse.llm.hashing import lines, mix, slices, words
+from vidpulse.llm.hashing import lines, slices, words
 
 LONG_LINE_WORDS = 20
 
-_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("gram", pa.int64()), ("first_line", pa.int32()), ("last_line", pa.int32())])
-_DDL = "doc_id long, text_hash long, gram long, first_line int, last_line int"
+#: A chosen line, and the lines before and after that it was chosen over (null: none), each with its number.
+_DDL = "doc_id long, text_hash long, line long, number int, long_line boolean, before long, before_number int, after long, after_number int"
+_SCHEMA = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}[kind])
+                     for name, kind in (field.split() for field in _DDL.split(", "))])
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,23 +38,38 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             number = np.arange(len(line.row)) - np.searchsorted(line.row, line.row)
             filled = count > 0
             hashes, row, number, long_line = line.hash[filled], line.row[filled], number[filled], count[filled] >= LONG_LINE_WORDS
-            if not len(hashes):
+            over_next, over_last = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+            window, first = row[1:] == row[:-1], hashes[:-1] <= hashes[1:]
+            over_next[:-1], over_last[1:] = window & first, window & ~first
+            chosen = np.flatnonzero(over_next | over_last | long_line)
+            if not len(chosen):
                 continue
-            alone, pair = np.flatnonzero(long_line), np.flatnonzero(row[1:] == row[:-1])
-            gram = np.concatenate([hashes[alone], mix(hashes[pair] * np.uint64(3) + hashes[pair + 1])])
-            first, last = np.concatenate([alone, pair]), np.concatenate([alone, pair + 1])
-            own = pa.array(row[first])
-            yield pa.record_batch([part["doc_id"].take(own), part["text_hash"].take(own), pa.array(gram.astype(np.int64)),
-                                   pa.array(number[first], pa.int32()), pa.array(number[last], pa.int32())], schema=_SCHEMA)
+            own, codes = pa.array(row[chosen]), hashes.view(np.int64)
+            columns = [part["doc_id"].take(own), part["text_hash"].take(own), pa.array(codes[chosen]), pa.array(number[chosen], pa.int32()),
+                       pa.array(long_line[chosen])]
+            for step, wins in ((-1, over_last[chosen]), (1, over_next[chosen])):
+                near = np.where(wins, chosen + step, 0)
+                columns += [pa.array(codes[near], mask=~wins), pa.array(number[near], pa.int32(), mask=~wins)]
+            yield pa.record_batch(columns, schema=_SCHEMA)
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """The line ranges to delete: doc_id, text_hash, and runs (an array of first and last line, from 0)."""
-    rows = documents.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints, _DDL)
-    rows = store(rows, "fingerprints")
+    rows = store(documents.select("doc_id", "text_hash", "text").mapInArrow(_fingerprints, _DDL), "fingerprints")
+    met = rows.join(rows.groupBy("line").count().where("count > 1"), "line", "left_semi")
+    # A match of a chosen line alone counts if it is long; else it must go on in a neighbour. Only the first place
+    # of a line and its neighbour is looked for, so lines that stand everywhere don't make pairs of places.
+    match = lambda side, near, first, last: F.struct(F.lit(side).alias("side"), near.alias("near"), first.alias("first_line"), last.alias("last_line"))
+    number, nothing = F.col("number"), F.lit(0).cast("long")
+    extended = F.array_compact(F.array(
+        F.when(F.col("long_line"), match(0, nothing, number, number)),
+        F.when(F.col("before").isNotNull(), match(-1, F.col("before"), F.col("before_number"), number)),
+        F.when(F.col("after").isNotNull(), match(1, F.col("after"), number, F.col("after_number")))))
+    matches = store(met.select("doc_id", "text_hash", "line", F.inline(extended)), "matches")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first_line")
-    origin = rows.groupBy("gram").agg(F.min(place).alias("origin"), F.count("*").alias("n"))
-    later = rows.join(origin.where("n > 1"), "gram").where(place > F.col("origin"))
+    key = ["line", "side", "near"]
+    origin = matches.groupBy(*key).agg(F.min(place).alias("origin"), F.count("*").alias("n"))
+    later = matches.join(origin.where("n > 1"), key).where(place > F.col("origin"))
     run = F.struct(F.col("first_line").alias("first"), F.col("last_line").alias("last"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(run).alias("runs"))
 
