@@ -1,4 +1,8 @@
+import pyarrow as pa
+import pytest
+
 from tests.llm.texts import SCHEMA, WORD, corpus
+from vidpulse.llm import ngram_join
 from vidpulse.llm.ngram_join import near_copies
 
 
@@ -35,5 +39,21 @@ def test_groups_equal_all_pairs(spark):
         assert found == brute_force(rows)
 
 
+@pytest.mark.parametrize("steps", [0, 1])
+def test_pairs_of_all_sizes_meet_without_centres(spark, monkeypatch, steps):
+    """Fewer steps with centres leave more pairs to the last step, which compares within bands of sizes."""
+    monkeypatch.setattr(ngram_join, "CENTRE_STEPS", steps)
+    rows = [(i, " ".join(f"w{j}" for j in range(n)), "en", "s", n) for i, n in enumerate([4, 5, 8, 9, 10, 12, 50, 60, 63, 78, 97, 150])]
+    assert sorted([tuple(r) for r in near_copies(spark.createDataFrame(rows, SCHEMA)).collect()], key=str) == brute_force(rows)
+
+
+def test_a_block_sends_as_much_to_any_number_of_buckets():
+    batch = pa.record_batch([pa.array([r[1] for r in corpus()], pa.string())], names=["text"])
+    sent = [pa.Table.from_batches(ngram_join._send(iter([batch]), buckets)) for buckets in (1, 40, 50_000_000)]
+    sizes = [sum(len(x) for c in ("docs", "hashes", "many", "counts") for x in t[c].to_pylist() if x) for t in sent]
+    assert sizes[0] == sizes[1] == sizes[2]
+    assert sent[2].num_rows <= sizes[2] / 8 + 1
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -24,6 +24,8 @@ from vidpulse.llm.hashing import mix, slices
 #: Hashes in a bucket, and bytes of text in a block. They bound a task's memory, not the result.
 BUCKET_HASHES = 400_000
 BLOCK_BYTES = 4 << 20
+#: Rows in a block at most, so that a row's number fits in 16 bits.
+BLOCK_ROWS = 1 << 16
 #: Rows that go to and from Python at once. Texts may be long, and both sides hold a batch in memory.
 BATCH_ROWS = 1000
 
@@ -37,15 +39,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Regroups a task's batches into blocks with about `size` bytes of text."""
-    held, total = [], 0
+    """Regroups a task's batches into blocks with about `size` bytes of text and at most BLOCK_ROWS rows."""
+    held, total, rows = [], 0, 0
     for batch in batches:
-        for part in slices(batch, column, size):
-            held.append(part)
-            total += pc.sum(pc.binary_length(part[column])).as_py() or 0
-            if total >= size:
-                yield _joined(held)
-                held, total = [], 0
+        for long_part in slices(batch, column, size):
+            for part in (long_part.slice(at, BLOCK_ROWS) for at in range(0, long_part.num_rows, BLOCK_ROWS)):
+                if rows + part.num_rows > BLOCK_ROWS:
+                    yield _joined(held)
+                    held, total, rows = [], 0, 0
+                held.append(part)
+                rows += part.num_rows
+                total += pc.sum(pc.binary_length(part[column])).as_py() or 0
+                if total >= size:
+                    yield _joined(held)
+                    held, total, rows = [], 0, 0
     if held:
         yield _joined(held)
 
@@ -59,10 +66,17 @@ def bucket_count(hashes: int | None) -> int:
     return (hashes or 0) // BUCKET_HASHES + 1
 
 
-def bucket_cuts(sorted_hashes: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
-    """Where each of `buckets` equal ranges of the space of `bits`-bit hashes begins in a sorted array."""
-    bounds = np.array([(i << bits) // buckets for i in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(sorted_hashes, bounds), [len(sorted_hashes)]])
+def filled_buckets(buckets: int, bits: int, *arrays: np.ndarray) -> Iterator[tuple[int, list[slice]]]:
+    """The buckets that have hashes of any of the sorted arrays, each with its part of every array.
+
+    Buckets are equal ranges of the space of `bits`-bit hashes, fewer than 2**32. Empty ones cost nothing, so a
+    block does the same work however many buckets the whole input needs.
+    """
+    numbers = [((x >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64) for x in arrays]
+    filled = np.unique(np.concatenate(numbers))
+    cuts = [(np.searchsorted(x, filled).tolist(), np.searchsorted(x, filled, side="right").tolist()) for x in numbers]
+    for i, bucket in enumerate(filled.tolist()):
+        yield bucket, [slice(starts[i], ends[i]) for starts, ends in cuts]
 
 
 def tag_of(keys: np.ndarray) -> int:

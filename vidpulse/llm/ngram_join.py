@@ -22,6 +22,7 @@ set and links with nothing. A text of fewer than five words has one shingle, the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.blocks import (batch_of, blocks, bucket_count, bucket_cuts, connected, joined, joined48, packed,
+from vidpulse.llm.blocks import (batch_of, blocks, bucket_count, connected, filled_buckets, joined, joined48, packed,
                                  packed48, store, tag_of)
 from vidpulse.llm.hashing import mix, slices, windows, words
 
@@ -42,6 +43,8 @@ PERCENT = 80
 GROUP = 1000
 #: Steps in which groups take one centre before all remaining pairs are compared.
 CENTRE_STEPS = 2
+#: Width of a band of set sizes. It is above the largest ratio of two linked sets' sizes, 100 / PERCENT.
+BAND_RATIO = 1.01 * 100 / PERCENT
 #: Sets are compared by the first 48 bits of their shingles' hashes. Two sets of 10,000 shingles differ
 #: by one in their overlap then with a probability of 4e-7.
 BITS = 48
@@ -105,8 +108,8 @@ def document_sets(documents: DataFrame) -> DataFrame:
 def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Per block: one row that lists its sets, and one row per bucket with its share of the hashes.
 
-    Hashes of one set alone go with their set (as a count per set, hashes in order of sets); those of
-    several sets go once, with their number, and their sets stay in the first row.
+    Hashes of one set alone go with their set's place in the block; those of several sets go once, with
+    their number, and their sets stay in the first row.
     """
     for block in blocks(batches, "text", BLOCK_BYTES):
         sets: dict[bytes, np.ndarray] = {}
@@ -119,7 +122,7 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         names = np.frombuffer(b"".join(sets), np.uint64)
         sizes = np.array([len(s) for s in sets.values()], np.int64)
         tag = tag_of(names)
-        hashes, docs = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        hashes, docs = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sizes)).astype(np.uint16), sizes)
         sets.clear()
         order = np.argsort(hashes)
         hashes, docs = hashes[order], docs[order]
@@ -129,12 +132,8 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         rows = [(tag % buckets, tag, packed(names), packed(sizes), packed(docs[here]), packed48(hashes[here]), None, None)]
         alone, of = hashes[~here], docs[~here]
         many, counts = hashes[starts[runs > 1]], runs[runs > 1].astype(np.int32)
-        cuts, many_cuts = bucket_cuts(alone, buckets, BITS), bucket_cuts(many, buckets, BITS)
-        for i, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], many_cuts, many_cuts[1:])):
-            if b > a or d > c:
-                by_set = np.argsort(of[a:b], kind="stable")
-                per_set = np.bincount(of[a:b], minlength=len(sizes)).astype(np.int32)
-                rows.append((i, tag, None, None, packed(per_set), packed48(alone[a:b][by_set]), packed48(many[c:d]), packed(counts[c:d])))
+        for bucket, (one, more) in filled_buckets(buckets, BITS, alone, many):
+            rows.append((bucket, tag, None, None, packed(of[one]), packed48(alone[one]), packed48(many[more]), packed(counts[more])))
         for at in range(0, len(rows), 500):
             yield batch_of(_SENT, rows[at : at + 500])
 
@@ -157,9 +156,8 @@ def _answer(table: pa.Table) -> pa.Table:
                                  np.diff(np.append(starts, len(ordered))))
     cuts, many_cuts = (np.searchsorted(x, np.arange(sent.num_rows + 1)) for x in (alone_row, many_row))
     rows = []
-    for i, (bucket, tag, per_set) in enumerate(zip(*(sent[c].to_pylist() for c in ("bucket", "tag", "docs")))):
-        of = np.frombuffer(per_set, np.int32)
-        of = np.repeat(np.arange(len(of), dtype=np.int32), of)
+    for i, (bucket, tag, docs) in enumerate(zip(*(sent[c].to_pylist() for c in ("bucket", "tag", "docs")))):
+        of = np.frombuffer(docs, np.uint16)
         a, b, c, d = cuts[i], cuts[i + 1], many_cuts[i], many_cuts[i + 1]
         shared = total[a:b] > 1
         known = np.concatenate([total[a:b][shared], total[len(alone) + c : len(alone) + d]])
@@ -176,15 +174,15 @@ def _gather(table: pa.Table) -> pa.Table:
     answers = answers.take(np.unique(answers["bucket"].to_numpy(), return_index=True)[1])
     names, sizes = head["keys"][0].as_py(), np.frombuffer(head["sizes"][0].as_py(), np.int64)
     own, _ = joined48(head["hashes"])
-    own_docs, _ = joined(head["docs"], np.int32)
+    own_docs, _ = joined(head["docs"], np.uint16)
     alone, alone_row = joined48(answers["hashes"])
     many, many_row = joined48(answers["many"])
-    docs, _ = joined(answers["docs"], np.int32)
+    docs, _ = joined(answers["docs"], np.uint16)
     known, known_row = joined(answers["counts"], np.int32)
     of_alone = np.arange(len(known)) - np.searchsorted(known_row, known_row) < np.bincount(
         alone_row, minlength=answers.num_rows)[known_row]
     order = np.argsort(many)
-    own_counts = known[~of_alone][order][np.searchsorted(many[order], own)] if len(own) else own_docs
+    own_counts = known[~of_alone][order][np.searchsorted(many[order], own)] if len(own) else np.zeros(0, np.int32)
     hashes, docs = np.concatenate([alone, own]), np.concatenate([docs, own_docs])
     counts = np.concatenate([known[of_alone], own_counts])
     order = np.lexsort((hashes, counts, docs))
@@ -296,11 +294,14 @@ def similar_sets(sets: DataFrame) -> DataFrame:
             met = open_rows.join(centres, "shingle").where("a_part != part_of").where(fits).groupBy("id", "a").agg(F.count("*").alias("n"))
             pairs = met.groupBy("id").agg(F.max_by("a", F.struct("n", "a")).alias("a"))  # the centre met most often
         else:
-            left = open_rows.select("shingle", F.col("id").alias("a"), F.col("size").alias("a_size"),
-                                    F.col("part_of").alias("a_part"), F.col("place").alias("a_place"))
+            # Linked sets lie in one band of sizes or in neighbouring ones, so unlike sets under one shingle don't meet.
+            band = F.floor(F.log("size") / math.log(BAND_RATIO))
+            left = open_rows.select("shingle", F.explode(F.array(band, band + 1)).alias("band"), F.col("id").alias("a"),
+                                    F.col("size").alias("a_size"), F.col("part_of").alias("a_part"), F.col("place").alias("a_place"))
             # What is left of both sets after this shingle bounds the overlap if it is the first common one.
             reach = f"{100 + PERCENT} * (1 + least(a_size - a_place, size - place)) >= {PERCENT} * (a_size + size)"
-            pairs = open_rows.join(left, "shingle").where("a < id and a_part != part_of").where(fits).where(reach)
+            pairs = open_rows.withColumn("band", band).join(left, ["shingle", "band"])
+            pairs = pairs.where("struct(a_size, a) < struct(size, id) and a_part != part_of").where(fits).where(reach)
         pairs = store(pairs.select("a", F.col("id").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
             continue

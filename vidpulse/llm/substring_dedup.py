@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm.blocks import batch_of, blocks, bucket_cuts, joined, joined48, packed, packed48, store, tag_of
+from vidpulse.llm.blocks import batch_of, blocks, filled_buckets, joined, joined48, packed, packed48, store, tag_of
 from vidpulse.llm.hashing import Words, slices, windows, words
 
 WINDOW_WORDS = 20
@@ -92,13 +92,11 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, window: int, buckets:
             rows.append((tag % buckets, tag, None, packed(ids[rest]), packed(texts[rest]), packed(starts[rest])))
         several = np.concatenate([rest[1:], [False]])[new]
         hashes, ids, texts, starts = hashes[new], ids[new], texts[new], starts[new]
-        cuts = bucket_cuts(hashes, buckets, bits)
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a:
-                by_document = np.lexsort((starts[a:b], texts[a:b], ids[a:b])) + a
-                place = np.where(several, -1 - starts, starts)[by_document]  # below 0: repeats within the block
-                rows.append((i, tag, pack(hashes[by_document]), packed(ids[by_document]), packed(texts[by_document]),
-                             packed(place.astype(np.int32))))
+        places = np.where(several, -1 - starts, starts).astype(np.int32)  # below 0: repeats within the block
+        for bucket, (part,) in filled_buckets(buckets, bits, hashes):
+            by_document = np.lexsort((starts[part], texts[part], ids[part])) + part.start
+            rows.append((bucket, tag, pack(hashes[by_document]), packed(ids[by_document]), packed(texts[by_document]),
+                         packed(places[by_document])))
         for at in range(0, len(rows), 200):
             yield batch_of(_SENT, rows[at : at + 200])
 
