@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -51,16 +52,38 @@ def test_targets_and_samples(spark, monkeypatch, band):
         assert sorted(found, key=str) == sorted(mixing.mixture(docs.repartition(3)).collect(), key=str)
 
 
-def test_bands_are_even_at_any_weight(spark):
-    """One source of plain texts, one of symbols, one of both."""
-    text = F.when(F.expr("id % 3 = 0 or id % 3 = 2 and id % 2 = 0"), "plain words").otherwise("#* words $")
-    keyed = mixing.with_keys(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 3).cast("string").alias("source")))
+def test_bands_are_even_at_any_weight(spark, monkeypatch):
+    """One source of good texts, one of poor ones, one of both."""
+    monkeypatch.setattr(mixing, "weight_of", lambda score: F.when(F.expr("doc_id % 3 = 0 or doc_id % 3 = 2 and doc_id % 2 = 0"), 10).otherwise(1))
+    keyed = mixing.with_keys(spark.range(60_000).selectExpr("id AS doc_id", "'words' AS text", "string(id % 3) AS source"))
     targets = mixing.source_targets(keyed).select("source", "shares")
     banded = keyed.join(targets, "source").withColumn("band", mixing.band_of(F.lit(40), F.col("shares")))
     counts = [r[2] for r in banded.groupBy("source", "band").count().collect()]
     assert len(counts) == 120 and max(counts) < 1.3 * 500 and min(counts) > 0.7 * 500
 
 
+def two_kinds(spark, count):
+    """Documents of one source, half of them like the trusted ones, and labels for some."""
+    rng = random.Random(5)
+    good, poor = ([f"{kind}{i}" for i in range(40)] for kind in ("fine", "junk"))
+    rows = [(i, " ".join(rng.choices(poor if i % 2 else good, k=20)), "en", "s", 0) for i in range(count)]
+    labels = [(i, int(i % 2 == 0), 0) for i in range(0, count, 5)]
+    return spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+
+
+def test_samples_prefer_text_like_the_trusted(spark, monkeypatch):
+    """The documents taken are those with the smallest exponential keys, drawn here one by one."""
+    monkeypatch.setattr(mixing, "MIX_SHARE", 0.5)
+    docs, labels = two_kinds(spark, 1000)
+    ratios = mixing.trusted_ratios(docs, labels)
+    keyed = mixing.with_keys(docs, ratios).collect()
+    assert {r.weight for r in keyed if r.doc_id % 2 == 0} == {10} and max(r.weight for r in keyed if r.doc_id % 2) <= 3
+    taken = {r.doc_id for r in mixing.mixture(docs, ratios).where("taken > 0").collect()}
+    assert taken == {r.doc_id for r in sorted(keyed, key=lambda r: r.draw)[:500]}
+    assert sum(i % 2 == 0 for i in taken) > 350
+    assert taken == {r.doc_id for r in mixing.mixed_documents(docs, ratios).collect()}
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA).selectExpr("*", "1 target", "2 size")
     taken = {r[0]: r[1] for r in mixing.mixture(docs).groupBy("doc_id").sum("taken").collect()}

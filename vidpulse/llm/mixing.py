@@ -6,6 +6,10 @@ means every document once and a sample of 40 % of the words. The sample is Efrai
 each document draws an exponential key, divided by its quality weight, and the documents with the
 smallest keys are taken until their summed sizes reach the budget.
 
+A document's quality weight is how likely its words and word pairs are in trusted text, against the whole
+corpus: the exponential of its score by the quality rules (see quality.py), from 0.1 to 1. Without trusted
+documents all weigh 1.
+
 Keys are sorted within bands of the key range, and only the band in which a source's budget ends is
 ranked row by row. So a source with a third of all documents is not sorted in one task. How a source's keys are
 distributed follows from how many documents have each weight, so its bands are even whatever these are. The draw is a
@@ -14,9 +18,11 @@ hash of the document, so a second run takes the same documents.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vidpulse.llm import quality
 from vidpulse.llm.blocks import store
 
 #: Weights of the sources in code point order (null last), repeating.
@@ -35,19 +41,26 @@ def size_of(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def weight_of(text: Column) -> Column:
-    """A document's quality weight in tenths, from 1 to 10; it falls with the share of symbols in the text."""
-    plain = F.length(F.translate(text, "#*$%&|<>", "")) / F.greatest(F.length(text), F.lit(1))
-    return F.coalesce(F.greatest(F.round((10 * plain - 9) * WEIGHTS), F.lit(1)), F.lit(1)).cast("int")
+def weight_of(score: Column) -> Column:
+    """A document's quality weight in tenths, from 1 to 10, from its mean log-likelihood ratio (null: 10)."""
+    return F.coalesce(F.greatest(F.round(F.exp(F.least(score, F.lit(0.0))) * WEIGHTS), F.lit(1)), F.lit(WEIGHTS)).cast("int")
+
+
+def trusted_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray | None:
+    """What the quality weights are made of: log ratios of n-grams between documents labelled as good and all."""
+    plain = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return quality.log_ratios(plain, quality.judged(labels).where("good"))
 
 
-def with_keys(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """Adds size, weight and draw (key, then ties) to documents."""
+def with_keys(documents: DataFrame, ratios: np.ndarray | None = None, *others: str, seed: int = SEED) -> DataFrame:
+    """One row per document: doc_id, source, size, weight, draw (key, then ties), and the other columns named."""
     text = F.col("text").cast("string")
-    uniform = (F.pmod(F.xxhash64("doc_id", text, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    draw = F.struct((-F.log(uniform) * WEIGHTS / F.col("weight")).alias("key"), F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"),
-                    F.xxhash64(text).alias("tie"))
-    return documents.withColumn("size", size_of(text)).withColumn("weight", weight_of(text)).withColumn("draw", draw)
+    rows = documents.select("doc_id", "source", size_of(text).alias("size"), F.xxhash64(text).alias("tie"),
+                            F.xxhash64("doc_id", text, F.lit(seed)).alias("random"), text.alias("text"), *others)
+    rows = quality.with_scores(rows, ratios, keep_text=False).withColumn("weight", weight_of(F.col("score")))
+    uniform = (F.pmod("random", F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draw = F.struct((-F.log(uniform) * WEIGHTS / F.col("weight")).alias("key"), F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"), "tie")
+    return rows.select("doc_id", "source", "size", "weight", draw.alias("draw"), *others)
 
 
 def band_of(bands: Column, shares: Column) -> Column:
@@ -113,26 +126,27 @@ def with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("copies", F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("long"))
 
 
-def mixture(documents: DataFrame) -> DataFrame:
+def mixture(documents: DataFrame, ratios: np.ndarray | None = None) -> DataFrame:
     """One row per document: doc_id, size, source_size, target (of its source), taken (words, repeats counted).
 
-    Needs doc_id, text and source. A document without words takes none; a null source is a source of its own.
+    Needs doc_id, text and source; `ratios` (see trusted_ratios) give the quality weights. A document without
+    words takes none; a null source is a source of its own.
     """
-    keyed = store(with_keys(documents.select("doc_id", "text", "source")).drop("text"), "draws")
+    keyed = store(with_keys(documents, ratios), "draws")
     return with_copies(keyed, mixing_plan(keyed)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, ratios: np.ndarray | None = None) -> DataFrame:
     """The documents of the mix with their own columns, each as often as the mix takes it."""
-    keyed = with_keys(documents.select("doc_id", "text", "source")).drop("text")
-    plan = mixing_plan(store(keyed, "draws"))
-    columns = [F.col(f"document.{c}").alias(c) for c in documents.columns]
+    plan = mixing_plan(store(with_keys(documents, ratios), "draws"))
     rows = documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("document"))
-    copies = with_copies(with_keys(rows).drop("text"), plan)
-    return copies.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(columns)
+    copies = with_copies(with_keys(rows, ratios, "document"), plan)  # drawn again, so that texts aren't shuffled
+    taken = copies.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return taken.select([F.col(f"document.{c}").alias(c) for c in documents.columns])
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How the mix uses all documents of a folder."""
-    return mixture(spark.read.parquet(f"{folder}/documents.parquet"))
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return mixture(documents, trusted_ratios(documents, spark.read.parquet(f"{folder}/labels.parquet")))
