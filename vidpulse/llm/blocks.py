@@ -89,6 +89,17 @@ def packed(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()
 
 
+def packed_places(places: np.ndarray) -> bytes:
+    """Ascending 16-bit numbers as the gaps between them, low bytes before high ones: almost all of these are zero and compress away."""
+    return np.diff(places, prepend=np.uint16(0)).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def places_of(data: bytes | None) -> np.ndarray:
+    """The numbers packed by packed_places()."""
+    gaps = np.frombuffer(data or b"", np.uint8).reshape(2, -1).T.copy().view("<u2").reshape(-1)
+    return np.cumsum(gaps, dtype=np.uint16)
+
+
 def packed48(hashes: np.ndarray) -> bytes:
     """The low 48 bits of each hash, in six bytes."""
     return np.ascontiguousarray(hashes.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()

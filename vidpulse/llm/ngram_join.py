@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.blocks import (batch_of, blocks, bucket_count, connected, filled_buckets, joined, joined48, packed,
-                                 packed48, store, tag_of)
+                                 packed48, packed_places, places_of, store, tag_of)
 from vidpulse.llm.hashing import mix, slices, windows, words
 
 SHINGLE_WORDS = 5
@@ -133,7 +133,8 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         alone, of = hashes[~here], docs[~here]
         many, counts = hashes[starts[runs > 1]], runs[runs > 1].astype(np.int32)
         for bucket, (one, more) in filled_buckets(buckets, BITS, alone, many):
-            rows.append((bucket, tag, None, None, packed(of[one]), packed48(alone[one]), packed48(many[more]), packed(counts[more])))
+            by_set = np.argsort(of[one], kind="stable") + one.start
+            rows.append((bucket, tag, None, None, packed_places(of[by_set]), packed48(alone[by_set]), packed48(many[more]), packed(counts[more])))
         for at in range(0, len(rows), 500):
             yield batch_of(_SENT, rows[at : at + 500])
 
@@ -157,12 +158,12 @@ def _answer(table: pa.Table) -> pa.Table:
     cuts, many_cuts = (np.searchsorted(x, np.arange(sent.num_rows + 1)) for x in (alone_row, many_row))
     rows = []
     for i, (bucket, tag, docs) in enumerate(zip(*(sent[c].to_pylist() for c in ("bucket", "tag", "docs")))):
-        of = np.frombuffer(docs, np.uint16)
+        of = places_of(docs)
         a, b, c, d = cuts[i], cuts[i + 1], many_cuts[i], many_cuts[i + 1]
         shared = total[a:b] > 1
         known = np.concatenate([total[a:b][shared], total[len(alone) + c : len(alone) + d]])
         if len(known):
-            rows.append((bucket, tag, None, None, packed(of[shared]), packed48(alone[a:b][shared]), packed48(many[c:d]), packed(known)))
+            rows.append((bucket, tag, None, None, packed_places(of[shared]), packed48(alone[a:b][shared]), packed48(many[c:d]), packed(known)))
     return pa.concat_tables([lists.cast(_SENT), pa.Table.from_batches([batch_of(_SENT, rows)])])
 
 
@@ -177,7 +178,7 @@ def _gather(table: pa.Table) -> pa.Table:
     own_docs, _ = joined(head["docs"], np.uint16)
     alone, alone_row = joined48(answers["hashes"])
     many, many_row = joined48(answers["many"])
-    docs, _ = joined(answers["docs"], np.uint16)
+    docs = np.concatenate([np.zeros(0, np.uint16), *map(places_of, answers["docs"].to_pylist())])
     known, known_row = joined(answers["counts"], np.int32)
     of_alone = np.arange(len(known)) - np.searchsorted(known_row, known_row) < np.bincount(
         alone_row, minlength=answers.num_rows)[known_row]
