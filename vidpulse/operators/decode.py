@@ -25,7 +25,12 @@ def _str_field(obj: Column, name: str) -> Column:
 
 
 def with_document(records: DataFrame, text: str = "message") -> DataFrame:
-    """Add ``_obj``: the record's JSON object, SQL NULL when it is not exactly one object."""
+    """Add ``_obj``: the record's JSON object, SQL NULL when it is not exactly one object.
+
+    Records that have it already (from :func:`observe_drops`) aren't parsed again.
+    """
+    if "_obj" in records.columns:
+        return records
     staged = spread(records).withColumn("_pair", J.wrapped_parse(F.col(text)))
     doc = J.single_document(F.col("_pair"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))

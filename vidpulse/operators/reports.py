@@ -57,9 +57,13 @@ def event_log_daily_volume(log: DataFrame) -> DataFrame:
 
 
 def dead_letter_reason_counts(log: DataFrame) -> DataFrame:
-    """Dead letters and distinct payloads per server day and exact reason."""
+    """Dead letters and distinct payloads per server day and exact reason.
+
+    Payloads are told apart by their SHA-256 digests, so whole request bodies aren't shuffled.
+    """
+    payload = F.unhex(F.sha2("raw_payload", 256))
     return (log.groupBy(TP.day_int(F.col("tsserver")).alias("day"), "error_reason")
-            .agg(F.count(F.lit(1)).alias("dead_letters"), F.count_distinct("raw_payload").alias("distinct_payloads")))
+            .agg(F.count(F.lit(1)).alias("dead_letters"), F.count_distinct(payload).alias("distinct_payloads")))
 
 
 def clock_skew_events(log: DataFrame, limit_ms: int = C.MAX_CLOCK_SKEW_MS) -> DataFrame:

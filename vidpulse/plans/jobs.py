@@ -141,21 +141,20 @@ def route_job(requests: DataFrame, outbox: str, topics: str, ledger: str) -> Dat
 def decode_job(records: DataFrame, kind: str, log_table: str, scratch: str, load_id: int | None = None):
     """Decode one topic's records (each offset once) and append them to its log table.
 
+    Each message is parsed once: the pass that decodes also counts.
+
     Returns ``(rows, counts)``: the decoded rows with their offsets, and a dict with the number
     of distinct records and of undecodable ones that were dropped.
     """
     load = storage.new_load_id() if load_id is None else load_id
-    unique = distinct_records(records)
-    observed, obs = decode.observe_drops(unique, f"{kind}_decode_{os.urandom(3).hex()}")
-    staged_records = stage(observed.drop("_obj"), scratch + "/records")
-    counts = obs.get
+    observed, obs = decode.observe_drops(distinct_records(records), f"{kind}_decode_{os.urandom(3).hex()}")
     if kind == "raw":
-        rows = stage(decode.decode_raw(staged_records), scratch + "/rows")
+        rows = stage(decode.decode_raw(observed), scratch + "/rows")
         storage.append_events(rows, log_table, load)
     else:
-        rows = stage(decode.decode_dlq(staged_records), scratch + "/rows")
+        rows = stage(decode.decode_dlq(observed), scratch + "/rows")
         storage.append_dead_letters(rows, log_table, load)
-    return rows, counts
+    return rows, obs.get
 
 
 def to_hourly(mart: DataFrame) -> DataFrame:

@@ -22,9 +22,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small landed file can be a single Parquet row group and hence a single task; the JSON
     parse that follows would then run on one core. When the scan has fewer partitions than
     the cluster's default parallelism, rows are spread round-robin; large inputs, which
-    already have many splits, are left as they are.
+    already have many splits, are left as they are. So is the output of a shuffle, whose partitions
+    adaptive execution sets; counting them would run it.
     """
-    if df.isStreaming:
+    if df.isStreaming or df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
         return df
     spark = df.sparkSession
     n = min_partitions or spark.sparkContext.defaultParallelism
