@@ -56,3 +56,16 @@ def test_held_out_accuracy(spark, data_root):
 def test_small_corpus_keeps_good_documents(spark, data_root):
     """With few labels, most words of an unlabelled document are unknown to the target; that must not reject it."""
     assert held_out_shares(spark, f"{data_root}/sf0.01")[1] > 0.98
+
+
+def test_every_trusted_document_counts(spark):
+    """Each document has a word of its own; where all are trusted, trusted text and the whole corpus are alike."""
+    documents = spark.range(21_000).selectExpr("id AS doc_id", "'word' || id AS text")
+    assert not quality.log_ratios(documents, documents.select("doc_id")).any()
+
+
+def test_threshold_comes_from_all_other_labelled_documents(spark):
+    """Halfway between the scores that 1 % of the good documents don't reach and that 1 % of the bad ones exceed."""
+    measured = spark.range(50_000).selectExpr("id AS doc_id", "id / 1000 AS score", "false AS base_failed")
+    labelled = measured.selectExpr("doc_id", "doc_id >= 25000 AS good")
+    assert abs(quality._least_score(measured, labelled) - 24.9995) < 2e-4

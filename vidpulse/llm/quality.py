@@ -5,7 +5,8 @@ them, one over documents that people marked as good and one over all documents.
 the mean log ratio of its words and pairs. Trusted prose scores about zero; text of another kind
 (symbols, shouting, tables) is common in the corpus but rare in trusted text and scores far lower.
 Every document is scored, and one threshold decides for all. It is set from labelled documents that
-weren't counted in the target multinomial, so that it holds for documents without a label.
+weren't counted in the target multinomial, so that it holds for documents without a label. Every labelled
+document that is clearly good or bad is used, for one or the other.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from vidpulse.llm.blocks import total_vector
+from vidpulse.llm.blocks import store, total_vector
 from vidpulse.llm.hashing import Words, lines, mix, slices, windows, words
 
 #: Buckets of hashed words and of hashed pairs. Tasks send two vectors of this length, whatever they read.
 BUCKETS = 1 << 17
-#: Labelled documents for the target multinomial, and for the threshold, at most (samples go by a hash of the id).
-LABELLED_DOCUMENTS = 20_000
 #: Added to a bucket's count in trusted text and to the count expected there, so rare words say little.
 PRIOR_COUNT = 1.0
 #: Share of good and of bad documents that are left out as odd ones when the threshold is set.
 ODD_SHARE = 0.01
+#: Scores are rounded down to a multiple of 1 / SCORE_STEPS to find the threshold, so that a task counts a bounded number of them.
+SCORE_STEPS = 10_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -66,16 +67,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return np.concatenate([trusted, corpus])
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
-    return F.broadcast(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
-
-
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
     """The log ratio of every bucket, from all documents and those whose doc_id is in `trusted` (once each).
 
     None if no document is trusted.
     """
-    marked = documents.select("doc_id", "text").join(_sample(trusted.select("doc_id", F.lit(True).alias("mark"))), "doc_id", "left")
+    # A hash join holds each task's trusted ids and lets texts pass unsorted, so it spills nothing.
+    marks = trusted.select("doc_id", F.lit(True).alias("mark")).hint("shuffle_hash")
+    marked = documents.select("doc_id", "text").join(marks, "doc_id", "left")
     marked = marked.select("text", F.coalesce("mark", F.lit(False)).alias("trusted"))
     target, corpus = np.split(total_vector(marked, _count, 2 * BUCKETS), 2)
     if not target.sum():
@@ -84,6 +83,24 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
     return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32)
 
 
+def _halves(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good documents that give the target multinomial, and all others with a clear label, which give the threshold."""
+    labelled = judged(labels)
+    counted = F.col("good") & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0)
+    return labelled.where(counted), labelled.where(~counted)
+
+
+def _least_score(measured: DataFrame, labelled: DataFrame) -> float:
+    """The least score of a kept document, from measure() of all documents and the labelled ones that weren't counted."""
+    score = F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS
+    scored = measured.where("not base_failed").select("doc_id", score.alias("score")).join(labelled, "doc_id")
+    good, bad = scored.agg(F.percentile(F.when(F.col("good"), F.col("score")), F.lit(ODD_SHARE)),
+                           F.percentile(F.when(~F.col("good"), F.col("score")), F.lit(1 - ODD_SHARE))).first()
+    if good is None:
+        return -np.inf
+    return good if bad is None else min(good, (good + bad) / 2)
+
+
 def fitted(documents: DataFrame, labels: DataFrame) -> Rules:
     """The rules for a corpus (doc_id long, text string) of which some documents are labelled.
 
@@ -91,18 +108,10 @@ def fitted(documents: DataFrame, labels: DataFrame) -> Rules:
     threshold: halfway between the lowest good and the highest bad scores, or the lowest good score
     where these overlap or nothing is labelled as bad.
     """
-    labelled = judged(labels)
-    counted = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    ratios = log_ratios(documents, labelled.where("good").where(counted))
-    if ratios is None:
-        return Rules()
-    others = _sample(labelled.where(~counted))
-    scored = measure(documents.join(others, "doc_id", "left_semi"), Rules(ratios)).where("not base_failed").join(others, "doc_id")
-    good, bad = scored.agg(F.percentile(F.when(F.col("good"), F.col("score")), F.lit(ODD_SHARE)),
-                           F.percentile(F.when(~F.col("good"), F.col("score")), F.lit(1 - ODD_SHARE))).first()
-    if good is None:
-        return Rules(ratios)
-    return Rules(ratios, good if bad is None else min(good, (good + bad) / 2))
+    trusted, others = _halves(labels)
+    ratios = log_ratios(documents, trusted)
+    # All documents are scored and then joined, as shuffling scores takes far less than shuffling texts.
+    return Rules() if ratios is None else Rules(ratios, _least_score(measure(documents, ratios), others))
 
 
 def _per_row(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -188,19 +197,18 @@ def with_scores(documents: DataFrame, ratios: np.ndarray | None, keep_text: bool
     return documents.mapInArrow(partial(_add_score, ratios=ratios, keep_text=keep_text), schema)
 
 
-def measure(documents: DataFrame, rules: Rules) -> DataFrame:
-    """One row per document: its counts, its score, and whether the rules keep it.
+def measure(documents: DataFrame, ratios: np.ndarray | None) -> DataFrame:
+    """One row per document: its counts, its score (null without ratios), and whether it fails by its counts alone.
 
-    A null or empty text has no words and fails. Without trusted documents scores are null and the counts decide.
+    A null or empty text has no words and fails.
     """
-    measured = documents.select("doc_id", "text").mapInArrow(partial(_measure, ratios=rules.ratios), _SCORES_DDL)
+    measured = documents.select("doc_id", "text").mapInArrow(partial(_measure, ratios=ratios), _SCORES_DDL)
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
-    return measured.withColumn("base_failed", F.expr(failed)).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= F.lit(float(rules.least_score)), F.lit(True)))
+    return measured.withColumn("base_failed", F.expr(failed))
 
 
 def kept_documents(documents: DataFrame, rules: Rules) -> DataFrame:
-    """The documents that measure() keeps, with their own columns. Text is read once and not shuffled."""
+    """The documents that rated() keeps, with their own columns. Text is read once and not shuffled."""
     rows = documents.withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(partial(_keep, rules=rules), rows.schema)
 
@@ -213,9 +221,17 @@ def judged(labels: DataFrame) -> DataFrame:
 
 
 def rated(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """measure() with rules fitted on labelled documents."""
+    """measure() and whether the rules, fitted on labelled documents, keep each document.
+
+    Without trusted documents scores are null and the counts decide.
+    """
     plain = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return measure(plain, fitted(plain, labels))
+    trusted, others = _halves(labels)
+    ratios = log_ratios(plain, trusted)
+    if ratios is None:
+        return measure(plain, None).withColumn("kept", ~F.col("base_failed"))
+    measured = store(measure(plain, ratios), "measures")
+    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= _least_score(measured, others)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
