@@ -59,3 +59,15 @@ def test_body_is_parsed_once(spark, data_root):
     requests = read_table(spark, os.path.join(data_root, "sf0.001"), "requests")
     plan = _plan(ingest.ingest_requests(requests))
     assert plan.count("parseJson") == 1
+
+
+def test_intervals_shuffle_the_log_once(spark, data_root):
+    """Both levels of the scan read the same shuffled rows; the static plan shows it."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        exchanges = _exchanges(_plan(Q.playback_intervals(spark, os.path.join(data_root, "sf0.001"))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    dealt = [e for e in exchanges if "REPARTITION_BY_COL" in e]
+    assert len(dealt) == 2 and sum("ReusedExchange" in e for e in dealt) == 1
+    assert not any("tsclient" in e for e in exchanges if "ReusedExchange" not in e)
