@@ -84,6 +84,13 @@ def test_samples_prefer_text_like_the_trusted(spark, monkeypatch):
     assert taken == {r.doc_id for r in mixing.mixed_documents(docs, ratios).collect()}
 
 
+def test_weights_come_from_all_good_documents(spark):
+    """Where all documents are good, their words are as common in good text as in all, so all documents weigh the same."""
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "'word' || id AS text", "'s' AS source")
+    ratios = mixing.trusted_ratios(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    assert [r.weight for r in mixing.with_keys(docs, ratios).select("weight").distinct().collect()] == [10]
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA).selectExpr("*", "1 target", "2 size")
     taken = {r[0]: r[1] for r in mixing.mixture(docs).groupBy("doc_id").sum("taken").collect()}
