@@ -69,3 +69,22 @@ def test_threshold_comes_from_all_other_labelled_documents(spark):
     measured = spark.range(50_000).selectExpr("id AS doc_id", "id / 1000 AS score", "false AS base_failed")
     labelled = measured.selectExpr("doc_id", "doc_id >= 25000 AS good")
     assert abs(quality._least_score(measured, labelled) - 24.9995) < 2e-4
+
+
+def test_rules_learn_from_every_good_document(spark):
+    """Each document has a word of its own; where all are good, good text and the whole corpus are alike."""
+    documents = spark.range(200).selectExpr("id AS doc_id", "'word' || id AS text")
+    rules = quality.fitted(documents, documents.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    assert not rules.ratios.any()
+
+
+def test_good_documents_are_scored_by_the_others(spark):
+    """The score apart is the one that a document gets when it isn't among the trusted ones."""
+    documents = spark.createDataFrame([(i, f"all share this, word{i % 3} and own{i} own{i}") for i in range(6)], "doc_id long, text string")
+    trusted = documents.select("doc_id").where("doc_id < 4")
+    apart = {r.doc_id: r.score_apart for r in quality.measure(documents, quality.counted(documents, trusted)).collect()}
+    for i in range(4):
+        ratios = quality.log_ratios(documents, trusted.where(f"doc_id != {i}"))
+        assert abs(apart[i] - quality.with_scores(documents.where(f"doc_id = {i}"), ratios).first().score) < 1e-6
+    alone = trusted.where("doc_id = 1")
+    assert quality.measure(documents, quality.counted(documents, alone)).where("doc_id = 1").first().score_apart is None

@@ -4,9 +4,9 @@ Words and pairs of words are hashed into a fixed number of buckets. Two multinom
 them, one over documents that people marked as good and one over all documents. A document's score is
 the mean log ratio of its words and pairs. Trusted prose scores about zero; text of another kind
 (symbols, shouting, tables) is common in the corpus but rare in trusted text and scores far lower.
-Every document is scored, and one threshold decides for all. It is set from labelled documents that
-weren't counted in the target multinomial, so that it holds for documents without a label. Every labelled
-document that is clearly good or bad is used, for one or the other.
+Every document is scored, and one threshold decides for all. It is set from every document that is clearly
+labelled as good or bad. For this, a good one is scored against the other good ones only, its own words
+taken out of the target multinomial, so that the threshold holds for documents without a label.
 """
 
 from __future__ import annotations
@@ -37,7 +37,23 @@ MAX_REPEATED_PERCENT = 50
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-_SCORES_DDL = "doc_id long, " + ", ".join(f"{name} long" for name in MEASURES) + ", score double"
+_SCORES_DDL = "doc_id long, " + ", ".join(f"{name} long" for name in MEASURES) + ", score double, score_apart double"
+
+
+@dataclass(frozen=True)
+class Counts:
+    """How often the words and pairs of every bucket occur in trusted documents, and in all."""
+
+    trusted: np.ndarray
+    corpus: np.ndarray
+
+    def ratios(self) -> np.ndarray | None:
+        """The log ratio of every bucket. None if no document is trusted."""
+        total = self.trusted.sum()
+        if not total:
+            return None
+        expected = self.corpus * (total / self.corpus.sum())
+        return np.log((self.trusted + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -67,35 +83,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return np.concatenate([trusted, corpus])
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
-    """The log ratio of every bucket, from all documents and those whose doc_id is in `trusted` (once each).
-
-    None if no document is trusted.
-    """
+def counted(documents: DataFrame, trusted: DataFrame) -> Counts:
+    """Counts over all documents and over those whose doc_id is in `trusted` (once each)."""
     # A hash join holds each task's trusted ids and lets texts pass unsorted, so it spills nothing.
     marks = trusted.select("doc_id", F.lit(True).alias("mark")).hint("shuffle_hash")
     marked = documents.select("doc_id", "text").join(marks, "doc_id", "left")
     marked = marked.select("text", F.coalesce("mark", F.lit(False)).alias("trusted"))
-    target, corpus = np.split(total_vector(marked, _count, 2 * BUCKETS), 2)
-    if not target.sum():
-        return None
-    expected = corpus * (target.sum() / corpus.sum())
-    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)).astype(np.float32)
+    return Counts(*np.split(total_vector(marked, _count, 2 * BUCKETS), 2))
 
 
-def _halves(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The good documents that give the target multinomial, and all others with a clear label, which give the threshold."""
-    labelled = judged(labels)
-    counted = F.col("good") & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0)
-    return labelled.where(counted), labelled.where(~counted)
+def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
+    """The log ratio of every bucket, from all documents and all those whose doc_id is in `trusted` (once each).
 
+    None if no document is trusted.
+    """
+    return counted(documents, trusted).ratios()
+
+
+def _least_score(measured: DataFrame, labelled: DataFrame, good_score: str = "score") -> float:
+    """The least score of a kept document, from measure() of all documents and the labelled ones.
 
-def _least_score(measured: DataFrame, labelled: DataFrame) -> float:
-    """The least score of a kept document, from measure() of all documents and the labelled ones that weren't counted."""
-    score = F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS
-    scored = measured.where("not base_failed").select("doc_id", score.alias("score")).join(labelled, "doc_id")
-    good, bad = scored.agg(F.percentile(F.when(F.col("good"), F.col("score")), F.lit(ODD_SHARE)),
-                           F.percentile(F.when(~F.col("good"), F.col("score")), F.lit(1 - ODD_SHARE))).first()
+    `good_score` names the column with the score of good documents.
+    """
+    scores = [(F.floor(F.col(c) * SCORE_STEPS) / SCORE_STEPS).alias(kind) for c, kind in ((good_score, "if_good"), ("score", "if_bad"))]
+    scored = measured.where("not base_failed").select("doc_id", *scores).join(labelled, "doc_id")
+    good, bad = scored.agg(F.percentile(F.when(F.col("good"), F.col("if_good")), F.lit(ODD_SHARE)),
+                           F.percentile(F.when(~F.col("good"), F.col("if_bad")), F.lit(1 - ODD_SHARE))).first()
     if good is None:
         return -np.inf
     return good if bad is None else min(good, (good + bad) / 2)
@@ -104,14 +117,15 @@ def _least_score(measured: DataFrame, labelled: DataFrame) -> float:
 def fitted(documents: DataFrame, labels: DataFrame) -> Rules:
     """The rules for a corpus (doc_id long, text string) of which some documents are labelled.
 
-    Half of the good documents give the target multinomial. The other half and the bad ones give the
-    threshold: halfway between the lowest good and the highest bad scores, or the lowest good score
-    where these overlap or nothing is labelled as bad.
+    All good documents give the target multinomial. They and the bad ones give the threshold: halfway
+    between the lowest good and the highest bad scores, or the lowest good score where these overlap or
+    nothing is labelled as bad.
     """
-    trusted, others = _halves(labels)
-    ratios = log_ratios(documents, trusted)
+    labelled = judged(labels)
+    counts = counted(documents, labelled.where("good"))
+    ratios = counts.ratios()
     # All documents are scored and then joined, as shuffling scores takes far less than shuffling texts.
-    return Rules() if ratios is None else Rules(ratios, _least_score(measure(documents, ratios), others))
+    return Rules() if ratios is None else Rules(ratios, _least_score(measure(documents, counts), labelled, "score_apart"))
 
 
 def _per_row(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -132,26 +146,32 @@ def _repeats(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return later, several
 
 
-def _measure(batches: Iterator[pa.RecordBatch], ratios: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], counts: Counts | None) -> Iterator[pa.RecordBatch]:
+    ratios = None if counts is None else counts.ratios()
     for batch in batches:
         for part in slices(batch, "text"):
-            columns, score = _measured(part, ratios)
-            yield pa.record_batch([part["doc_id"], *(pa.array(c, pa.int64()) for c in columns),
-                                   pa.nulls(part.num_rows, pa.float64()) if score is None else pa.array(score)],
-                                  names=["doc_id", *MEASURES, "score"])
+            found = words(part["text"])
+            scores = [pa.nulls(part.num_rows, pa.float64())] * 2
+            if ratios is not None:
+                scores = [pa.array(_score(found, ratios)), pa.array(_score_apart(found, counts), from_pandas=True)]
+            yield pa.record_batch([part["doc_id"], *(pa.array(c, pa.int64()) for c in _measures(part, found)), *scores],
+                                  names=["doc_id", *MEASURES, "score", "score_apart"])
 
 
 def _keep(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            (n_words, _, _, _, n_repeat_words), score = _measured(part, rules.ratios)
+            found = words(part["text"])
+            n_words, _, _, _, n_repeat_words = _measures(part, found)
             kept = (n_words >= MIN_WORDS) & (100 * n_repeat_words <= MAX_REPEATED_PERCENT * n_words)
-            yield part.filter(pa.array(kept if score is None else kept & (score >= rules.least_score)))
+            if rules.ratios is not None:
+                kept &= _score(found, rules.ratios) >= rules.least_score
+            yield part.filter(pa.array(kept))
 
 
-def _measured(part: pa.RecordBatch, ratios: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray | None]:
-    """The measures of each row, in the order of MEASURES, and its score."""
-    found, rows = words(part["text"]), part.num_rows
+def _measures(part: pa.RecordBatch, found: Words) -> list[np.ndarray]:
+    """The measures of each row, whose words are given, in the order of MEASURES."""
+    rows = part.num_rows
     in_word = np.zeros(len(found.data) + 1, np.int8)
     in_word[found.start] = 1
     in_word[found.end] -= 1
@@ -164,14 +184,13 @@ def _measured(part: pa.RecordBatch, ratios: np.ndarray | None) -> tuple[list[np.
     covered = np.zeros(len(found.hash), bool)
     for offset in range(3):
         covered[first[several] + offset] = True
-    columns = [
+    return [
         found.counts,
         _per_row(in_word & (found.data & 0xC0 != 0x80), found.row_starts),
         _per_row(_IS_SYMBOL[found.data], found.row_starts),
         np.bincount(line.row[worded][again], minlength=rows),
         np.bincount(found.row[covered], minlength=rows),
     ]
-    return columns, None if ratios is None else _score(found, ratios)
 
 
 def _score(found: Words, ratios: np.ndarray) -> np.ndarray:
@@ -181,6 +200,20 @@ def _score(found: Words, ratios: np.ndarray) -> np.ndarray:
     return np.bincount(row, ratios[buckets], minlength=rows) / np.maximum(np.bincount(row, minlength=rows), 1)
 
 
+def _score_apart(found: Words, counts: Counts) -> np.ndarray:
+    """The score of each row, taken for a trusted one, by the other trusted documents (NaN without any)."""
+    buckets, row = _buckets(found)
+    rows = len(found.row_starts) - 1
+    length = np.bincount(row, minlength=rows)
+    others = counts.trusted.sum() - length
+    keys, own = np.unique(row * BUCKETS + buckets, return_counts=True)
+    row, buckets = np.divmod(keys, BUCKETS)
+    target = np.maximum(counts.trusted[buckets] - own, 0)
+    expected = counts.corpus[buckets] * (np.maximum(others, 0)[row] / counts.corpus.sum())
+    sums = np.bincount(row, own * np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)), minlength=rows)
+    return np.where(others > 0, sums / np.maximum(length, 1), np.nan)
+
+
 def _add_score(batches: Iterator[pa.RecordBatch], ratios: np.ndarray, keep_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -197,12 +230,13 @@ def with_scores(documents: DataFrame, ratios: np.ndarray | None, keep_text: bool
     return documents.mapInArrow(partial(_add_score, ratios=ratios, keep_text=keep_text), schema)
 
 
-def measure(documents: DataFrame, ratios: np.ndarray | None) -> DataFrame:
-    """One row per document: its counts, its score (null without ratios), and whether it fails by its counts alone.
+def measure(documents: DataFrame, counts: Counts | None) -> DataFrame:
+    """One row per document: its measures, its scores, and whether it fails by its measures alone.
 
-    A null or empty text has no words and fails.
+    Of a trusted document, score_apart is the score by the other trusted ones; it means nothing for others.
+    Both are null without trusted documents. A null or empty text has no words and fails.
     """
-    measured = documents.select("doc_id", "text").mapInArrow(partial(_measure, ratios=ratios), _SCORES_DDL)
+    measured = documents.select("doc_id", "text").mapInArrow(partial(_measure, counts=counts), _SCORES_DDL)
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     return measured.withColumn("base_failed", F.expr(failed))
 
@@ -226,12 +260,13 @@ def rated(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Without trusted documents scores are null and the counts decide.
     """
     plain = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    trusted, others = _halves(labels)
-    ratios = log_ratios(plain, trusted)
-    if ratios is None:
-        return measure(plain, None).withColumn("kept", ~F.col("base_failed"))
-    measured = store(measure(plain, ratios), "measures")
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= _least_score(measured, others)))
+    labelled = judged(labels)
+    counts = counted(plain, labelled.where("good"))
+    if counts.ratios() is None:
+        return measure(plain, None).drop("score_apart").withColumn("kept", ~F.col("base_failed"))
+    measured = store(measure(plain, counts), "measures")
+    least = _least_score(measured, labelled, "score_apart")
+    return measured.drop("score_apart").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
